@@ -19,10 +19,11 @@ def _col(c: str | Column) -> Column:
 def valid_counter(c: str | Column) -> Column:
     """True when a counter is usable: not null, not NaN, finite and not negative.
 
-    Spark orders NaN above every number, so NaN must be excluded explicitly.
+    Spark orders NaN above every number, including +Infinity, so ``c < inf`` rejects NaN and
+    infinity in one comparison; null compares as unknown and is mapped to false.
     """
     c = _col(c)
-    return c.isNotNull() & ~F.isnan(c) & (c >= F.lit(0.0)) & (c < F.lit(float("inf")))
+    return F.coalesce((c >= F.lit(0.0)) & (c < F.lit(float("inf"))), F.lit(False))
 
 
 def all_valid(features: Sequence[str] = FEATURES) -> Column:
@@ -73,7 +74,7 @@ def counter_from_text(c: str | Column) -> Column:
     """Read a raw counter field as a double; null for '-', empty, 'nan', unparseable,
     infinite or negative text."""
     v = _col(c).try_cast("double")
-    return F.when(valid_counter(v), v)
+    return F.when((v >= F.lit(0.0)) & (v < F.lit(float("inf"))), v)
 
 
 def ms_text_to_timestamp(c: str | Column) -> Column:
