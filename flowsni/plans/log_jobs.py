@@ -128,7 +128,10 @@ def capture_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     Typed captures are measured on the typed export, text captures on their raw lines.
     """
     captures = read_table(spark, folder, "captures").select("capture_id", "log_format")
-    unlabelled = lambda c: ~is_labelled(c) | (F.col(c) == "-")
+
+    def unlabelled(c: str):
+        return ~is_labelled(c) | (F.col(c) == "-")
+
     per_flow = read_table(spark, folder, "tcp_flows").groupBy("flow_id").agg(
         F.any_value("capture_id").alias("capture_id"),
         F.any_value(unlabelled(LABEL)).alias("unlabelled"),
