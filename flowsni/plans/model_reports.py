@@ -11,7 +11,8 @@ from flowsni.operators.flows import valid_flows
 from flowsni.operators.scoring import DenseNetwork, label_lookup, stored_network
 from flowsni.operators.scoring import score as score_with
 from flowsni.plans.common import load_stored_profile, tcp_flows
-from flowsni.plans.log_jobs import flow_log_lines
+from flowsni.plans.flow_reports import _VALID_FLOWS
+from flowsni.plans.log_jobs import _VALID_LOG_FLOWS_SQL, flow_log_lines
 from flowsni.schema import FEATURES, LABEL
 from flowsni.sources.flow_logs import classified_lines, good_flows
 from flowsni.sources.profiles import Profile
@@ -219,3 +220,106 @@ def validate_stored_model(spark: SparkSession, folder: str) -> DataFrame:
         "model_id", "profile_id", "n_inputs", "n_hidden", "n_outputs", "n_classes", "n_weights",
         F.coalesce(valid, F.lit(False)).alias("valid"),
     )
+
+
+# Reference SQL (DuckDB over the tables as views) stating what the jobs above return. The
+# network is evaluated relationally: one join of the scaled features with each layer's weights.
+
+def _scored_sql(model_id: int, profile_id: int, flows: str, label: str = "c_tls_sni", key: str = "flow_id") -> str:
+    scaled = ", ".join(
+        f"sqrt({c} / (SELECT CASE WHEN max(max_value) = 0 THEN 1.0 ELSE max(max_value) END FROM profile_scales "
+        f"WHERE profile_id = {profile_id} AND slot = {i}))"
+        for i, c in enumerate(FEATURES)
+    )
+    return f"""
+WITH w AS (SELECT DISTINCT layer, out_unit, in_unit, weight FROM model_weights WHERE model_id = {model_id}),
+v AS (SELECT DISTINCT class_id, label FROM profile_classes WHERE profile_id = {profile_id} AND class_id > 0),
+e AS (SELECT f.*, CAST(coalesce(v.class_id, 0) AS INTEGER) AS class_id, [{scaled}] AS x
+      FROM ({flows}) f LEFT JOIN v ON v.label = f.{label}),
+xs AS (SELECT {key}, unnest(range(0, 6)) AS slot, unnest(x) AS xv FROM e),
+h AS (SELECT xs.{key}, w.out_unit AS unit, sum(w.weight * xs.xv) AS s FROM xs JOIN w ON w.layer = 1 AND w.in_unit = xs.slot
+      GROUP BY ALL),
+ha AS (SELECT h.{key}, h.unit, greatest(0.0, h.s + b.weight) AS a FROM h
+       JOIN w b ON b.layer = 1 AND b.in_unit = -1 AND b.out_unit = h.unit),
+z AS (SELECT ha.{key}, w.out_unit AS cls, sum(w.weight * ha.a) AS s FROM ha JOIN w ON w.layer = 2 AND w.in_unit = ha.unit
+      GROUP BY ALL),
+zl AS (SELECT z.{key}, z.cls, z.s + b.weight AS logit FROM z
+       JOIN w b ON b.layer = 2 AND b.in_unit = -1 AND b.out_unit = z.cls),
+zm AS (SELECT *, max(logit) OVER (PARTITION BY {key}) AS m FROM zl),
+p AS (SELECT {key}, cls, logit, exp(logit - m) / sum(exp(logit - m)) OVER (PARTITION BY {key}) AS p FROM zm),
+top AS (SELECT {key}, cls AS prediction, p AS probability FROM p
+        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY logit DESC, cls) = 1)
+SELECT e.*, CAST(top.prediction AS INTEGER) AS prediction, top.probability, pt.p AS p_true,
+       (SELECT label FROM v WHERE v.class_id = top.prediction) AS predicted_label
+FROM e JOIN top USING ({key}) JOIN p pt ON pt.{key} = e.{key} AND pt.cls = e.class_id"""
+
+
+def _typed_scored_sql(model_id: int, profile_id: int) -> str:
+    return _scored_sql(model_id, profile_id, _VALID_FLOWS)
+
+
+SCORE_FLOWS_SQL = f"SELECT flow_id, class_id, prediction, probability, predicted_label FROM ({_typed_scored_sql(502, 102)})"
+
+EVALUATE_STORED_MODEL_REAL_TRAFFIC_SQL = f"""
+SELECT avg(CASE WHEN prediction = class_id THEN 1.0 ELSE 0.0 END) AS accuracy, count(*) AS n_evaluated,
+       CAST((SELECT count(DISTINCT class_id) FROM profile_classes WHERE profile_id = 101) AS INTEGER) AS n_classes
+FROM ({_typed_scored_sql(501, 101)})"""
+
+CONFUSION_MATRIX_SQL = f"""
+SELECT class_id AS true_class, prediction AS predicted_class, count(*) AS n FROM ({_typed_scored_sql(502, 102)}) GROUP BY ALL"""
+
+CLASS_PRECISION_RECALL_SQL = f"""
+WITH s AS ({_typed_scored_sql(502, 102)}),
+c AS (SELECT DISTINCT class_id, label FROM profile_classes WHERE profile_id = 102),
+sup AS (SELECT class_id, count(*) AS n, count(*) FILTER (WHERE prediction = class_id) AS r FROM s GROUP BY class_id),
+pr AS (SELECT prediction AS class_id, count(*) AS n FROM s GROUP BY prediction)
+SELECT c.class_id, c.label, CAST(coalesce(sup.n, 0) AS BIGINT) AS support, CAST(coalesce(pr.n, 0) AS BIGINT) AS n_predicted,
+       CASE WHEN pr.n > 0 THEN coalesce(sup.r, 0) / pr.n END AS precision,
+       CASE WHEN sup.n > 0 THEN sup.r / sup.n END AS recall
+FROM c LEFT JOIN sup USING (class_id) LEFT JOIN pr USING (class_id)"""
+
+CROSS_ENTROPY_STORED_MODEL_SQL = f"""
+SELECT avg(-ln(greatest(p_true, 1e-15))) AS loss, count(*) AS n_evaluated FROM ({_typed_scored_sql(501, 101)})"""
+
+ACCURACY_PER_CAPTURE_SQL = f"""
+SELECT s.capture_id, c.site, count(*) AS n_flows, avg(CASE WHEN prediction = class_id THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM ({_typed_scored_sql(502, 102)}) s LEFT JOIN (SELECT DISTINCT capture_id, site FROM captures) c USING (capture_id)
+GROUP BY s.capture_id, c.site"""
+
+NAME_UNLABELLED_FLOWS_SQL = f"""
+SELECT flow_id, capture_id, prediction, predicted_label, probability FROM ({_typed_scored_sql(502, 102)})
+WHERE c_tls_sni IS NULL OR c_tls_sni IN ('', '-')"""
+
+LOW_CONFIDENCE_FLOWS_SQL = f"""
+SELECT capture_id, count(*) AS n_flows, count(*) FILTER (WHERE probability < 0.5) AS n_low,
+       avg(probability) AS mean_top_probability
+FROM ({_typed_scored_sql(502, 102)}) GROUP BY capture_id"""
+
+
+def _log_scored_sql(model_id: int, profile_id: int) -> str:
+    flows = f"SELECT *, concat(file_name, ':', CAST(line_no AS VARCHAR)) AS line_key FROM ({_VALID_LOG_FLOWS_SQL})"
+    return _scored_sql(model_id, profile_id, flows, label="sni", key="line_key")
+
+
+EVALUATE_STORED_MODEL_ON_LOGS_SQL = f"""
+SELECT avg(CASE WHEN prediction = class_id THEN 1.0 ELSE 0.0 END) AS accuracy, count(*) AS n_evaluated
+FROM ({_log_scored_sql(502, 102)}) s
+WHERE CAST(concat('0x', substr(md5(concat('balance:42:', line_key)), 1, 8)) AS BIGINT) / 4294967296
+      < least(1.0, (SELECT max(fraction) FROM profile_classes WHERE profile_id = 102 AND class_id = s.class_id))"""
+
+VALIDATE_STORED_MODEL_SQL = """
+WITH w AS (SELECT DISTINCT model_id, profile_id, layer, out_unit, in_unit FROM model_weights),
+layer_in AS (SELECT model_id, layer, count(DISTINCT in_unit) AS n FROM w WHERE in_unit >= 0 GROUP BY ALL),
+unit AS (SELECT model_id, layer, out_unit, count(*) FILTER (WHERE in_unit < 0) AS nb,
+                count(DISTINCT in_unit) FILTER (WHERE in_unit >= 0) AS ni FROM w GROUP BY ALL),
+complete AS (SELECT u.model_id, bool_and(u.nb = 1 AND u.ni = coalesce(l.n, 0)) AS ok
+             FROM unit u LEFT JOIN layer_in l USING (model_id, layer) GROUP BY u.model_id),
+shape AS (SELECT model_id, any_value(profile_id) AS profile_id,
+                 CAST(count(DISTINCT in_unit) FILTER (WHERE layer = 1 AND in_unit >= 0) AS INTEGER) AS n_inputs,
+                 CAST(count(DISTINCT out_unit) FILTER (WHERE layer = 1) AS INTEGER) AS n_hidden,
+                 CAST(count(DISTINCT out_unit) FILTER (WHERE layer = 2) AS INTEGER) AS n_outputs,
+                 count(*) AS n_weights FROM w GROUP BY model_id),
+cls AS (SELECT profile_id, CAST(count(DISTINCT class_id) AS INTEGER) AS n_classes FROM profile_classes GROUP BY ALL)
+SELECT s.model_id, s.profile_id, n_inputs, n_hidden, n_outputs, n_classes, n_weights,
+       coalesce(n_inputs = 6 AND n_outputs = n_classes AND coalesce(ok, false), false) AS valid
+FROM shape s LEFT JOIN cls USING (profile_id) LEFT JOIN complete USING (model_id)"""
