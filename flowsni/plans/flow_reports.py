@@ -275,6 +275,42 @@ def sample_balanced_random(spark: SparkSession, folder: str, top_n: int = 20) ->
     )
 
 
+def validate_stored_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks of every stored profile before use: class count, contiguous ids 0..N, a single
+    unlabelled class 0, unique labels, the balance target k, fractions above 1, scale slots
+    and degenerate (zero) maxima. A profile missing from one table gets nulls for its checks."""
+    classes = read_table(spark, folder, "profile_classes").dropDuplicates(["profile_id", "class_id"])
+    c = classes.groupBy("profile_id").agg(
+        F.count(F.lit(1)).cast("int").alias("n_classes"),
+        F.min("class_id").alias("_min"),
+        F.max("class_id").alias("_max"),
+        F.count_if((F.col("class_id") == 0) & F.col("label").isNull()).alias("_other"),
+        F.count_if(F.col("label").isNull()).alias("_nulls"),
+        F.count("label").alias("_labels"),
+        F.count_distinct("label").alias("_distinct"),
+        F.max_by("n", "class_id").cast("long").alias("k"),
+        F.count_if(F.col("fraction") > 1).cast("int").alias("n_fraction_above_1"),
+    )
+    scales = read_table(spark, folder, "profile_scales").dropDuplicates(["profile_id", "slot"])
+    s = scales.groupBy("profile_id").agg(
+        F.count(F.lit(1)).cast("int").alias("n_slots"),
+        F.count_if(F.col("max_value") == 0).cast("int").alias("n_degenerate"),
+    )
+    j = c.join(s, "profile_id", "full")
+    has = F.col("n_classes").isNotNull()
+    return j.select(
+        "profile_id",
+        "n_classes",
+        F.when(has, (F.col("_min") == 0) & (F.col("_max") == F.col("n_classes") - 1)).alias("contiguous"),
+        F.when(has, (F.col("_other") == 1) & (F.col("_nulls") == 1)).alias("other_ok"),
+        F.when(has, F.col("_labels") == F.col("_distinct")).alias("labels_unique"),
+        "k",
+        "n_fraction_above_1",
+        "n_slots",
+        "n_degenerate",
+    )
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) stating what each job
 # above returns; the tests compare the jobs with them.
 
@@ -463,3 +499,19 @@ SELECT * FROM ranked WHERE r <= (SELECT k FROM k)"""
 
 
 BALANCE_EXACT_SAMPLE_SQL = f"SELECT flow_id, CAST(class_id AS INTEGER) AS class_id FROM ({_balanced_sql(10)})"
+
+VALIDATE_STORED_PROFILE_SQL = """
+WITH c AS (SELECT DISTINCT ON (profile_id, class_id) * FROM profile_classes),
+s AS (SELECT DISTINCT ON (profile_id, slot) * FROM profile_scales),
+ca AS (SELECT profile_id, CAST(count(*) AS INTEGER) AS n_classes, min(class_id) AS mn, max(class_id) AS mx,
+              count(*) FILTER (WHERE class_id = 0 AND label IS NULL) AS other, count(*) FILTER (WHERE label IS NULL) AS nulls,
+              count(label) AS labels, count(DISTINCT label) AS dl, CAST(arg_max(n, class_id) AS BIGINT) AS k,
+              CAST(count(*) FILTER (WHERE fraction > 1) AS INTEGER) AS n_fraction_above_1 FROM c GROUP BY profile_id),
+sa AS (SELECT profile_id, CAST(count(*) AS INTEGER) AS n_slots,
+              CAST(count(*) FILTER (WHERE max_value = 0) AS INTEGER) AS n_degenerate FROM s GROUP BY profile_id)
+SELECT coalesce(ca.profile_id, sa.profile_id) AS profile_id, n_classes,
+       CASE WHEN n_classes IS NOT NULL THEN mn = 0 AND mx = n_classes - 1 END AS contiguous,
+       CASE WHEN n_classes IS NOT NULL THEN other = 1 AND nulls = 1 END AS other_ok,
+       CASE WHEN n_classes IS NOT NULL THEN labels = dl END AS labels_unique,
+       k, n_fraction_above_1, n_slots, n_degenerate
+FROM ca FULL JOIN sa ON ca.profile_id = sa.profile_id"""

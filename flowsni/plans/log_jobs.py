@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -169,6 +171,92 @@ def capture_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def convert_flow_logs_resumable(
+    spark: SparkSession,
+    lines: DataFrame,
+    output: str,
+    files_per_commit: int = 1000,
+    max_commits: int | None = None,
+) -> DataFrame:
+    """Convert raw lines into the typed flow table in commits of whole files, resuming
+    where an earlier, interrupted run stopped.
+
+    Layout under ``output``: ``flows/commit=<id>`` and ``quarantine/commit=<id>`` hold the rows
+    of one commit; ``_done/`` is the commit log, one row per (file_name, commit) appended only
+    after both writes of that commit finished. A run converts the files not yet in the log, so
+    a file is written by exactly one recorded commit. Output of a commit that was cut short
+    (or finished but never logged) is never read: the table is read through the log. Returns
+    the finished flow table; ``max_commits`` stops early, as an interruption would.
+    """
+    log_path = f"{output}/_done"
+    files = lines.select("file_name").distinct()
+    if _path_exists(spark, log_path):
+        done = spark.read.parquet(log_path).select("file_name")
+        pending = files.join(done, "file_name", "left_anti")
+    else:
+        pending = files
+    pending = pending.checkpoint(eager=True)
+    n_pending = pending.count()
+    n_commits = max(1, -(-n_pending // max(1, files_per_commit)))
+    groups = pending.withColumn("_grp", F.pmod(F.xxhash64("file_name"), F.lit(n_commits))).checkpoint(eager=True)
+    made = 0
+    for g in range(n_commits if n_pending else 0):
+        if max_commits is not None and made >= max_commits:
+            break
+        batch_files = groups.where(F.col("_grp") == g).select("file_name")
+        commit = uuid.uuid4().hex
+        part = lines.join(batch_files, "file_name", "left_semi")
+        classified = classified_lines(part).persist()
+        try:
+            good_flows(classified).write.parquet(f"{output}/flows/commit={commit}")
+            quarantined(classified).write.parquet(f"{output}/quarantine/commit={commit}")
+        finally:
+            classified.unpersist()
+        batch_files.withColumn("commit", F.lit(commit)).write.mode("append").parquet(log_path)
+        made += 1
+    return read_converted(spark, output)
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _logged_commits(spark: SparkSession, output: str) -> list[str]:
+    log_path = f"{output}/_done"
+    if not _path_exists(spark, log_path):
+        return []
+    return sorted(r["commit"] for r in spark.read.parquet(log_path).select("commit").distinct().collect())
+
+
+def read_converted(spark: SparkSession, output: str, table: str = "flows") -> DataFrame:
+    """The logged commits of a resumable conversion (``flows`` or ``quarantine``)."""
+    commits = _logged_commits(spark, output)
+    if not commits:
+        schema = classified_lines_schema(spark, table)
+        return spark.createDataFrame([], schema)
+    df = spark.read.parquet(*[f"{output}/{table}/commit={c}" for c in commits])
+    cols = FLOW_COLUMNS if table == "flows" else ["file_name", "line_no", "capture_id", "reason", "n_fields"]
+    return df.select(*cols)
+
+
+def classified_lines_schema(spark: SparkSession, table: str):
+    empty = spark.createDataFrame([], "capture_id bigint, file_name string, line_no bigint, line string")
+    c = classified_lines(empty, check=False)
+    return (good_flows(c) if table == "flows" else quarantined(c)).schema
+
+
+def ingest_flow_logs_restart(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Resumable conversion: the first run is cut off after one commit, as a crash would leave
+    it; the second run converts only the files not yet logged. The finished table holds every
+    good line exactly once."""
+    path = output or new_run_folder(spark, "ingest_flow_logs_restart")
+    lines = flow_log_lines(spark, folder)
+    convert_flow_logs_resumable(spark, lines, path, files_per_commit=1, max_commits=1)
+    return convert_flow_logs_resumable(spark, lines, path, files_per_commit=1)
+
+
 # Reference SQL (DuckDB over the tables as views) stating what the jobs above return.
 
 _FEATURE_SQL = ", ".join(
@@ -294,3 +382,5 @@ SELECT c.capture_id, c.log_format,
        CAST(coalesce(CASE WHEN c.log_format = 'text' THEN 0 ELSE t.nr END, 0) AS BIGINT) AS n_repeated,
        CAST(coalesce(CASE WHEN c.log_format = 'text' THEN x.nb ELSE 0 END, 0) AS BIGINT) AS n_bad_lines
 FROM captures c LEFT JOIN t USING (capture_id) LEFT JOIN x USING (capture_id)"""
+
+INGEST_FLOW_LOGS_RESTART_SQL = INGEST_FLOW_LOGS_SQL
