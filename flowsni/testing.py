@@ -14,6 +14,9 @@ def duckdb_rows(folder: str, sql: str, tables: Iterable[str] = TABLES) -> tuple[
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    # Parquet column statistics leave NaN out, so statistics propagation would fold isnan()
+    # on a filtered scan to false; the reference SQL must see every value as stored.
+    con.execute("SET disabled_optimizers = 'statistics_propagation'")
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     rel = con.execute(sql)
