@@ -197,10 +197,14 @@ def convert_flow_logs_resumable(
         pending = files
     pending = pending.checkpoint(eager=True)
     n_pending = pending.count()
-    n_commits = max(1, -(-n_pending // max(1, files_per_commit)))
-    groups = pending.withColumn("_grp", F.pmod(F.xxhash64("file_name"), F.lit(n_commits))).checkpoint(eager=True)
+    per_commit = max(1, files_per_commit)
+    n_commits = -(-n_pending // per_commit)
+    # Number the sorted pending files (a distributed index, no single task sees the list) and
+    # cut them into commits of per_commit files.
+    indexed = pending.orderBy("file_name").rdd.zipWithIndex().map(lambda p: (p[0][0], p[1] // per_commit))
+    groups = spark.createDataFrame(indexed, "file_name string, _grp long").checkpoint(eager=True)
     made = 0
-    for g in range(n_commits if n_pending else 0):
+    for g in range(n_commits):
         if max_commits is not None and made >= max_commits:
             break
         batch_files = groups.where(F.col("_grp") == g).select("file_name")
