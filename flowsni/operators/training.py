@@ -44,9 +44,11 @@ ADAM_BETA1, ADAM_BETA2, ADAM_EPS = 0.9, 0.999, 1e-7
 class TrainConfig:
     """Network shape, optimizer and stop rule.
 
-    ``batch_size`` is the global batch: each of S shards takes ``batch_size / S`` rows per
-    local step. Exactly one of ``epochs`` and ``iterations`` sets the stop rule; an iteration
-    is one local step on every shard.
+    With ``batch_scope='global'`` the batch is summed over all workers: each of S shards takes
+    ``batch_size / S`` rows per local step. With ``'per_shard'`` every local step takes
+    ``batch_size`` rows, as on a single machine, and the shards' models are averaged after each
+    round. Exactly one of ``epochs`` and ``iterations`` sets the stop rule; an iteration is one
+    local step on every shard.
     """
 
     hidden: tuple[int, ...] = (1024, 512)
@@ -59,8 +61,11 @@ class TrainConfig:
     iterations: int | None = None
     seed: int = 42
     init: str = "fan_in"
+    batch_scope: str = "global"
 
     def __post_init__(self):
+        if self.batch_scope not in ("global", "per_shard"):
+            raise ValueError("batch_scope must be 'global' or 'per_shard'")
         if self.optimizer not in ("sgd", "adam"):
             raise ValueError("optimizer must be 'sgd' or 'adam'")
         if self.init not in ("fan_in", "glorot"):
@@ -72,11 +77,11 @@ class TrainConfig:
 
 
 # The two model presets: the single-machine one (three wide layers, Adam, Glorot-uniform
-# weights with zero biases) and the cluster one (two layers, SGD with decaying rate, weights and
-# biases uniform in +-1/sqrt(fan_in)).
+# weights with zero biases, 32 rows per step) and the cluster one (two layers, SGD with decaying
+# rate, weights and biases uniform in +-1/sqrt(fan_in), 128 rows per step across all workers).
 PRESETS = {
     "adam": TrainConfig(hidden=(2048, 1024, 512), optimizer="adam", learning_rate=0.001, decay=0.0,
-                        batch_size=32, epochs=2, init="glorot"),
+                        batch_size=32, epochs=2, init="glorot", batch_scope="per_shard"),
     "sgd": TrainConfig(hidden=(1024, 512), optimizer="sgd", learning_rate=0.01, decay=0.0002,
                        batch_size=128, epochs=20, init="fan_in"),
 }
@@ -141,12 +146,22 @@ def network(theta: np.ndarray, sizes: Sequence[int]) -> DenseNetwork:
 
 
 def loss_and_grad(
-    theta: np.ndarray, sizes: Sequence[int], x: np.ndarray, y: np.ndarray, dropout: float, rng: np.random.Generator
+    theta: np.ndarray,
+    sizes: Sequence[int],
+    x: np.ndarray,
+    y: np.ndarray,
+    dropout: float,
+    rng: np.random.Generator,
+    out: np.ndarray | None = None,
 ) -> tuple[float, int, np.ndarray]:
     """Mean softmax cross-entropy of a batch, right predictions, and the gradient.
 
-    Inverted dropout after every hidden ReLU (training only).
+    Inverted dropout after every hidden ReLU (training only). The gradient is written into
+    ``out`` (same layout as ``theta``) when given, so a training loop reuses one buffer.
     """
+    if out is None:
+        out = np.empty_like(theta)
+    grad_views = unpack(out, sizes)
     layers = unpack(theta, sizes)
     acts, masks = [x], []
     a = x
@@ -173,11 +188,11 @@ def loss_and_grad(
     d = p
     d[rows, y] -= 1.0
     d /= n
-    grads = []
     for li in range(len(layers) - 1, -1, -1):
         w, _ = layers[li]
-        a_in = acts[li]
-        grads.append((d.T @ a_in, d.sum(axis=0)))
+        gw, gb = grad_views[li]
+        np.matmul(d.T, acts[li], out=gw)
+        np.sum(d, axis=0, out=gb)
         if li > 0:
             d = d @ w
             d = d * (acts[li] > 0)
@@ -185,8 +200,7 @@ def loss_and_grad(
                 # acts[li] already includes the mask, so (acts > 0) covers dropped units; the
                 # surviving units still carry the 1 / (1 - p) factor.
                 d = d * masks[li - 1]
-    grads.reverse()
-    return loss, right, np.concatenate([np.concatenate([gw.ravel(), gb]) for gw, gb in grads]).astype(np.float32)
+    return loss, right, out
 
 
 @dataclass
@@ -226,25 +240,38 @@ def train_shard(
     order = rng.permutation(n)
     steps = math.ceil(n / local_batch) if n_steps is None else n_steps
     loss_sum, right, seen, pos = 0.0, 0, 0, 0
+    # Buffers reused by every step: the gradient and one scratch vector (no per-step allocation
+    # of model-sized arrays).
+    g = np.empty_like(theta)
+    tmp = np.empty_like(theta)
     for s in range(steps):
         if pos >= n:
             order, pos = rng.permutation(n), 0
         idx = order[pos: pos + local_batch]
         pos += local_batch
-        loss, r, g = loss_and_grad(theta, sizes, x[idx], y[idx], cfg.dropout, rng)
+        loss, r, _ = loss_and_grad(theta, sizes, x[idx], y[idx], cfg.dropout, rng, out=g)
         loss_sum += loss
         right += r
         seen += len(idx)
         t = step0 + s
         if cfg.optimizer == "sgd":
-            theta -= np.float32(cfg.learning_rate / (1.0 + t * cfg.decay)) * g
+            np.multiply(g, np.float32(cfg.learning_rate / (1.0 + t * cfg.decay)), out=tmp)
+            theta -= tmp
         else:
-            m *= ADAM_BETA1
-            m += (1 - ADAM_BETA1) * g
-            v *= ADAM_BETA2
-            v += (1 - ADAM_BETA2) * g * g
+            # m += (1 - b1)(g - m); v += (1 - b2)(g^2 - v); theta -= lr_t m / (sqrt(v) + eps)
+            np.subtract(g, m, out=tmp)
+            tmp *= np.float32(1 - ADAM_BETA1)
+            m += tmp
+            np.multiply(g, g, out=tmp)
+            tmp -= v
+            tmp *= np.float32(1 - ADAM_BETA2)
+            v += tmp
             lr = cfg.learning_rate * math.sqrt(1 - ADAM_BETA2 ** (t + 1)) / (1 - ADAM_BETA1 ** (t + 1))
-            theta -= np.float32(lr) * m / (np.sqrt(v) + np.float32(ADAM_EPS))
+            np.sqrt(v, out=tmp)
+            tmp += np.float32(ADAM_EPS)
+            np.divide(m, tmp, out=tmp)
+            tmp *= np.float32(lr)
+            theta -= tmp
     return ShardResult(theta, m, v, loss_sum, steps, right, seen)
 
 
@@ -367,10 +394,15 @@ def shard_examples(examples: DataFrame, features: Sequence[str], label: str, key
     return rows.repartition(n_shards, "_h").checkpoint(eager=True)
 
 
-def choose_shards(spark: SparkSession, n_rows: int, batch_size: int) -> int:
+def choose_shards(spark: SparkSession, n_rows: int, cfg: TrainConfig) -> int:
     """At least enough shards to bound rows per task; otherwise the cluster's parallelism, but
-    never so many that a local batch falls below eight rows."""
-    parallel = min(spark.sparkContext.defaultParallelism, max(1, batch_size // 8))
+    for a global batch never so many that a local batch falls below eight rows, and never more
+    shards than leave each one a full batch."""
+    parallel = spark.sparkContext.defaultParallelism
+    if cfg.batch_scope == "global":
+        parallel = min(parallel, max(1, cfg.batch_size // 8))
+    else:
+        parallel = min(parallel, max(1, n_rows // cfg.batch_size))
     return max(1, math.ceil(n_rows / MAX_SHARD_ROWS), parallel)
 
 
@@ -492,8 +524,8 @@ def fit(
     n_rows = examples.count()
     if n_rows == 0:
         raise ValueError("no training rows")
-    n_shards = choose_shards(spark, n_rows, cfg.batch_size)
-    local_batch = max(1, round(cfg.batch_size / n_shards))
+    n_shards = choose_shards(spark, n_rows, cfg)
+    local_batch = max(1, round(cfg.batch_size / n_shards)) if cfg.batch_scope == "global" else cfg.batch_size
     shards = shard_examples(examples, features, label, keys, n_shards)
     rows_per_shard = math.ceil(n_rows / n_shards)
     epoch_steps = math.ceil(rows_per_shard / local_batch)
