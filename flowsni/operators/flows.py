@@ -14,12 +14,13 @@ from flowsni.schema import FEATURES
 def one_per_flow(flows: DataFrame, columns: Sequence[str], key: str = "flow_id") -> DataFrame:
     """Project to ``columns`` and keep one row per flow id.
 
-    Export retries write identical copies of a flow, so any copy may be kept. The projection
-    comes first so the shuffle on the key carries only the needed columns; the partial
-    aggregation drops copies that share a map task before the exchange.
+    Export retries write identical copies of a flow, so the distinct projected rows are one per
+    flow. Grouping on the row itself keeps the aggregation hash-based (no string aggregation
+    buffers, so no sort of the whole table); the projection comes first so the shuffle carries
+    only the needed columns, and copies sharing a map task are dropped before the exchange.
     """
     cols = list(dict.fromkeys([key, *columns]))
-    return flows.select(*cols).dropDuplicates([key])
+    return flows.select(*cols).distinct()
 
 
 def valid_flows(flows: DataFrame, columns: Sequence[str], features: Sequence[str] = FEATURES) -> DataFrame:
@@ -35,13 +36,11 @@ def valid_flows(flows: DataFrame, columns: Sequence[str], features: Sequence[str
 def copies_per_flow(flows: DataFrame, key: str = "flow_id") -> DataFrame:
     """One row per flow id with the full original row and ``n_copies``.
 
-    ``any_value`` of each column is safe because copies are identical; a single hash
-    aggregation on the key removes copies and counts them.
+    Copies are identical rows, so grouping on every column removes and counts them in one
+    hash aggregation (only a count buffer; partial counts are combined map-side).
     """
-    others = [c for c in flows.columns if c != key]
-    return flows.groupBy(key).agg(
-        *[F.any_value(c).alias(c) for c in others], F.count(F.lit(1)).alias("n_copies")
-    )
+    cols = [key, *[c for c in flows.columns if c != key]]
+    return flows.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
 def audit_missing(flows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
