@@ -42,3 +42,10 @@ def one_hot(class_id: str, n_classes: int):
     return F.transform(
         F.sequence(F.lit(0), F.lit(n_classes - 1)), lambda i: (i == F.col(class_id)).cast("double")
     )
+
+
+def assemble_examples(df: DataFrame, features: Sequence[str] = ("f0", "f1", "f2", "f3", "f4", "f5"),
+                      label: str = "class_id") -> DataFrame:
+    """Labelled examples: ``features`` as one array column in slot order, with the class id."""
+    return df.select(F.array(*[F.col(c).cast("double") for c in features]).alias("features"),
+                     F.col(label).cast("int").alias(label))

@@ -11,11 +11,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowsni.functions import counter_from_text, draw, ms_text_to_timestamp, valid_counter
-from flowsni.operators.encoding import encode_labels, one_hot, scale_features
+from flowsni.operators.encoding import assemble_examples, encode_labels, one_hot, scale_features
 from flowsni.operators.profiling import label_profile
 from flowsni.operators.sampling import assign_split, balance_exact
 from flowsni.schema import FEATURES
-from flowsni.sources.flow_logs import check_required, check_single_layout, classified_lines, first_headers
+from flowsni.sources.flow_logs import (
+    check_required,
+    check_single_layout,
+    classified_lines,
+    first_headers,
+    read_flow_csv,
+    select_features,
+)
 
 
 def py_draw(purpose: str, key, seed: int = 42) -> float:
@@ -172,3 +179,16 @@ def test_log_checks_name_the_bad_file(spark):
     two = [(1, "d.csv", 1, HEADER_A), (1, "d.csv", 5, HEADER_B)]
     with pytest.raises(ValueError, match="d.csv"):
         check_single_layout(first_headers(_lines(spark, two)))
+
+
+def test_flow_csv_names_and_counters(spark, tmp_path):
+    # Made-up flow CSV: one header with the meter's name suffixes, one odd value per row.
+    path = tmp_path / "flows.csv"
+    path.write_text(HEADER_A + "\n" + "3,10,9,500,900,4,5,1,2,svc.example\n" + "3,-,9,nan,900,4,-1,1,2,\n")
+    df = read_flow_csv(spark, str(path))
+    assert df.columns[:3] == ["c_ack_cnt", "c_pkts_all", "s_pkts_all"] and df.columns[-1] == "c_tls_SNI"
+    feats = [tuple(r) for r in select_features(df).collect()]
+    assert feats == [(10.0, 9.0, 500.0, 900.0, 4.0, 5.0), (None, 9.0, None, 900.0, 4.0, None)]
+    ex = assemble_examples(spark.createDataFrame([(1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 2)],
+                                                 "f0 double, f1 double, f2 double, f3 double, f4 double, f5 double, class_id int"))
+    assert ex.first().features == [1.0, 2.0, 3.0, 4.0, 5.0, 6.0]
