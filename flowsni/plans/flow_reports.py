@@ -175,6 +175,42 @@ def vocabulary_drift(spark: SparkSession, folder: str, profile_id: int = 101, to
         counts.unpersist()
 
 
+def per_site_vocabulary_drift(
+    spark: SparkSession, folder: str, profile_id: int = 101, per_site: int = 10
+) -> DataFrame:
+    """Each site's most frequent names among valid labelled flows, against a stored vocabulary.
+
+    Per site and rank: the name, its flows, its stored class id (0 when the stored vocabulary
+    lacks it), the site's labelled flows and the share of them whose name the stored
+    vocabulary knows. Captures differ by site and vantage, so a vocabulary fitted on one mix
+    of sites may cover another poorly. Flows are counted per (capture, name) before the
+    capture lookup, so the join and the per-site steps see aggregates, not flows; site totals
+    are a separate map-side-combined aggregation, so only the top rows are ranked per site.
+    Flows of captures without a recorded site form their own group (site null).
+    """
+    stored = load_stored_profile(spark, folder, profile_id)
+    flows = valid_flows(tcp_flows(spark, folder), ["capture_id", LABEL]).where(is_labelled(LABEL))
+    per_capture = flows.groupBy("capture_id", F.col(LABEL).alias("label")).agg(F.count(F.lit(1)).alias("n"))
+    captures = read_table(spark, folder, "captures").select("capture_id", "site").dropDuplicates(["capture_id"])
+    per_name = per_capture.join(captures, "capture_id", "left").groupBy("site", "label").agg(F.sum("n").alias("n"))
+    coded = encode_with(per_name, stored, label_col="label").withColumnRenamed("class_id", "stored_class_id")
+    totals = coded.groupBy(F.col("site").alias("t_site")).agg(
+        F.sum("n").alias("site_flows"),
+        F.sum(F.when(F.col("stored_class_id") > 0, F.col("n")).otherwise(F.lit(0))).alias("n_known"),
+    )
+    w = Window.partitionBy("site").orderBy(F.desc("n"), F.asc("label"))
+    top = coded.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= per_site)
+    return top.join(totals, top["site"].eqNullSafe(totals["t_site"])).select(
+        "site",
+        F.col("rank").cast("int"),
+        "label",
+        "n",
+        "stored_class_id",
+        F.col("site_flows").cast("long"),
+        (F.col("n_known") / F.col("site_flows")).alias("vocabulary_share"),
+    )
+
+
 def profile_scales_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored (profile, slot): stored maximum, current maximum over valid flows, and how
     many valid flows exceed the stored scale. One pass over the flows with one conditional
@@ -440,6 +476,20 @@ SELECT names.label, CAST(st.class_id AS INTEGER) AS stored_class_id,
        CAST(coalesce(counts.n, 0) AS BIGINT) AS current_n
 FROM names LEFT JOIN st USING (label) LEFT JOIN cur USING (label) LEFT JOIN counts USING (label)"""
 
+PER_SITE_VOCABULARY_DRIFT_SQL = f"""
+WITH valid AS ({_VALID_FLOWS}),
+c AS (SELECT DISTINCT capture_id, site FROM captures),
+v AS (SELECT DISTINCT class_id, label FROM profile_classes WHERE profile_id = 101 AND class_id > 0),
+sl AS (SELECT c.site, f.c_tls_sni AS label, count(*) AS n FROM valid f LEFT JOIN c USING (capture_id)
+       WHERE f.c_tls_sni IS NOT NULL AND f.c_tls_sni <> '' GROUP BY ALL),
+coded AS (SELECT sl.*, CAST(coalesce(v.class_id, 0) AS INTEGER) AS stored_class_id FROM sl LEFT JOIN v USING (label)),
+tot AS (SELECT site, sum(n) AS site_flows, sum(CASE WHEN stored_class_id > 0 THEN n ELSE 0 END) AS n_known
+        FROM coded GROUP BY site),
+top AS (SELECT *, row_number() OVER (PARTITION BY site ORDER BY n DESC, label) AS rank FROM coded QUALIFY rank <= 10)
+SELECT top.site, CAST(top.rank AS INTEGER) AS rank, top.label, top.n, top.stored_class_id,
+       CAST(tot.site_flows AS BIGINT) AS site_flows, tot.n_known / tot.site_flows AS vocabulary_share
+FROM top JOIN tot ON top.site IS NOT DISTINCT FROM tot.site"""
+
 PROFILE_SCALES_DRIFT_SQL = f"""
 WITH valid AS ({_VALID_FLOWS}),
 cells AS ({" UNION ALL ".join(f"SELECT {i} AS slot, {c} AS v FROM valid" for i, c in enumerate(FEATURES))}),

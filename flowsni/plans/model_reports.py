@@ -181,6 +181,50 @@ def evaluate_stored_model_on_logs(
     return stored.select("accuracy", "n_evaluated")
 
 
+def score_flow_logs(spark: SparkSession, folder: str, model_id: int = 502) -> DataFrame:
+    """Every valid raw log line (columns by its file's header) with its true class, predicted
+    class, top probability and predicted name, as ``score_flows`` does for the typed export."""
+    net, profile = load_stored_model(spark, folder, model_id)
+    flows = good_flows(classified_lines(flow_log_lines(spark, folder))).where(all_valid())
+    scored = score_frame(flows, net, profile, label_col="sni")
+    return scored.select(
+        "file_name",
+        "line_no",
+        "class_id",
+        "prediction",
+        "probability",
+        label_lookup(profile.label_of(), "prediction").alias("predicted_label"),
+    )
+
+
+def calibration_report(spark: SparkSession, folder: str, model_id: int = 502, n_bins: int = 10) -> DataFrame:
+    """Per bin of top probability: flows, mean top probability and observed top-1 accuracy.
+
+    Bin b holds top probabilities in [b / n_bins, (b + 1) / n_bins); probability 1 goes to the
+    last bin. A calibrated model has accuracy close to the mean probability in every bin, which
+    is what makes a confidence threshold mean what it says. The grouping key has at most
+    ``n_bins`` values, so partial aggregates are combined map-side and the shuffle is tiny.
+    """
+    scored, _ = scored_flows(spark, folder, model_id)
+    b = F.least(F.floor(F.col("probability") * F.lit(n_bins)), F.lit(n_bins - 1)).cast("int")
+    return (
+        scored.groupBy(b.alias("bin"))
+        .agg(
+            F.count(F.lit(1)).alias("n_flows"),
+            F.avg("probability").alias("mean_top_probability"),
+            F.avg((F.col("prediction") == F.col("class_id")).cast("double")).alias("accuracy"),
+        )
+        .select(
+            "bin",
+            (F.col("bin") / F.lit(float(n_bins))).alias("p_low"),
+            ((F.col("bin") + 1) / F.lit(float(n_bins))).alias("p_high"),
+            "n_flows",
+            "mean_top_probability",
+            "accuracy",
+        )
+    )
+
+
 def validate_stored_model(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored model: input, hidden and output widths, its profile's class count, weight
     count, and whether every unit has a bias and one weight per input."""
@@ -307,6 +351,15 @@ FROM ({_log_scored_sql(502, 102)}) s
 WHERE CAST(concat('0x', substr(md5(concat('balance:42:', line_key)), 1, 8)) AS BIGINT) / 4294967296
       < least(1.0, (SELECT max(fraction) FROM profile_classes WHERE profile_id = 102 AND class_id = s.class_id))"""
 
+SCORE_FLOW_LOGS_SQL = f"""
+SELECT file_name, line_no, class_id, prediction, probability, predicted_label FROM ({_log_scored_sql(502, 102)})"""
+
+CALIBRATION_REPORT_SQL = f"""
+SELECT bin, bin / 10.0 AS p_low, (bin + 1) / 10.0 AS p_high, count(*) AS n_flows,
+       avg(probability) AS mean_top_probability, avg(CASE WHEN prediction = class_id THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM (SELECT *, CAST(least(floor(probability * 10), 9) AS INTEGER) AS bin FROM ({_typed_scored_sql(502, 102)}))
+GROUP BY bin"""
+
 VALIDATE_STORED_MODEL_SQL = """
 WITH w AS (SELECT DISTINCT model_id, profile_id, layer, out_unit, in_unit FROM model_weights),
 layer_in AS (SELECT model_id, layer, count(DISTINCT in_unit) AS n FROM w WHERE in_unit >= 0 GROUP BY ALL),

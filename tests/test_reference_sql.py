@@ -23,6 +23,7 @@ CASES = [
     (flow_reports.label_spelling_variants, flow_reports.LABEL_SPELLING_VARIANTS_SQL),
     (flow_reports.vocabulary_drift, flow_reports.VOCABULARY_DRIFT_SQL),
     (flow_reports.profile_scales_drift, flow_reports.PROFILE_SCALES_DRIFT_SQL),
+    (flow_reports.per_site_vocabulary_drift, flow_reports.PER_SITE_VOCABULARY_DRIFT_SQL),
     (flow_reports.dedupe_tcp_flows, flow_reports.DEDUPE_TCP_FLOWS_SQL),
     (flow_reports.audit_missing_features, flow_reports.AUDIT_MISSING_FEATURES_SQL),
     (flow_reports.scale_overflow, flow_reports.SCALE_OVERFLOW_SQL),
@@ -51,6 +52,8 @@ CASES = [
     (model_reports.low_confidence_flows, model_reports.LOW_CONFIDENCE_FLOWS_SQL),
     (model_reports.evaluate_stored_model_on_logs, model_reports.EVALUATE_STORED_MODEL_ON_LOGS_SQL),
     (model_reports.validate_stored_model, model_reports.VALIDATE_STORED_MODEL_SQL),
+    (model_reports.score_flow_logs, model_reports.SCORE_FLOW_LOGS_SQL),
+    (model_reports.calibration_report, model_reports.CALIBRATION_REPORT_SQL),
 ]
 
 
