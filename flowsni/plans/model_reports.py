@@ -137,6 +137,31 @@ def accuracy_per_capture(spark: SparkSession, folder: str, model_id: int = 502)
     return per.join(captures, "capture_id", "left").select("capture_id", "site", "n_flows", "accuracy")
 
 
+def vantage_accuracy(spark: SparkSession, folder: str, model_id: int = 502) -> DataFrame:
+    """Top-1 accuracy of a stored model per capture vantage (edge, core, wifi; null when the
+    capture is unknown), with the flows and captures behind it.
+
+    Right predictions and flows are summed per capture first, so the capture lookup and the
+    vantage roll-up see one row per capture, never the flows.
+    """
+    scored, _ = scored_flows(spark, folder, model_id)
+    per = scored.groupBy("capture_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("prediction") == F.col("class_id")).alias("right"),
+    )
+    captures = read_table(spark, folder, "captures").select("capture_id", "vantage").dropDuplicates(["capture_id"])
+    return (
+        per.join(captures, "capture_id", "left")
+        .groupBy("vantage")
+        .agg(
+            F.count(F.lit(1)).alias("n_captures"),
+            F.sum("n").alias("n_flows"),
+            (F.sum("right") / F.sum("n")).alias("accuracy"),
+        )
+        .select("vantage", "n_captures", F.col("n_flows").cast("long"), "accuracy")
+    )
+
+
 def name_unlabelled_flows(spark: SparkSession, folder: str, model_id: int = 502) -> DataFrame:
     """The likely server name of valid flows that carry none (null, empty or '-')."""
     net, profile = load_stored_model(spark, folder, model_id)
@@ -330,6 +355,12 @@ SELECT s.capture_id, c.site, count(*) AS n_flows, avg(CASE WHEN prediction = cla
 FROM ({_typed_scored_sql(502, 102)}) s LEFT JOIN (SELECT DISTINCT capture_id, site FROM captures) c USING (capture_id)
 GROUP BY s.capture_id, c.site"""
 
+VANTAGE_ACCURACY_SQL = f"""
+SELECT c.vantage, count(DISTINCT s.capture_id) AS n_captures, count(*) AS n_flows,
+       avg(CASE WHEN prediction = class_id THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM ({_typed_scored_sql(502, 102)}) s LEFT JOIN (SELECT DISTINCT capture_id, vantage FROM captures) c USING (capture_id)
+GROUP BY c.vantage"""
+
 NAME_UNLABELLED_FLOWS_SQL = f"""
 SELECT flow_id, capture_id, prediction, predicted_label, probability FROM ({_typed_scored_sql(502, 102)})
 WHERE c_tls_sni IS NULL OR c_tls_sni IN ('', '-')"""

@@ -48,6 +48,7 @@ CASES = [
     (model_reports.class_precision_recall, model_reports.CLASS_PRECISION_RECALL_SQL),
     (model_reports.cross_entropy_stored_model, model_reports.CROSS_ENTROPY_STORED_MODEL_SQL),
     (model_reports.accuracy_per_capture, model_reports.ACCURACY_PER_CAPTURE_SQL),
+    (model_reports.vantage_accuracy, model_reports.VANTAGE_ACCURACY_SQL),
     (model_reports.name_unlabelled_flows, model_reports.NAME_UNLABELLED_FLOWS_SQL),
     (model_reports.low_confidence_flows, model_reports.LOW_CONFIDENCE_FLOWS_SQL),
     (model_reports.evaluate_stored_model_on_logs, model_reports.EVALUATE_STORED_MODEL_ON_LOGS_SQL),
