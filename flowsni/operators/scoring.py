@@ -175,3 +175,32 @@ def label_lookup(labels: dict[int, str | None], class_col: str):
     if not pairs:
         return F.lit(None).cast("string")
     return F.try_element_at(F.create_map(*pairs), F.col(class_col))
+
+
+def calibration_bins(scored: DataFrame, n_bins: int = 10) -> DataFrame:
+    """Reliability table of scored rows (``probability``, ``prediction``, ``class_id``).
+
+    Bin b holds top probabilities in [b / n_bins, (b + 1) / n_bins); probability 1 goes to the
+    last bin. Per bin: rows, mean top probability and observed top-1 accuracy. Only bins that
+    hold rows appear. The grouping key has at most ``n_bins`` values, so partial aggregates
+    combine map-side and the shuffle carries a few rows per task.
+    """
+    if n_bins < 1:
+        raise ValueError("n_bins must be at least 1")
+    b = F.least(F.floor(F.col("probability") * F.lit(n_bins)), F.lit(n_bins - 1)).cast("int")
+    return (
+        scored.groupBy(b.alias("bin"))
+        .agg(
+            F.count(F.lit(1)).alias("n_flows"),
+            F.avg("probability").alias("mean_top_probability"),
+            F.avg((F.col("prediction") == F.col("class_id")).cast("double")).alias("accuracy"),
+        )
+        .select(
+            "bin",
+            (F.col("bin") / F.lit(float(n_bins))).alias("p_low"),
+            ((F.col("bin") + 1) / F.lit(float(n_bins))).alias("p_high"),
+            "n_flows",
+            "mean_top_probability",
+            "accuracy",
+        )
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowsni.functions import all_valid, draw, is_labelled
 from flowsni.operators.encoding import encode_labels as encode_with, scale_features
 from flowsni.operators.flows import valid_flows
-from flowsni.operators.scoring import DenseNetwork, label_lookup, stored_network
+from flowsni.operators.scoring import DenseNetwork, calibration_bins, label_lookup, stored_network
 from flowsni.operators.scoring import score as score_with
 from flowsni.plans.common import load_stored_profile, tcp_flows
 from flowsni.plans.flow_reports import _VALID_FLOWS
@@ -223,31 +223,11 @@ def score_flow_logs(spark: SparkSession, folder: str, model_id: int = 502) -> Da
 
 
 def calibration_report(spark: SparkSession, folder: str, model_id: int = 502, n_bins: int = 10) -> DataFrame:
-    """Per bin of top probability: flows, mean top probability and observed top-1 accuracy.
-
-    Bin b holds top probabilities in [b / n_bins, (b + 1) / n_bins); probability 1 goes to the
-    last bin. A calibrated model has accuracy close to the mean probability in every bin, which
-    is what makes a confidence threshold mean what it says. The grouping key has at most
-    ``n_bins`` values, so partial aggregates are combined map-side and the shuffle is tiny.
-    """
+    """Per bin of a stored model's top probability on all valid flows: flows, mean top
+    probability and observed accuracy. A calibrated model has accuracy close to the mean
+    probability in every bin, which is what makes a confidence threshold mean what it says."""
     scored, _ = scored_flows(spark, folder, model_id)
-    b = F.least(F.floor(F.col("probability") * F.lit(n_bins)), F.lit(n_bins - 1)).cast("int")
-    return (
-        scored.groupBy(b.alias("bin"))
-        .agg(
-            F.count(F.lit(1)).alias("n_flows"),
-            F.avg("probability").alias("mean_top_probability"),
-            F.avg((F.col("prediction") == F.col("class_id")).cast("double")).alias("accuracy"),
-        )
-        .select(
-            "bin",
-            (F.col("bin") / F.lit(float(n_bins))).alias("p_low"),
-            ((F.col("bin") + 1) / F.lit(float(n_bins))).alias("p_high"),
-            "n_flows",
-            "mean_top_probability",
-            "accuracy",
-        )
-    )
+    return calibration_bins(scored, n_bins)
 
 
 def validate_stored_model(spark: SparkSession, folder: str) -> DataFrame:

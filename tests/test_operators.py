@@ -192,3 +192,26 @@ def test_flow_csv_names_and_counters(spark, tmp_path):
     ex = assemble_examples(spark.createDataFrame([(1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 2)],
                                                  "f0 double, f1 double, f2 double, f3 double, f4 double, f5 double, class_id int"))
     assert ex.first().features == [1.0, 2.0, 3.0, 4.0, 5.0, 6.0]
+
+
+def test_calibration_bins_edges_and_brute_force(spark):
+    from flowsni.operators.scoring import calibration_bins
+
+    # (probability, prediction, class_id): edges 0, 0.1, 0.5 and 1, and a one-row bin.
+    rows = [(0.0, 1, 1), (0.1, 2, 0), (0.1, 3, 3), (0.5, 0, 0), (0.55, 1, 2), (0.999, 4, 4), (1.0, 5, 5), (1.0, 5, 0)]
+    df = spark.createDataFrame(rows, "probability double, prediction int, class_id int")
+    got = {r.bin: r for r in calibration_bins(df, 10).collect()}
+    want: dict[int, list] = {}
+    for p, pred, cls in rows:
+        want.setdefault(min(math.floor(p * 10), 9), []).append((p, pred == cls))
+    assert set(got) == set(want) == {0, 1, 5, 9}
+    for b, members in want.items():
+        r = got[b]
+        assert r.n_flows == len(members)
+        assert r.mean_top_probability == pytest.approx(sum(p for p, _ in members) / len(members))
+        assert r.accuracy == pytest.approx(sum(ok for _, ok in members) / len(members))
+        assert (r.p_low, r.p_high) == pytest.approx((b / 10, (b + 1) / 10))
+    one = calibration_bins(df, 1).collect()
+    assert len(one) == 1 and one[0].n_flows == len(rows) and one[0].accuracy == pytest.approx(5 / 8)
+    with pytest.raises(ValueError):
+        calibration_bins(df, 0)
