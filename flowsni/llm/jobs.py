@@ -7,12 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsni.llm.decontamination import contained_items
 from flowsni.llm.exact_dedup import exact_duplicates
 from flowsni.llm.language import fit_language_model, language_of
+from flowsni.llm.line_dedup import repeated_lines
+from flowsni.llm.near_dedup import near_duplicates
 from flowsni.llm.packing import pack_documents
 from flowsni.llm.page_text import page_text, train_block_tree
 from flowsni.llm.secrets import FORMS, find_secrets
 from flowsni.llm.sharding import hilbert_shards
+from flowsni.llm.substring_dedup import without_repeated_passages
 from flowsni.sources.tables import read_table
 
 #: The token that ends a document in packed sequences.
@@ -84,3 +88,24 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected"
     )
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document repeat a passage of an earlier one, and a checksum of the rest."""
+    kept = without_repeated_passages(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that contain a benchmark item, with the item and how much of it they contain."""
+    return contained_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates of every document."""
+    return near_duplicates(read_table(spark, folder, "documents"))
+
+
+def find_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line that repeats an earlier line of the corpus, exactly or but for two characters."""
+    return repeated_lines(read_table(spark, folder, "documents"))
