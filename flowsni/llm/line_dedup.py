@@ -7,6 +7,9 @@ their segments. Lines that meet are verified with a bit-parallel edit distance a
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,6 +73,18 @@ def edit_distance(a: str, b: str, edits: int) -> Column:
     return F.expr(f"get(transform(array(split({a}, '')), x -> {walked}), 0)")
 
 
+def _pieces_agree(a: str, b: str, edits: int, pieces: int = 8) -> Column:
+    """Whether all but ``edits`` pieces of ``a`` stand in ``b``, moved by no more than ``edits`` characters:
+    every edit spoils one piece at most, so strings that fail this are farther apart."""
+    size = F.floor(F.length(a) / pieces).cast("int")
+    intact = F.lit(0)
+    for i in range(pieces):
+        piece = F.substr(a, size * i + 1, size)
+        same = [F.substr(b, size * i + 1 + moved, size) == piece for moved in range(-edits, edits + 1)]
+        intact += reduce(or_, same).cast("int")
+    return intact >= pieces - edits
+
+
 def repeated_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 2, least: int = 10,
     least_similar: int = 20,
@@ -99,7 +114,8 @@ def repeated_lines(
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
     texts = saved(long.join(wanted, "hash", "left_semi").groupBy("hash").agg(F.min("text").alias("text")), "lines")
     both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-    near = both.where(edit_distance("left", "right", edits) <= edits).select("a", "b")
+    likely = _pieces_agree("left", "right", edits)
+    near = both.where(likely & (edit_distance("left", "right", edits) <= edits)).select("a", "b")
     links = saved(near.union(near.select("b", "a")).toDF("hash", "other"), "lines")
 
     first = saved(lines.groupBy("hash").agg(F.min(at).alias("first"), F.count("*").alias("n")), "lines")
