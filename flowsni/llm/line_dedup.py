@@ -136,12 +136,13 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     short lines would be left is dropped, since its content stands elsewhere; one that repeats nothing is
     returned as it is."""
     least = rules.get("least", 10)
-    found = repeated_lines(docs, id_col, text_col, **rules).groupBy(id_col).agg(F.collect_set("line").alias("_lines"))
-    lines = F.split(text_col, "\n")
-    left = F.filter(lines, lambda x, i: ~F.array_contains("_lines", i))
-    joined = docs.join(found, id_col, "left")
-    kept = joined.withColumn("_left", F.when(F.col("_lines").isNotNull(), left)).where(
-        F.col("_lines").isNull() | F.exists("_left", lambda x: F.length(x) >= least)
+    found = repeated_lines(docs, id_col, text_col, **rules).groupBy(id_col).agg(F.collect_set("line")).toDF("id", "gone")
+    rows = docs.select(F.struct("*").alias("row"))  # keeps the columns of ``docs`` apart from those added here
+    text = F.col("row").getField(text_col)
+    left = F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("gone", i))
+    joined = rows.join(found, F.col("row").getField(id_col) == F.col("id"), "left")
+    kept = joined.withColumn("left", F.when(F.col("gone").isNotNull(), left)).where(
+        F.col("gone").isNull() | F.exists("left", lambda x: F.length(x) >= least)
     )
-    text = F.when(F.col("_lines").isNull(), F.col(text_col)).otherwise(F.array_join("_left", "\n"))
-    return kept.withColumn(text_col, text).select(*docs.columns)
+    text = F.when(F.col("gone").isNull(), text).otherwise(F.array_join("left", "\n"))
+    return kept.select(F.col("row").withField(text_col, text).alias("row")).select("row.*")

@@ -9,6 +9,7 @@ fills the gaps. The end of a block is cut into sequences whose lengths are power
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -112,6 +113,11 @@ def pack_block(lengths: list[int], size: int = 4096, steps: int = 32, depth: int
     return sequences
 
 
+#: White space by Unicode. ``str.split()`` also splits at the four separators \x1c to \x1f, which are none.
+SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+SEPARATORS = re.compile("[\x1c-\x1f]")
+
+
 class WordTokenizer:
     """Token ids of whole texts as little-endian 32-bit bytes, for tokenizers that split at white
     space first: the ids of words seen before are looked up."""
@@ -132,9 +138,9 @@ class WordTokenizer:
         ends = {"": b""}
         split = []
         for w in words:
-            stem = w.rstrip(".,")
-            if stem and stem[-1].isalpha() and max(w) < "ɐ":
-                split.append((w, stem.lower(), w[len(stem):]))
+            stem = w.rstrip(".,").lower()
+            if stem and stem[-1].isalpha() and max(w) < "ɐ" and "<" not in w:  # as in <|endoftext|>
+                split.append((w, stem, w[len(w.rstrip(".,")):]))
             else:
                 split.append((w, w, ""))
         new = list({stem for _, stem, _ in split} - self._stems.keys())
@@ -146,7 +152,7 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self._words) > self._most:
             self._words, self._stems = {}, {}
-        split = [t.split() for t in texts]
+        split = [SPACE.split(t) if SEPARATORS.search(t) else t.split() for t in texts]
         if new := list(set().union(*split) - self._words.keys()):
             self._learn(new)
         look_up = self._words.__getitem__

@@ -94,10 +94,11 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     kept = [c for c in docs.columns if c != "secrets"]
-    found = docs.select(
-        *kept, *(F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias(f"_{k}") for k, p, _ in FORMS),
+    found = docs.select(  # ``row`` keeps the columns of ``docs`` apart from those added here
+        F.struct(*kept).alias("row"), text.alias("text"), *(F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias(f"_{k}") for k, p, _ in FORMS),
         F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("_entropy"),
     )
+    text = F.col("text")
 
     def long_enough(pattern: str, fewest: int) -> Callable[[Column], Column]:
         if pattern == ASSIGNMENT:
@@ -108,7 +109,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.filter(_located(text, F.col(f"_{kind}"), i), long_enough(pattern, fewest))
         for i, (kind, pattern, fewest) in enumerate(FORMS)
     ]
-    found = found.select(*kept, F.flatten(F.array(*spans)).alias("_base"), "_entropy")
+    found = found.select("row", "text", F.flatten(F.array(*spans)).alias("_base"), "_entropy")
     base = F.col("_base")
     other = F.filter(
         _located(text, F.filter("_entropy", lambda v: v.rlike("[0-9]")), len(FORMS)),
@@ -119,4 +120,4 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.array_sort(F.concat(base, other)),
         lambda s: F.struct(F.get(kinds, s["kind"]).alias("kind"), s["start"], s["end"], s["value"]),
     )
-    return found.select(*kept, named.alias("secrets"))
+    return found.select("row.*", named.alias("secrets"))

@@ -72,29 +72,31 @@ def hilbert_shards(
     for code in range(len(places)):
         point = [code // steps**k % steps for k in reversed(range(len(numbers)))]
         places[code] = hilbert_index(point, bits)
-    curve = F.get(F.split(F.lit(",".join(map(str, places))), ",").cast("array<int>"), F.col("_cell"))
+    curve = F.get(F.split(F.lit(",".join(map(str, places))), ",").cast("array<int>"), F.col("cell"))
 
     columns = [c for c in docs.columns if c not in ("shard", "slot")]
-    placed = docs.select(*columns, cell.alias("_cell")).withColumn("_curve", curve)
+    # ``row`` keeps the columns of ``docs`` apart from those added here.
+    placed = docs.select(F.struct(*columns).alias("row"), cell.alias("cell")).withColumn("curve", curve)
+    key = F.col("row").getField(id_col)
     # Crowded cells are split by a hash of the id, so that no task ranks much more than its share:
     # there are never more than two parts per cell on average.
     share = max(1, -(-total // len(places)))
-    cells = placed.groupBy("_curve").agg(F.ceil(F.count("*") / share).alias("_parts"))
-    split = placed.join(F.broadcast(cells), "_curve").withColumn("_part", F.pmod(F.xxhash64(id_col), "_parts"))
-    before = Window.orderBy("_curve", "_part").rowsBetween(Window.unboundedPreceding, -1)
+    cells = placed.groupBy("curve").agg(F.ceil(F.count("*") / share).alias("parts"))
+    split = placed.join(F.broadcast(cells), "curve").withColumn("part", F.pmod(F.xxhash64(key), "parts"))
+    before = Window.orderBy("curve", "part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (
-        split.groupBy("_curve", "_part")
-        .agg(F.count("*").alias("_n"))
-        .select("_curve", "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+        split.groupBy("curve", "part")
+        .agg(F.count("*").alias("n"))
+        .select("curve", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     )
-    within = Window.partitionBy("_curve", "_part").orderBy(F.xxhash64(id_col, F.lit(1)), id_col)
-    rank = F.col("_before") + F.row_number().over(within) - 1
+    within = Window.partitionBy("curve", "part").orderBy(F.xxhash64(key, F.lit(1)), key)
+    rank = F.col("before") + F.row_number().over(within) - 1
     return (
-        split.join(F.broadcast(parts), ["_curve", "_part"])
-        .withColumn("_rank", rank)
-        .withColumn("shard", F.expr(f"_rank * {shards} div {max(total, 1)}").cast("int"))
-        .withColumn("slot", F.col("_rank") - F.expr(f"(shard * {total}L + {shards - 1}) div {shards}"))
-        .select(*columns, "shard", "slot")
+        split.join(F.broadcast(parts), ["curve", "part"])
+        .withColumn("rank", rank)
+        .withColumn("shard", F.expr(f"rank * {shards} div {max(total, 1)}").cast("int"))
+        .withColumn("slot", F.col("rank") - F.expr(f"(shard * {total}L + {shards - 1}) div {shards}"))
+        .select("row.*", "shard", "slot")
     )
 
 
