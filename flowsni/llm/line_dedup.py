@@ -46,6 +46,28 @@ def _probe_keys(line: Column, length: Column, edits: int) -> Column:
     return F.array(*keys)
 
 
+#: Frequent letters, whose counts tell most unlike lines apart.
+LETTERS = "eaoinrstdlhucmpg"
+
+
+def _letter_counts(line: Column) -> Column:
+    """How often each of LETTERS occurs in the line, modulo 16, in four bits each."""
+    counts = [
+        F.shiftleft((F.octet_length(line) - F.octet_length(F.replace(line, F.lit(x), F.lit("")))).cast("long") % 16, 4 * i)
+        for i, x in enumerate(LETTERS)
+    ]
+    return reduce(lambda a, b: a.bitwiseOR(b), counts)
+
+
+def _letters_agree(a: Column, b: Column, edits: int) -> Column:
+    """Whether two lines' letter counts allow ``edits`` edits, each of which changes two counts by one at most."""
+    apart = F.lit(0)
+    for i in range(len(LETTERS)):
+        more = (F.shiftright(a, 4 * i).bitwiseAND(F.lit(15)) - F.shiftright(b, 4 * i).bitwiseAND(F.lit(15))).bitwiseAND(F.lit(15))
+        apart += F.least(more, 16 - more)
+    return apart <= 2 * edits
+
+
 def edit_distance(a: str, b: str, edits: int) -> Column:
     """The edit distance of the columns ``a`` and ``b`` where it is at most ``edits``, else a larger number.
     Both strings have more than ``edits`` characters, and lengths that differ by no more.
@@ -104,12 +126,15 @@ def repeated_lines(
     lines = all_lines.select("id", "line", F.xxhash64("text").alias("hash"))
     at = F.struct("id", "line")
 
-    long = all_lines.where(F.col("size") >= least_similar).withColumn("hash", F.xxhash64("text"))
+    long = all_lines.where(F.col("size") >= least_similar)
+    long = long.withColumn("hash", F.xxhash64("text")).withColumn("letters", _letter_counts(F.col("text")))
     size, text = F.col("size"), F.col("text")
     # Grouping by both columns joins a line's copies before the shuffle.
-    index = long.select("hash", F.explode(_index_keys(text, size, edits)).alias("key")).distinct()
-    probe = long.select(F.col("hash").alias("other"), F.explode(_probe_keys(text, size, edits)).alias("key")).distinct()
-    met = index.join(probe, "key").where("hash != other")
+    index = long.select("hash", "letters", F.explode(_index_keys(text, size, edits)).alias("key")).distinct()
+    probe = long.select("hash", "letters", F.explode(_probe_keys(text, size, edits))).toDF("other", "theirs", "sought")
+    # Near copies of one text share most segments, so unlike lines are told apart where they meet.
+    alike = _letters_agree(F.col("letters"), F.col("theirs"), edits)
+    met = index.join(probe.distinct(), (F.col("key") == F.col("sought")) & F.expr("hash != other") & alike)
     pairs = saved(met.select(F.least("hash", "other").alias("a"), F.greatest("hash", "other").alias("b")).distinct(), "lines")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
     texts = saved(long.join(wanted, "hash", "left_semi").groupBy("hash").agg(F.min("text").alias("text")), "lines")

@@ -131,7 +131,7 @@ def test_repeated_lines_equal_brute_force(spark):
     for i in range(60):
         lines = [edited(rng, rng.choice(originals), rng.choice([0, 0, 1, 2, 3])) for _ in range(rng.randrange(6))]
         rows.append((i, "\n".join(lines)))
-    rows += [(100, None), (101, ""), (102, "\n\n"), (103, "short\nshort"), (104, rows[0][1])]
+    rows += [(100, None), (101, ""), (102, "\n\n"), (103, "short\nshort"), (104, rows[0][1]), (105, f"{'g' * 25}\n{'g' * 24}e")]
     lines = [(i, k, x) for i, t in rows for k, x in enumerate((t or "").split("\n")) if len(x) >= 10]
     texts = sorted({x for *_, x in lines})
     near = {x: {y for y in texts if x != y and min(len(x), len(y)) >= 20 and distance(x, y) <= 2} for x in texts}
