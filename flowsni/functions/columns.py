@@ -70,10 +70,14 @@ def scaled(c: str | Column, scale: float | Column) -> Column:
     return F.sqrt(_col(c) / s)
 
 
+#: A decimal number; a cast alone would also take suffixes such as ``12d`` and hexadecimal notation.
+DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def counter_from_text(c: str | Column) -> Column:
     """Read a raw counter field as a double; null for '-', empty, 'nan', unparseable,
     infinite or negative text."""
-    v = _col(c).try_cast("double")
+    v = F.when(_col(c).rlike(DECIMAL), _col(c).try_cast("double"))
     return F.when((v >= F.lit(0.0)) & (v < F.lit(float("inf"))), v)
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowsni.functions import all_valid, is_labelled
 from flowsni.operators.encoding import encode_labels as encode_with, scale_features
@@ -21,7 +23,6 @@ from flowsni.sources.flow_logs import (
     first_headers,
     good_flows,
     header_columns,
-    is_header,
     quarantined,
 )
 from flowsni.sources.profiles import write_profile
@@ -36,34 +37,49 @@ def flow_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def convert_flow_logs(spark: SparkSession, lines: DataFrame, output: str, mode: str = "errorifexists") -> str:
-    """Write the typed flow table (``output/flows``, partitioned by capture) and the quarantine
-    (``output/quarantine``) from raw lines in one pass over the input."""
-    classified = classified_lines(lines).persist()
-    try:
-        good_flows(classified).write.mode(mode).partitionBy("capture_id").parquet(f"{output}/flows")
-        quarantined(classified).write.mode(mode).parquet(f"{output}/quarantine")
-    finally:
-        classified.unpersist()
+    """Write the typed flow table (``output/flows``, partitioned by the day of the first packet) and
+    the quarantine (``output/quarantine``). The text is read once for each, which costs less than
+    keeping all parsed lines."""
+    classified = classified_lines(lines)
+    by_day = good_flows(classified).withColumn("day", F.to_date("first_ts"))
+    by_day.write.mode(mode).partitionBy("day").parquet(f"{output}/flows")
+    quarantined(classified).write.mode(mode).parquet(f"{output}/quarantine")
     return output
 
 
 def ingest_flow_logs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Convert raw flow log text into the typed flow table; malformed lines go to quarantine."""
     path = convert_flow_logs(spark, flow_log_lines(spark, folder), output or new_run_folder(spark, "ingest_flow_logs"))
-    flows = spark.read.parquet(f"{path}/flows")
-    return flows.withColumn("capture_id", F.col("capture_id").cast("long")).select(*FLOW_COLUMNS)
+    return spark.read.parquet(f"{path}/flows").select(*FLOW_COLUMNS)
+
+
+def ingest_rotated_logs(
+    spark: SparkSession, folder: str, profile_id: int = 102, output: str | None = None
+) -> DataFrame:
+    """Convert log files that rotation may have left without a header: those take their field names
+    from the column list stored with a profile. Bad lines go to quarantine."""
+    columns = read_table(spark, folder, "profile_columns").where(F.col("profile_id") == profile_id)
+    names = [r["raw_name"] for r in columns.orderBy("position").collect()]  # one row per field of a log line
+    classified = classified_lines(read_table(spark, folder, "rotated_log_lines"), stored_columns=names)
+    path = output or new_run_folder(spark, "ingest_rotated_logs")
+    good = classified.where(F.col("reason").isNull()).select("columns_from", *FLOW_COLUMNS)
+    good.write.parquet(f"{path}/flows")
+    quarantined(classified).write.parquet(f"{path}/quarantine")
+    return spark.read.parquet(f"{path}/flows").select(*FLOW_COLUMNS[:3], "columns_from", *FLOW_COLUMNS[3:])
 
 
 def quarantine_flow_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The raw lines that cannot be read as flows, with the reason, as written by the conversion."""
-    path = convert_flow_logs(spark, flow_log_lines(spark, folder), output or new_run_folder(spark, "quarantine"))
-    return spark.read.parquet(f"{path}/quarantine")
+    """The raw lines that cannot be read as flows, with the reason. A file with two different headers
+    is judged by its first one, since this is the report that should show such files."""
+    path = output or new_run_folder(spark, "quarantine")
+    quarantined(classified_lines(flow_log_lines(spark, folder), check=False)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def flow_log_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Each file's first header as a column map (position, raw name, name); fails naming a
     file and column when a required column is absent."""
-    headers = first_headers(flow_log_lines(spark, folder)).persist()
+    headers = first_headers(flow_log_lines(spark, folder)).checkpoint()
     check_required(headers)
     return header_columns(headers)
 
@@ -71,10 +87,9 @@ def flow_log_headers(spark: SparkSession, folder: str) -> DataFrame:
 def header_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per capture, the header layouts its files use, with file counts and a sample file."""
     lines = flow_log_lines(spark, folder)
-    files = lines.groupBy("file_name").agg(
-        F.any_value("capture_id").alias("capture_id"),
-        F.min(F.when(is_header(), F.struct("line_no", "line")))["line"].alias("layout"),
-    )
+    # Only header lines are sorted to find each file's first; files are told apart by hash.
+    headers = first_headers(lines).select("file_name", F.col("header").alias("layout"))
+    files = lines.select("file_name", "capture_id").distinct().join(headers, "file_name", "left")
     return files.groupBy("capture_id", "layout").agg(
         F.size(F.split(F.any_value("layout"), ",", -1)).alias("_n"),
         F.count(F.lit(1)).alias("n_files"),
@@ -88,21 +103,21 @@ def header_drift(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _valid_log_flows(spark: SparkSession, folder: str) -> DataFrame:
-    flows = good_flows(classified_lines(flow_log_lines(spark, folder)))
-    return flows.where(all_valid())
+def valid_log_flows(lines: DataFrame) -> DataFrame:
+    """The good lines whose six counters are valid, as typed flows."""
+    return good_flows(classified_lines(lines)).where(all_valid())
 
 
 def apply_stored_profile_to_logs(spark: SparkSession, folder: str, profile_id: int = 102) -> DataFrame:
     """Encode and scale valid flows of raw log text with a stored profile, columns by header."""
     profile = load_stored_profile(spark, folder, profile_id)
-    flows = encode_with(_valid_log_flows(spark, folder), profile, label_col="sni")
+    flows = encode_with(valid_log_flows(flow_log_lines(spark, folder)), profile, label_col="sni")
     return scale_features(flows, profile).select(*LINE_KEY, "class_id", *SCALED)
 
 
 def profile_flow_logs(spark: SparkSession, folder: str, top_n: int = 20, output: str | None = None) -> DataFrame:
     """Profile raw log text directly (top N names, counts, fractions, maxima) and store it."""
-    profile = label_profile(_valid_log_flows(spark, folder), top_n, label_col="sni")
+    profile = label_profile(valid_log_flows(flow_log_lines(spark, folder)), top_n, label_col="sni")
     path = write_profile(spark, profile, output or new_run_folder(spark, "profile_flow_logs"))
     return spark.read.parquet(f"{path}/classes")
 
@@ -113,14 +128,11 @@ def prepare_dataset_from_logs(
     """Build the balanced, scaled, split training set straight from raw log text; malformed
     lines are quarantined, the dataset and its profile are written."""
     path = output or new_run_folder(spark, "prepare_dataset_from_logs")
-    classified = classified_lines(flow_log_lines(spark, folder)).persist()
-    try:
-        quarantined(classified).write.mode(mode).parquet(f"{path}/quarantine")
-        flows = good_flows(classified).where(all_valid())
-        rows, profile = balanced_rows(flows, top_n, LINE_KEY, label_col="sni")
-        write_dataset(spark, rows, profile, path, mode)
-    finally:
-        classified.unpersist()
+    classified = classified_lines(flow_log_lines(spark, folder))
+    quarantined(classified).write.mode(mode).parquet(f"{path}/quarantine")
+    flows = good_flows(classified).where(all_valid()).select(*LINE_KEY, "sni", *FEATURES).checkpoint()
+    rows, profile = balanced_rows(flows, top_n, LINE_KEY, label_col="sni")
+    write_dataset(spark, rows, profile, path, mode)
     return read_dataset(spark, path).select(*LINE_KEY, *SCALED, "class_id", "split")
 
 
@@ -146,7 +158,7 @@ def capture_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if("invalid").alias("t_invalid"),
         F.sum(F.col("copies") - 1).alias("t_repeated"),
     )
-    classified = classified_lines(flow_log_lines(spark, folder))
+    classified = classified_lines(flow_log_lines(spark, folder), check=False)
     good = F.col("reason").isNull()
     text = classified.groupBy("capture_id").agg(
         F.count_if(good).alias("x_flows"),
@@ -175,49 +187,36 @@ def convert_flow_logs_resumable(
     spark: SparkSession,
     lines: DataFrame,
     output: str,
-    files_per_commit: int = 1000,
+    commits: int = 4,
     max_commits: int | None = None,
+    on_step: Callable[[str], None] | None = None,
 ) -> DataFrame:
-    """Convert raw lines into the typed flow table in commits of whole files, resuming
-    where an earlier, interrupted run stopped.
-
-    Layout under ``output``: ``flows/commit=<id>`` and ``quarantine/commit=<id>`` hold the rows
-    of one commit; ``_done/`` is the commit log, one row per (file_name, commit) appended only
-    after both writes of that commit finished. A run converts the files not yet in the log, so
-    a file is written by exactly one recorded commit. Output of a commit that was cut short
-    (or finished but never logged) is never read: the table is read through the log. Returns
-    the finished flow table; ``max_commits`` stops early, as an interruption would.
+    """Convert raw lines into the typed flow table in ``commits`` commits of whole files, resuming
+    where an earlier, interrupted run stopped. Returns the finished flow table.
+
+    ``flows``, ``quarantine`` and ``files`` hold one folder ``commit=<id>`` per commit: its rows, its
+    bad lines and the names of its files. The commit counts once its id stands in ``_log``: one row in
+    one file, written last, so a commit is there as a whole or not at all and what an interrupted one
+    left behind is never read. Each commit takes a range of file names, a filter that reaches the scan.
+    ``max_commits`` stops early; ``on_step`` is called with the name of each finished write.
     """
-    log_path = f"{output}/_done"
     files = lines.select("file_name").distinct()
-    if _path_exists(spark, log_path):
-        done = spark.read.parquet(log_path).select("file_name")
-        pending = files.join(done, "file_name", "left_anti")
-    else:
-        pending = files
-    pending = pending.checkpoint(eager=True)
-    n_pending = pending.count()
-    per_commit = max(1, files_per_commit)
-    n_commits = -(-n_pending // per_commit)
-    # Number the sorted pending files (a distributed index, no single task sees the list) and
-    # cut them into commits of per_commit files.
-    indexed = pending.orderBy("file_name").rdd.zipWithIndex().map(lambda p: (p[0][0], p[1] // per_commit))
-    groups = spark.createDataFrame(indexed, "file_name string, _grp long").checkpoint(eager=True)
-    made = 0
-    for g in range(n_commits):
-        if max_commits is not None and made >= max_commits:
-            break
-        batch_files = groups.where(F.col("_grp") == g).select("file_name")
+    pending = files.join(_converted(spark, output, "files", "file_name string"), "file_name", "left_anti")
+    ranged = pending.repartitionByRange(commits, "file_name").withColumn("part", F.spark_partition_id()).checkpoint()
+    parts = ranged.groupBy("part").agg(F.min("file_name").alias("low"), F.max("file_name").alias("high"))
+    for part in parts.orderBy("part").limit(max_commits or commits).collect():
         commit = uuid.uuid4().hex
-        part = lines.join(batch_files, "file_name", "left_semi")
-        classified = classified_lines(part).persist()
-        try:
-            good_flows(classified).write.parquet(f"{output}/flows/commit={commit}")
-            quarantined(classified).write.parquet(f"{output}/quarantine/commit={commit}")
-        finally:
-            classified.unpersist()
-        batch_files.withColumn("commit", F.lit(commit)).write.mode("append").parquet(log_path)
-        made += 1
+        names = ranged.where(F.col("part") == part["part"]).select("file_name")
+        within = lines.where(F.col("file_name").between(part["low"], part["high"]))
+        classified = classified_lines(within.join(names, "file_name", "left_semi"))
+        log = spark.createDataFrame([(commit,)], "commit string").coalesce(1)
+        for step, rows in (("flows", good_flows(classified)), ("quarantine", quarantined(classified)), ("files", names)):
+            rows.write.parquet(f"{output}/{step}/commit={commit}")
+            if on_step:
+                on_step(step)
+        log.write.mode("append").parquet(f"{output}/_log")
+        if on_step:
+            on_step("log")
     return read_converted(spark, output)
 
 
@@ -227,22 +226,17 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _logged_commits(spark: SparkSession, output: str) -> list[str]:
-    log_path = f"{output}/_done"
-    if not _path_exists(spark, log_path):
-        return []
-    return sorted(r["commit"] for r in spark.read.parquet(log_path).select("commit").distinct().collect())
+def _converted(spark: SparkSession, output: str, table: str, schema: StructType | str) -> DataFrame:
+    """A table's rows of the logged commits. There are a few commits per run, however many files."""
+    log = f"{output}/_log"
+    logged = spark.read.schema("commit string").parquet(log).collect() if _path_exists(spark, log) else []
+    paths = [f"{output}/{table}/commit={r['commit']}" for r in logged]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def read_converted(spark: SparkSession, output: str, table: str = "flows") -> DataFrame:
     """The logged commits of a resumable conversion (``flows`` or ``quarantine``)."""
-    commits = _logged_commits(spark, output)
-    if not commits:
-        schema = classified_lines_schema(spark, table)
-        return spark.createDataFrame([], schema)
-    df = spark.read.parquet(*[f"{output}/{table}/commit={c}" for c in commits])
-    cols = FLOW_COLUMNS if table == "flows" else ["file_name", "line_no", "capture_id", "reason", "n_fields"]
-    return df.select(*cols)
+    return _converted(spark, output, table, classified_lines_schema(spark, table))
 
 
 def classified_lines_schema(spark: SparkSession, table: str):
@@ -257,8 +251,8 @@ def ingest_flow_logs_restart(spark: SparkSession, folder: str, output: str | Non
     good line exactly once."""
     path = output or new_run_folder(spark, "ingest_flow_logs_restart")
     lines = flow_log_lines(spark, folder)
-    convert_flow_logs_resumable(spark, lines, path, files_per_commit=1, max_commits=1)
-    return convert_flow_logs_resumable(spark, lines, path, files_per_commit=1)
+    convert_flow_logs_resumable(spark, lines, path, max_commits=1)
+    return convert_flow_logs_resumable(spark, lines, path)
 
 
 # Reference SQL (DuckDB over the tables as views) stating what the jobs above return.

@@ -98,7 +98,7 @@ def class_precision_recall(spark: SparkSession, folder: str, model_id: int = 502
     Aggregates to the (N + 1)^2 confusion cells first; everything after is on that small table.
     """
     scored, profile = scored_flows(spark, folder, model_id)
-    cells = scored.groupBy("class_id", "prediction").agg(F.count(F.lit(1)).alias("n")).persist()
+    cells = scored.groupBy("class_id", "prediction").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     support = cells.groupBy("class_id").agg(F.sum("n").alias("support"))
     predicted = cells.groupBy(F.col("prediction").alias("class_id")).agg(F.sum("n").alias("n_predicted"))
     right = cells.where(F.col("class_id") == F.col("prediction")).select("class_id", F.col("n").alias("right"))

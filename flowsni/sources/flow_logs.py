@@ -10,8 +10,9 @@ because files of one capture may use different column orders.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsni.functions import counter_from_text, ms_text_to_timestamp
@@ -87,15 +88,20 @@ def check_required(headers: DataFrame, required=REQUIRED) -> None:
         raise ValueError(f"file {bad[0].file_name} lacks required column {bad[0].missing[0]}")
 
 
+#: The column that holds the position of each needed field, and the field's raw name.
+POSITIONS = {
+    "_pos_label": RAW_LABEL, "_pos_first": RAW_FIRST, "_pos_last": RAW_LAST,
+    **{f"_pos_{i}": raw for i, raw in enumerate(RAW_FEATURES)},
+}
+
+
 def layout_map(headers: DataFrame) -> DataFrame:
     """File-level column map: field count and the position of every needed column."""
     fields = F.split("header", ",", -1)
-    names = {"_pos_label": RAW_LABEL, "_pos_first": RAW_FIRST, "_pos_last": RAW_LAST}
-    names.update({f"_pos_{i}": raw for i, raw in enumerate(RAW_FEATURES)})
     return headers.select(
         F.col("file_name").alias("_hdr_file"),
         F.size(fields).alias("_hdr_fields"),
-        *[(F.array_position(fields, F.lit(raw)).cast("int") - 1).alias(alias) for alias, raw in names.items()],
+        *[(F.array_position(fields, F.lit(raw)).cast("int") - 1).alias(alias) for alias, raw in POSITIONS.items()],
     )
 
 
@@ -103,16 +109,20 @@ def _small_enough(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def classified_lines(lines: DataFrame, headers: DataFrame | None = None, check: bool = True) -> DataFrame:
+def classified_lines(
+    lines: DataFrame, headers: DataFrame | None = None, check: bool = True, stored_columns: Sequence[str] | None = None
+) -> DataFrame:
     """Every non-header line with its fields resolved by its file's first header.
 
     Adds ``n_fields``, ``reason`` (null for a good line, 'empty' or 'field_count') and the
     typed columns of ``FLOW_COLUMNS`` (null on quarantined lines). Fails on a file with two
-    different headers or without a required column.
+    different headers or without a required column, unless ``check`` is off. A file without a
+    header takes its fields' raw names from ``stored_columns``; ``columns_from`` says which
+    ('header' or 'stored', else null).
     """
     if headers is None:
         headers = first_headers(lines)
-    headers = headers.persist()
+    headers = headers.checkpoint()  # a row per file, read several times below
     if check:
         check_single_layout(headers)
         check_required(headers)
@@ -121,6 +131,12 @@ def classified_lines(lines: DataFrame, headers: DataFrame | None = None, check:
         layouts = F.broadcast(layouts)
     data = lines.where(~is_header())
     j = data.join(layouts, F.col("file_name") == F.col("_hdr_file"), "left")
+    source = F.when(F.col("_hdr_file").isNotNull(), "header")
+    if stored_columns is not None:
+        names = list(stored_columns)
+        stored = {"_hdr_fields": len(names), **{alias: names.index(raw) for alias, raw in POSITIONS.items()}}
+        source = source.otherwise("stored")
+        j = j.withColumns({c: F.coalesce(c, F.lit(v)) for c, v in stored.items()})
     fields = F.split("line", ",", -1)
     empty = F.col("line").rlike(r"^\s*$")
     n_fields = F.when(empty, F.lit(0)).otherwise(F.size(fields))
@@ -145,6 +161,7 @@ def classified_lines(lines: DataFrame, headers: DataFrame | None = None, check:
         "line",
         "n_fields",
         "reason",
+        source.alias("columns_from"),
         *typed,
         F.when(sni != "", sni).alias("sni"),
         ms_text_to_timestamp(field("_pos_first")).alias("first_ts"),
@@ -165,6 +182,30 @@ def quarantined(classified: DataFrame) -> DataFrame:
     )
 
 
+def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a folder of flow log text files as (capture_id, file_name, line_no, line).
+
+    Only line feeds end lines; ``capture_id`` is null. Spark reads large files in parts, so the
+    lines before each part are counted first and lines are numbered from there.
+    """
+    files = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path)
+    text = files.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
+    )
+    parts = text.groupBy("file_name", "part").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    return text.join(parts, ["file_name", "part"]).select(
+        F.lit(None).cast("long").alias("capture_id"),
+        "file_name",
+        (F.col("before") + F.col("row") - F.col("first") + 1).alias("line_no"),
+        "line",
+    )
+
+
 def read_flow_csv(spark, path: str, infer_types: bool = False) -> DataFrame:
     """Read flow CSV files that each start with one header line (no repeated headers).
 

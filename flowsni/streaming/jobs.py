@@ -116,12 +116,9 @@ def ingest_stream(
     lines = _source(spark, source, schema, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = classified_lines(batch).persist()
-        try:
-            good_flows(classified).write.mode("overwrite").parquet(f"{output}/flows/batch={batch_id:012d}")
-            quarantined(classified).write.mode("overwrite").parquet(f"{output}/quarantine/batch={batch_id:012d}")
-        finally:
-            classified.unpersist()
+        classified = classified_lines(batch)
+        good_flows(classified).write.mode("overwrite").parquet(f"{output}/flows/batch={batch_id:012d}")
+        quarantined(classified).write.mode("overwrite").parquet(f"{output}/quarantine/batch={batch_id:012d}")
 
     q = (
         lines.writeStream.option("checkpointLocation", checkpoint)

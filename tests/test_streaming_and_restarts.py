@@ -4,6 +4,7 @@ batches, late rows, whole files arriving in any order, and interrupted or orphan
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from flowsni.operators.scoring import DenseNetwork
@@ -107,17 +108,33 @@ def test_ingest_stream_equals_the_batch_conversion(spark, tmp_path):
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == _expected(spark, rows)
 
 
-def test_resumable_conversion_ignores_unlogged_output(spark, tmp_path):
+@pytest.mark.parametrize("stop_after", ["flows", "quarantine", "files", "log", "log begun"])
+def test_conversion_stopped_at_any_step_has_each_line_once_after_a_restart(spark, tmp_path, stop_after):
     rows = _log_lines()
     lines = spark.createDataFrame(rows, LINE_SCHEMA)
     out = str(tmp_path / "conv")
-    convert_flow_logs_resumable(spark, lines, out, files_per_commit=1, max_commits=1)
-    assert read_converted(spark, out).select("file_name").distinct().count() == 1
-    # Output of a commit that finished writing but was never logged, as a crash would leave it.
-    good_flows(classified_lines(lines)).write.parquet(f"{out}/flows/commit=orphan")
-    final = convert_flow_logs_resumable(spark, lines, out, files_per_commit=1)
+
+    class Stopped(Exception):
+        pass
+
+    def stop(step: str) -> None:
+        if step == stop_after.removesuffix(" begun"):
+            raise Stopped
+
+    if stop_after == "log begun":  # the log's folder is there, but its row is not
+        (tmp_path / "conv" / "_log" / "_temporary").mkdir(parents=True)
+    else:
+        with pytest.raises(Stopped):
+            convert_flow_logs_resumable(spark, lines, out, commits=2, on_step=stop)
+    final = convert_flow_logs_resumable(spark, lines, out, commits=2)
     assert sorted(tuple(r) for r in final.collect()) == _expected(spark, rows)
-    again = convert_flow_logs_resumable(spark, lines, out, files_per_commit=1)
-    assert again.count() == final.count()
+    assert convert_flow_logs_resumable(spark, lines, out, commits=2).count() == final.count()
     bad = read_converted(spark, out, "quarantine")
     assert bad.count() == bad.select("file_name", "line_no").distinct().count() == 3 * 3
+
+
+def test_the_number_of_scans_does_not_grow_with_the_number_of_files(spark, tmp_path):
+    rows = [(1, f"{i:02}-{f}", n, line) for i in range(6) for _, f, n, line in _log_lines()]
+    steps: list[str] = []
+    convert_flow_logs_resumable(spark, spark.createDataFrame(rows, LINE_SCHEMA), str(tmp_path), 2, on_step=steps.append)
+    assert steps.count("log") == 2
