@@ -5,6 +5,7 @@ from flowsni.functions.columns import (
     counter_from_text,
     draw,
     draw_bits,
+    has_name,
     invalid_slots,
     is_labelled,
     ms_text_to_timestamp,
@@ -17,6 +18,7 @@ __all__ = [
     "counter_from_text",
     "draw",
     "draw_bits",
+    "has_name",
     "invalid_slots",
     "is_labelled",
     "ms_text_to_timestamp",

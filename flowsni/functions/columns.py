@@ -48,6 +48,11 @@ def is_labelled(c: str | Column) -> Column:
     return c.isNotNull() & (c != F.lit(""))
 
 
+def has_name(c: str | Column) -> Column:
+    """True when the client sent a server name: not null, not empty and not the placeholder '-'."""
+    return is_labelled(c) & (_col(c) != "-")
+
+
 def draw_bits(purpose: str, keys: Sequence[str | Column], seed: int = DEFAULT_SEED) -> Column:
     """The 32-bit integer behind ``draw``: first 8 hex digits of md5('<purpose>:<seed>:<key>')."""
     text = F.concat_ws(":", F.lit(purpose), F.lit(str(seed)), *[_col(k).cast("string") for k in keys])

@@ -9,10 +9,10 @@ then runs in rounds (local SGD with periodic averaging, McMahan et al. 2017):
 3. each shard emits its parameters in fixed-size chunks weighted by its row count, and a
    ``groupBy(chunk)`` stage averages them on the executors.
 
-The driver holds one model-sized vector, never the rows. Every random choice (initial
-weights, batch order, dropout masks) is seeded by (seed, round, shard), so a retried task or
-a resumed run reproduces the same numbers. One round is one epoch (a pass over every shard)
-when stopping by epochs, and a block of local steps when stopping by iterations.
+The driver holds one model-sized vector, never the rows. The number of shards and the steps between
+two averagings belong to the configuration, never to the cluster, so the result is the same on any
+cluster. Every random choice (initial weights, batch order, dropout masks) is seeded by the step and
+the shard, so a retried task or a resumed run reproduces the same numbers.
 """
 
 from __future__ import annotations
@@ -31,11 +31,9 @@ from pyspark.sql import types as T
 from flowsni.operators.scoring import DenseNetwork
 
 # Floats per averaging chunk: one reduce task sums one chunk of every shard.
-CHUNK = 1 << 18
-# Largest shard held in one task's memory; more rows mean more shards.
+CHUNK = 1 << 16
+# Rows that a task holds at a time; more rows are trained on block by block.
 MAX_SHARD_ROWS = 2_000_000
-# Fewest local steps between two averaging rounds when stopping by iterations.
-MIN_SYNC_STEPS = 100
 # Adam constants (the common defaults).
 ADAM_BETA1, ADAM_BETA2, ADAM_EPS = 0.9, 0.999, 1e-7
 
@@ -44,11 +42,10 @@ ADAM_BETA1, ADAM_BETA2, ADAM_EPS = 0.9, 0.999, 1e-7
 class TrainConfig:
     """Network shape, optimizer and stop rule.
 
-    With ``batch_scope='global'`` the batch is summed over all workers: each of S shards takes
-    ``batch_size / S`` rows per local step. With ``'per_shard'`` every local step takes
-    ``batch_size`` rows, as on a single machine, and the shards' models are averaged after each
-    round. Exactly one of ``epochs`` and ``iterations`` sets the stop rule; an iteration is one
-    local step on every shard.
+    A batch is dealt evenly over ``shards`` tasks, whose models are averaged at least every
+    ``sync_steps`` steps: fewer shards and steps follow the single-machine run more closely, more
+    use a larger cluster. Exactly one of ``epochs`` and ``iterations`` sets the stop rule; an
+    iteration is one batch.
     """
 
     hidden: tuple[int, ...] = (1024, 512)
@@ -60,16 +57,17 @@ class TrainConfig:
     epochs: int | None = 20
     iterations: int | None = None
     seed: int = 42
-    init: str = "fan_in"
-    batch_scope: str = "global"
+    init: str = "he"
+    shards: int = 8
+    sync_steps: int = 100
 
     def __post_init__(self):
-        if self.batch_scope not in ("global", "per_shard"):
-            raise ValueError("batch_scope must be 'global' or 'per_shard'")
+        if self.shards < 1 or self.batch_size % self.shards:
+            raise ValueError("batch_size must be a multiple of shards")
         if self.optimizer not in ("sgd", "adam"):
             raise ValueError("optimizer must be 'sgd' or 'adam'")
-        if self.init not in ("fan_in", "glorot"):
-            raise ValueError("init must be 'fan_in' or 'glorot'")
+        if self.init not in ("he", "glorot"):
+            raise ValueError("init must be 'he' or 'glorot'")
         if (self.epochs is None) == (self.iterations is None):
             raise ValueError("set exactly one of epochs and iterations")
         if not 0.0 <= self.dropout < 1.0:
@@ -77,13 +75,13 @@ class TrainConfig:
 
 
 # The two model presets: the single-machine one (three wide layers, Adam, Glorot-uniform
-# weights with zero biases, 32 rows per step) and the cluster one (two layers, SGD with decaying
-# rate, weights and biases uniform in +-1/sqrt(fan_in), 128 rows per step across all workers).
+# weights, 32 rows per step) and the cluster one (two layers, SGD with decaying rate, He-normal
+# weights, 128 rows per step).
 PRESETS = {
     "adam": TrainConfig(hidden=(2048, 1024, 512), optimizer="adam", learning_rate=0.001, decay=0.0,
-                        batch_size=32, epochs=2, init="glorot", batch_scope="per_shard"),
+                        batch_size=32, epochs=2, init="glorot", shards=4, sync_steps=20),
     "sgd": TrainConfig(hidden=(1024, 512), optimizer="sgd", learning_rate=0.01, decay=0.0002,
-                       batch_size=128, epochs=20, init="fan_in"),
+                       batch_size=128, epochs=20),
 }
 
 
@@ -122,21 +120,18 @@ def unpack(theta: np.ndarray, sizes: Sequence[int]) -> list[tuple[np.ndarray, np
     return out
 
 
-def init_params(sizes: Sequence[int], seed: int, init: str = "fan_in") -> np.ndarray:
-    """Seeded initial parameters: ``glorot`` draws weights uniform in +-sqrt(6 / (fan_in +
-    fan_out)) with zero biases; ``fan_in`` draws weights and biases uniform in
-    +-1 / sqrt(fan_in)."""
+def init_params(sizes: Sequence[int], seed: int, init: str = "he") -> np.ndarray:
+    """Seeded initial weights with zero biases: ``glorot`` is uniform in +-sqrt(6 / (fan_in +
+    fan_out)), ``he`` is normal with variance 2 / fan_in."""
     rng = np.random.default_rng([seed, 0x1A17])
     parts = []
     for i, o in zip(sizes, sizes[1:]):
         if init == "glorot":
             lim = math.sqrt(6.0 / (i + o))
             parts.append(rng.uniform(-lim, lim, size=o * i).astype(np.float32))
-            parts.append(np.zeros(o, dtype=np.float32))
         else:
-            lim = 1.0 / math.sqrt(i)
-            parts.append(rng.uniform(-lim, lim, size=o * i).astype(np.float32))
-            parts.append(rng.uniform(-lim, lim, size=o).astype(np.float32))
+            parts.append(rng.normal(0.0, math.sqrt(2.0 / i), size=o * i).astype(np.float32))
+        parts.append(np.zeros(o, dtype=np.float32))
     return np.concatenate(parts)
 
 
@@ -223,37 +218,35 @@ def train_shard(
     cfg: TrainConfig,
     sizes: Sequence[int],
     step0: int,
-    n_steps: int | None,
+    n_steps: int,
     local_batch: int,
-    round_no: int,
+    pass_steps: int,
     shard: int,
 ) -> ShardResult:
-    """Local mini-batch steps on one shard: a full pass when ``n_steps`` is None, else that
-    many steps over consecutive seeded permutations of the shard."""
+    """The steps from ``step0`` on one shard. Every ``pass_steps`` steps go through the shard in a new
+    seeded order, from whose start a shard smaller than others takes some rows again."""
     theta = theta.copy()
     m = None if m is None else m.copy()
     v = None if v is None else v.copy()
-    rng = np.random.default_rng([cfg.seed, round_no, shard])
+    rng = np.random.default_rng([cfg.seed, step0, shard, 1])
     n = len(y)
     if n == 0:
         return ShardResult(theta, m, v, 0.0, 0, 0, 0)
-    order = rng.permutation(n)
-    steps = math.ceil(n / local_batch) if n_steps is None else n_steps
-    loss_sum, right, seen, pos = 0.0, 0, 0, 0
+    order, ordered = None, -1
+    loss_sum, right, seen = 0.0, 0, 0
     # Buffers reused by every step: the gradient and one scratch vector (no per-step allocation
     # of model-sized arrays).
     g = np.empty_like(theta)
     tmp = np.empty_like(theta)
-    for s in range(steps):
-        if pos >= n:
-            order, pos = rng.permutation(n), 0
-        idx = order[pos: pos + local_batch]
-        pos += local_batch
+    for t in range(step0, step0 + n_steps):
+        if t // pass_steps != ordered:
+            ordered = t // pass_steps
+            order = np.random.default_rng([cfg.seed, ordered, shard]).permutation(n)
+        idx = order[(t % pass_steps * local_batch + np.arange(min(local_batch, n))) % n]
         loss, r, _ = loss_and_grad(theta, sizes, x[idx], y[idx], cfg.dropout, rng, out=g)
         loss_sum += loss
         right += r
         seen += len(idx)
-        t = step0 + s
         if cfg.optimizer == "sgd":
             np.multiply(g, np.float32(cfg.learning_rate / (1.0 + t * cfg.decay)), out=tmp)
             theta -= tmp
@@ -272,7 +265,7 @@ def train_shard(
             np.divide(m, tmp, out=tmp)
             tmp *= np.float32(lr)
             theta -= tmp
-    return ShardResult(theta, m, v, loss_sum, steps, right, seen)
+    return ShardResult(theta, m, v, loss_sum, n_steps, right, seen)
 
 
 # ----------------------------------------------------------------------------------------
@@ -384,26 +377,21 @@ class Epoch:
     iterations: int
 
 
-def shard_examples(examples: DataFrame, features: Sequence[str], label: str, keys: Sequence[str], n_shards: int) -> DataFrame:
-    """Hash-partition the examples into ``n_shards`` partitions and checkpoint them to the
-    shared folder: a fixed, lineage-free layout every round reads again."""
+def shard_examples(
+    examples: DataFrame, features: Sequence[str], label: str, keys: Sequence[str], n_shards: int
+) -> tuple[list[DataFrame], int]:
+    """The examples in blocks of ``n_shards`` partitions by a hash of their keys, checkpointed to the
+    shared folder: a fixed, lineage-free layout every round reads again. Also returns the rows of the
+    largest partition, for which MAX_SHARD_ROWS is the aim."""
     cols = [F.col(f).cast("float").alias(f"x{i}") for i, f in enumerate(features)]
     rows = examples.select(
         F.xxhash64(*[F.col(k) for k in keys]).alias("_h"), *cols, F.col(label).cast("int").alias("_y")
     )
-    return rows.repartition(n_shards, "_h").checkpoint(eager=True)
-
-
-def choose_shards(spark: SparkSession, n_rows: int, cfg: TrainConfig) -> int:
-    """At least enough shards to bound rows per task; otherwise the cluster's parallelism, but
-    for a global batch never so many that a local batch falls below eight rows, and never more
-    shards than leave each one a full batch."""
-    parallel = spark.sparkContext.defaultParallelism
-    if cfg.batch_scope == "global":
-        parallel = min(parallel, max(1, cfg.batch_size // 8))
-    else:
-        parallel = min(parallel, max(1, n_rows // cfg.batch_size))
-    return max(1, math.ceil(n_rows / MAX_SHARD_ROWS), parallel)
+    n_blocks = max(1, math.ceil(rows.count() / (n_shards * MAX_SHARD_ROWS)))
+    block = F.pmod(F.xxhash64("_h"), F.lit(n_blocks))
+    blocks = [rows.where(block == b).repartition(n_shards, "_h").checkpoint() for b in range(n_blocks)]
+    sizes = [b.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 0 for b in blocks]
+    return blocks, max(sizes)
 
 
 _SHARD_SCHEMA = T.StructType(
@@ -424,14 +412,15 @@ def _round(
     shards: DataFrame,
     state: TrainState,
     n_features: int,
-    local_batch: int,
-    n_steps: int | None,
+    pass_steps: int,
+    n_steps: int,
 ) -> tuple[np.ndarray, float, int, int, int]:
     """One averaging round; returns the new vector and the round's loss sum, batches, right
     predictions and rows seen."""
     sc = spark.sparkContext
     shipped = sc.broadcast(state.vector())
-    cfg, sizes, step0, round_no = state.config, state.sizes, state.step, state.round_no
+    cfg, sizes, step0 = state.config, state.sizes, state.step
+    local_batch = cfg.batch_size // cfg.shards
     p = len(state.theta)
     adam = state.m is not None
     xcols = [f"x{i}" for i in range(n_features)]
@@ -449,7 +438,7 @@ def _round(
         m = vec[p: 2 * p] if adam else None
         v = vec[2 * p: 3 * p] if adam else None
         shard = TaskContext.get().partitionId()
-        r = train_shard(x, y, theta, m, v, cfg, sizes, step0, n_steps, local_batch, round_no, shard)
+        r = train_shard(x, y, theta, m, v, cfg, sizes, step0, n_steps, local_batch, pass_steps, shard)
         if r.n_seen == 0 and len(y) == 0:
             return
         out = np.concatenate([r.theta] + ([r.m, r.v] if adam else [])).astype(np.float64) * len(y)
@@ -504,9 +493,9 @@ def fit(
     on_epoch: Callable[[Epoch], None] | None = None,
 ) -> tuple[TrainState, list[Epoch]]:
     """Train on ``examples`` (features, integer class, key columns) and return the final state
-    and one record per round (``step`` counts rounds from 1).
+    and one record per epoch, or per averaging when stopping by iterations (``step`` counts them from 1).
 
-    With a checkpoint folder, the state is written there after every round; with ``resume``,
+    With a checkpoint folder, the state is written there with every record; with ``resume``,
     training continues from the newest complete checkpoint in it. ``stop_after_rounds`` ends
     this run early (the checkpoint lets a later run finish the plan).
     """
@@ -521,46 +510,37 @@ def fit(
                 raise ValueError(f"checkpoint {last} was written by a different model or configuration")
     if state is None:
         state = new_state(sizes, cfg)
-    n_rows = examples.count()
-    if n_rows == 0:
+    blocks, largest = shard_examples(examples, features, label, keys, cfg.shards)
+    if not largest:
         raise ValueError("no training rows")
-    n_shards = choose_shards(spark, n_rows, cfg)
-    local_batch = max(1, round(cfg.batch_size / n_shards)) if cfg.batch_scope == "global" else cfg.batch_size
-    shards = shard_examples(examples, features, label, keys, n_shards)
-    rows_per_shard = math.ceil(n_rows / n_shards)
-    epoch_steps = math.ceil(rows_per_shard / local_batch)
+    pass_steps = math.ceil(largest * cfg.shards / cfg.batch_size)
+    epoch_steps = pass_steps * len(blocks)
+    total = cfg.iterations if cfg.epochs is None else cfg.epochs * epoch_steps
     history: list[Epoch] = []
-    done_rounds = 0
-    while True:
-        if cfg.epochs is not None:
-            if state.epoch >= cfg.epochs:
-                break
-            n_steps = None
-        else:
-            remaining = cfg.iterations - state.step
-            if remaining <= 0:
-                break
-            n_steps = min(remaining, max(epoch_steps, MIN_SYNC_STEPS))
-        if stop_after_rounds is not None and done_rounds >= stop_after_rounds:
-            break
-        vec, loss_sum, n_batches, n_right, n_seen = _round(spark, shards, state, len(features), local_batch, n_steps)
+    sums = np.zeros(4)  # loss, batches, right predictions and rows seen since the last record
+    while state.step < total and len(history) != stop_after_rounds:
+        n_steps = min(cfg.sync_steps, total - state.step)
+        if cfg.epochs is not None or len(blocks) > 1:
+            n_steps = min(n_steps, pass_steps - state.step % pass_steps)
+        block = blocks[state.step // pass_steps % len(blocks)]
+        vec, *counts = _round(spark, block, state, len(features), pass_steps, n_steps)
         state.with_vector(vec)
-        # Shards of unequal size take different step counts in a pass; the decay schedule
-        # advances by the largest.
-        state.step += epoch_steps if n_steps is None else n_steps
+        sums += counts
+        state.step += n_steps
         state.round_no += 1
-        if n_steps is None:
-            state.epoch += 1
+        state.epoch = state.step // epoch_steps
+        if cfg.epochs is not None and state.step % epoch_steps:
+            continue
         record = Epoch(
-            step=state.round_no,
-            loss=loss_sum / max(n_batches, 1),
-            accuracy=n_right / max(n_seen, 1),
+            step=state.round_no if cfg.epochs is None else state.epoch,
+            loss=float(sums[0] / max(sums[1], 1)),
+            accuracy=float(sums[2] / max(sums[3], 1)),
             iterations=state.step,
         )
+        sums[:] = 0
         history.append(record)
         if on_epoch is not None:
             on_epoch(record)
         if checkpoint_folder:
-            save_state(spark, state, f"{checkpoint_folder.rstrip('/')}/round-{state.round_no:06d}")
-        done_rounds += 1
+            save_state(spark, state, f"{checkpoint_folder.rstrip('/')}/round-{record.step:06d}")
     return state, history

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsni.functions import all_valid, draw, is_labelled
+from flowsni.functions import all_valid, draw, has_name, is_labelled
 from flowsni.operators.encoding import encode_labels as encode_with, scale_features
 from flowsni.operators.flows import valid_flows
 from flowsni.operators.scoring import DenseNetwork, calibration_bins, label_lookup, stored_network
@@ -22,9 +22,11 @@ from flowsni.sources.tables import new_run_folder, read_table
 SCALED = [f"f{i}" for i in range(len(FEATURES))]
 
 
-def load_stored_model(spark: SparkSession, folder: str, model_id: int) -> tuple[DenseNetwork, Profile]:
+def load_stored_model(
+    spark: SparkSession, folder: str, model_id: int, table: str = "model_weights"
+) -> tuple[DenseNetwork, Profile]:
     """A stored model with the profile it was trained on; its output width must match."""
-    net, profile_id = stored_network(read_table(spark, folder, "model_weights"), model_id)
+    net, profile_id = stored_network(read_table(spark, folder, table), model_id)
     profile = load_stored_profile(spark, folder, profile_id)
     if net.n_outputs != profile.n_classes or net.n_inputs != len(FEATURES):
         raise ValueError(f"model {model_id} does not fit profile {profile_id}")
@@ -126,6 +128,43 @@ def cross_entropy_stored_model(spark: SparkSession, folder: str, model_id: int =
     )
 
 
+def confirm_names_by_server(spark: SparkSession, folder: str, model_id: int = 503) -> DataFrame:
+    """Per inferred name of unnamed flows: how many go to a server address that other flows name, and how
+    many to one that they call by that very name. Flows are counted by address and name before the lookups."""
+    net, profile = load_stored_model(spark, folder, model_id, "wide_model_weights")
+    table = tcp_flows(spark, folder)
+    unnamed = valid_flows(table, ["s_ip", LABEL]).where(~has_name(LABEL))
+    name = label_lookup(profile.label_of(), "prediction").alias("predicted_label")
+    inferred = score_frame(unnamed, net, profile).select("s_ip", name).where("predicted_label IS NOT NULL")
+    counted = inferred.groupBy("s_ip", "predicted_label").agg(F.count("*").alias("n"))
+    known = table.where(has_name(LABEL)).select("s_ip", F.col(LABEL).alias("predicted_label")).distinct()
+    checked = counted.join(known.select("s_ip", F.lit(1).alias("known")).distinct(), "s_ip", "left").join(
+        known.withColumn("confirmed", F.lit(1)), ["s_ip", "predicted_label"], "left"
+    )
+    return checked.groupBy("predicted_label").agg(
+        F.sum("n").alias("n_flows"),
+        F.sum(F.col("n") * F.coalesce("known", F.lit(0))).alias("n_checkable"),
+        F.sum(F.col("n") * F.coalesce("confirmed", F.lit(0))).alias("n_confirmed"),
+    )
+
+
+def traffic_by_server_name(spark: SparkSession, folder: str, model_id: int = 503) -> DataFrame:
+    """Flows and bytes per UTC day and server name; flows without a name count under the inferred one."""
+    net, profile = load_stored_model(spark, folder, model_id, "wide_model_weights")
+    flows = valid_flows(tcp_flows(spark, folder), ["first_ts", LABEL])
+    named = flows.where(has_name(LABEL)).withColumns({"name": F.col(LABEL), "inferred": F.lit(0)})
+    scored = score_frame(flows.where(~has_name(LABEL)), net, profile)
+    unnamed = scored.withColumns({"name": label_lookup(profile.label_of(), "prediction"), "inferred": F.lit(1)})
+    day = F.to_date(F.to_utc_timestamp("first_ts", F.current_timezone())).alias("day")
+    columns = ["first_ts", "name", "inferred", "c_bytes_uniq", "s_bytes_uniq"]
+    return named.select(columns).union(unnamed.select(columns)).groupBy(day, "name").agg(
+        F.count("*").alias("n_flows"),
+        F.sum("inferred").alias("n_inferred"),
+        F.sum("c_bytes_uniq").alias("c_bytes"),
+        F.sum("s_bytes_uniq").alias("s_bytes"),
+    )
+
+
 def accuracy_per_capture(spark: SparkSession, folder: str, model_id: int = 502) -> DataFrame:
     """Top-1 accuracy per capture with its site; aggregated before the capture lookup."""
     scored, _ = scored_flows(spark, folder, model_id)

@@ -14,11 +14,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsni.functions import all_valid, draw
+from flowsni.functions import all_valid, draw, has_name
 from flowsni.operators.encoding import encode_labels as encode_with, scale_features
 from flowsni.operators.flows import valid_flows
 from flowsni.operators.sampling import assign_split, balance_bernoulli
-from flowsni.operators.scoring import DenseNetwork, score
+from flowsni.operators.profiling import label_profile
+from flowsni.operators.scoring import DenseNetwork, label_lookup, score
 from flowsni.operators.training import Epoch, TrainConfig, TrainState, fit, load_state, preset, save_state
 from flowsni.plans.common import tcp_flows
 from flowsni.plans.datasets import balanced_rows, prepare_dataset
@@ -27,7 +28,7 @@ from flowsni.plans.log_jobs import flow_log_lines
 from flowsni.plans.model_reports import score_frame
 from flowsni.schema import DEFAULT_SEED, FEATURES, LABEL
 from flowsni.sources.datasets import read_dataset, read_dataset_profile
-from flowsni.sources.flow_logs import classified_lines, good_flows
+from flowsni.sources.flow_logs import classified_lines, good_flows, read_log_files
 from flowsni.sources.profiles import Profile, read_profile, write_profile
 from flowsni.sources.reports import report_frame, write_report
 from flowsni.sources.tables import new_run_folder
@@ -181,24 +182,70 @@ def train_from_flows_run(
     fractions, splits, trains with a checkpoint after every epoch, saves the model with its
     profile, evaluates the test rows and writes the report.
     """
-    cfg = cfg or preset("sgd")
     run = run or new_run_folder(spark, "train_from_flows")
     write_profile(spark, fit_flow_profile(spark, folder, top_n), f"{run}/fitted_profile")
-    profile = read_profile(spark, f"{run}/fitted_profile")
     flows = valid_flows(tcp_flows(spark, folder), [LABEL])
-    rows = _fraction_balanced_rows(flows, profile, ["flow_id"], train_fraction=train_fraction)
-    rows = rows.select("flow_id", *SCALED, "class_id", "split").checkpoint(eager=True)
+    return run, _train_and_report(
+        spark, flows, ["flow_id"], LABEL, run, f"{folder}/tcp_flows.parquet", cfg, train_fraction, run_at
+    )
+
+
+def _train_and_report(
+    spark: SparkSession, flows: DataFrame, keys: Sequence[str], label_col: str, run: str, data_path: str,
+    cfg: TrainConfig | None = None, train_fraction: float = 0.8, run_at=None,
+) -> DataFrame:
+    """Balance valid flows by the profile stored in the run folder, split, train, save, evaluate and report."""
+    profile = read_profile(spark, f"{run}/fitted_profile")
+    rows = _fraction_balanced_rows(flows, profile, keys, label_col, train_fraction)
+    rows = rows.select(*keys, *SCALED, "class_id", "split").checkpoint(eager=True)
     state, history = train_network(
-        rows.where(F.col("split") == "train"), profile.n_classes, cfg, ["flow_id"], checkpoint_folder=f"{run}/checkpoints"
+        rows.where(F.col("split") == "train"), profile.n_classes, cfg or preset("sgd"), keys,
+        checkpoint_folder=f"{run}/checkpoints",
     )
     save_model(spark, state, profile, f"{run}/saved")
     history_frame(spark, history).coalesce(1).write.parquet(f"{run}/history")
     metrics = accuracy_of(score(rows.where(F.col("split") == "test"), state.network(), SCALED))
     report = report_frame(
         spark, metrics, "train", profile.n_classes, profile.k, profile_path=f"{run}/fitted_profile",
-        data_path=f"{folder}/tcp_flows.parquet", train_fraction=train_fraction, run_at=run_at,
+        data_path=data_path, train_fraction=train_fraction, run_at=run_at,
+    )
+    return write_report(report, f"{run}/train_report")
+
+
+def train_from_log_files(
+    spark: SparkSession, path: str, top_n: int = 20, cfg: TrainConfig | None = None, run: str | None = None
+) -> DataFrame:
+    """The cluster training workflow on a folder of flow log text files. Lines have no flow number, so
+    their text is the key of the draws, and equal lines are kept or left out together."""
+    run = run or new_run_folder(spark, "train_from_log_files")
+    good = classified_lines(read_log_files(spark, path)).where(F.col("reason").isNull() & all_valid())
+    flows = good.select("line", "sni", *FEATURES).checkpoint()
+    write_profile(spark, label_profile(flows, top_n, label_col="sni"), f"{run}/fitted_profile")
+    report = _train_and_report(spark, flows, ["line"], "sni", run, path, cfg)
+    return report.select("action", "train_fraction", "accuracy", "n_evaluated", "n_classes", "k", "run_at")
+
+
+def train_and_name_flows(
+    spark: SparkSession, folder: str, top_n: int = 20, cfg: TrainConfig | None = None, run: str | None = None
+) -> DataFrame:
+    """Learn from four fifths of the flows that carry a server name, save the model, load it again and
+    name the flows that carry none; the other named flows are scored too, to show how far to trust it."""
+    run = run or new_run_folder(spark, "train_and_name_flows")
+    part = F.when(~has_name(LABEL), "unnamed").when(draw("split", ["flow_id"]) < 0.8, "train").otherwise("test")
+    flows = valid_flows(tcp_flows(spark, folder), ["capture_id", LABEL]).withColumn("part", part).checkpoint()
+    profile = label_profile(flows.where("part != 'unnamed'"), top_n)
+    train = _fraction_balanced_rows(flows.where("part = 'train'"), profile, ["flow_id"])
+    state, _ = train_network(train, profile.n_classes, cfg or preset("sgd"), ["flow_id"], f"{run}/checkpoints")
+    net, profile = load_model(spark, save_model(spark, state, profile, f"{run}/saved"))
+    return score_frame(flows.where("part != 'train'"), net, profile).select(
+        "flow_id",
+        "capture_id",
+        "part",
+        F.when(F.col("part") == "test", F.col("class_id")).alias("class_id"),
+        "prediction",
+        label_lookup(profile.label_of(), "prediction").alias("predicted_label"),
+        "probability",
     )
-    return run, write_report(report, f"{run}/train_report")
 
 
 def train_from_flows(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowsni.operators import training as tr
+from flowsni.operators.flows import valid_flows
 from flowsni.operators.scoring import DenseNetwork, network_from_rows, score
-from flowsni.plans import training_jobs
+from flowsni.plans import log_jobs, model_reports, training_jobs
+from flowsni.schema import LABEL
+from flowsni.sources.flow_logs import read_log_files
+from flowsni.sources.profiles import read_profile
+from flowsni.sources.tables import read_table
 
 
 def test_gradient_matches_finite_differences():
@@ -37,7 +42,7 @@ def test_local_training_lowers_the_loss_on_separable_rows():
         sizes = tr.layer_sizes(6, cfg.hidden, 3)
         state = tr.new_state(sizes, cfg)
         before = tr.loss_and_grad(state.theta, sizes, x, y, 0.0, rng)[0]
-        r = tr.train_shard(x, y, state.theta, state.m, state.v, cfg, sizes, 0, 400, 16, 0, 0)
+        r = tr.train_shard(x, y, state.theta, state.m, state.v, cfg, sizes, 0, 400, 16, 38, 0)
         after = tr.loss_and_grad(r.theta, sizes, x, y, 0.0, rng)[0]
         assert after < before * 0.5
 
@@ -125,12 +130,69 @@ def test_perceptron_beats_chance_on_held_out_rows(spark, small):
     assert out.count() > 0 and acc > 1 / 11
 
 
-def test_saved_model_scores_like_the_trained_one(spark, small, tmp_path):
-    run, report = training_jobs.train_from_flows_run(
-        spark, small, cfg=tr.preset("sgd", epochs=2), run=str(tmp_path / "run")
+def test_accuracy_does_not_depend_on_the_number_of_shards(spark):
+    rows = _examples(spark)
+    test, train = rows.where("flow_id % 5 = 0"), rows.where("flow_id % 5 > 0")
+    feats = [f"f{i}" for i in range(6)]
+    found = []
+    for shards in (1, 8, 32):
+        cfg = tr.preset("adam", hidden=(32,), batch_size=32, epochs=4, shards=shards, learning_rate=0.01)
+        scored = score(test, tr.fit(train, 3, cfg, feats)[0].network(), feats)
+        found.append(scored.agg(F.avg((F.col("prediction") == F.col("class_id")).cast("double"))).first()[0])
+    assert min(found) > 0.8 and max(found) - min(found) < 0.15
+
+
+def test_rows_beyond_one_block_are_all_trained_on(spark, monkeypatch):
+    monkeypatch.setattr(tr, "MAX_SHARD_ROWS", 50)
+    cfg = tr.preset("sgd", hidden=(16,), learning_rate=0.3, batch_size=64, epochs=3)
+    blocks, largest = tr.shard_examples(_examples(spark), [f"f{i}" for i in range(6)], "class_id", ["flow_id"], cfg.shards)
+    assert len(blocks) == 2 and sum(b.count() for b in blocks) == 800 and largest < 100
+    _, history = tr.fit(_examples(spark), 3, cfg, [f"f{i}" for i in range(6)])
+    assert [h.step for h in history] == [1, 2, 3] and history[-1].loss < history[0].loss
+
+
+def test_saved_model_names_flows_like_the_trained_one(spark, small, tmp_path):
+    run = str(tmp_path / "run")
+    named = training_jobs.train_and_name_flows(spark, small, cfg=tr.preset("sgd", hidden=(64,), epochs=2), run=run)
+    trained = tr.load_state(spark, tr.latest_checkpoint(spark, f"{run}/checkpoints")).network()
+    _, profile = training_jobs.load_model(spark, f"{run}/saved")
+    flows = valid_flows(read_table(spark, small, "tcp_flows"), [LABEL])
+    expected = {r.flow_id: r.prediction for r in training_jobs.score_frame(flows, trained, profile).collect()}
+    rows = named.collect()
+    assert {r.part for r in rows} == {"test", "unnamed"}
+    assert all(r.prediction == expected[r.flow_id] and (r.class_id is None) == (r.part == "unnamed") for r in rows)
+    assert {r.flow_id for r in rows if r.part == "unnamed"} == {
+        r.flow_id for r in flows.where("coalesce(c_tls_sni, '') IN ('', '-')").collect()
+    }
+
+
+def test_traffic_and_confirmed_names_agree_with_each_other(spark, small):
+    """Both reports infer names for the same flows with the same model."""
+    flows = valid_flows(read_table(spark, small, "tcp_flows"), [LABEL])
+    traffic = model_reports.traffic_by_server_name(spark, small).collect()
+    assert sum(r.n_flows for r in traffic) == flows.count()
+    inferred = {}
+    for r in traffic:
+        inferred[r.name] = inferred.get(r.name, 0) + r.n_inferred
+    checked = {r.predicted_label: r for r in model_reports.confirm_names_by_server(spark, small).collect()}
+    assert {k: r.n_flows for k, r in checked.items()} == {k: n for k, n in inferred.items() if n and k is not None}
+    assert all(r.n_confirmed <= r.n_checkable <= r.n_flows for r in checked.values())
+
+
+def test_the_cluster_workflow_reads_log_text_files(spark, small, tmp_path):
+    lines = read_table(spark, small, "flow_log_lines").orderBy("file_name", "line_no").collect()
+    files: dict[str, list[str]] = {}
+    for r in lines:
+        files.setdefault(r.file_name, []).append(r.line)
+    (tmp_path / "logs").mkdir()
+    for i, text in enumerate(files.values()):
+        (tmp_path / "logs" / f"{i}.csv").write_bytes("".join(f"{x}\n" for x in text).encode())
+    cfg = tr.preset("sgd", hidden=(64,), epochs=2)
+    report = training_jobs.train_from_log_files(spark, str(tmp_path / "logs"), cfg=cfg, run=str(tmp_path / "run")).first()
+    assert (report.action, report.n_classes) == ("train", 21) and report.n_evaluated > 0
+    stored = {(r.label, r.n) for r in read_profile(spark, str(tmp_path / "run/fitted_profile")).classes if r.label}
+    assert stored == {(r.label, r.n) for r in log_jobs.profile_flow_logs(spark, small).collect() if r.label}
+    tested = training_jobs.evaluate_saved_model_on_logs(
+        spark, read_log_files(spark, str(tmp_path / "logs")), str(tmp_path / "run/saved"), str(tmp_path / "report")
     )
-    r = report.first()
-    assert r.action == "train" and r.n_classes == 21 and 0.0 <= r.accuracy <= 1.0
-    net, profile = training_jobs.load_model(spark, f"{run}/saved")
-    assert net.n_outputs == profile.n_classes == 21
-    assert tr.latest_checkpoint(spark, f"{run}/checkpoints").endswith("round-000002")
+    assert tested.first().n_evaluated > 0
