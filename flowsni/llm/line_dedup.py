@@ -18,15 +18,14 @@ from flowsni.llm.texts import saved
 
 def _segment(length: Column, edits: int, i: int) -> tuple[Column, Column]:
     """Start (from 0) and length of segment ``i`` of a line; the last segments are the longer ones."""
-    base, longer = F.floor(length / (edits + 1)).cast("int"), length % (edits + 1)
-    extra = F.greatest(longer - (edits + 1 - i), F.lit(0))
-    return base * i + extra, base + (i >= edits + 1 - longer).cast("int")
+    sizes = [F.call_function("div", length + k, F.lit(edits + 1)).cast("int") for k in range(i + 1)]
+    return sum(sizes[:-1], F.lit(0)), sizes[-1]
 
 
 def _index_keys(line: Column, length: Column, edits: int) -> Column:
     keys = []
     for i in range(edits + 1):
-        start, size = _segment(length, edits, F.lit(i))
+        start, size = _segment(length, edits, i)
         keys.append(F.xxhash64(length, F.lit(i), F.substr(line, start + 1, size)))
     return F.array(*keys)
 
@@ -38,7 +37,7 @@ def _probe_keys(line: Column, length: Column, edits: int) -> Column:
     keys = []
     for shorter in range(edits + 1):
         for i in range(edits + 1):
-            start, size = _segment(length - shorter, edits, F.lit(i))
+            start, size = _segment(length - shorter, edits, i)
             for moved in range(-edits, edits + 1):
                 if abs(moved) <= i and abs(shorter - moved) <= edits - i:
                     part = F.substr(line, start + 1 + moved, size)
