@@ -93,7 +93,11 @@ def fit_language_model(
     spark = labelled.sparkSession
     known = labelled.where(F.col(lang_col).isNotNull())
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")).withColumn("rank", rank)
+    labels = known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
+    # Only hashes low enough for the language's size are ranked, about twice as many as wanted.
+    sizes = labels.groupBy("lang").agg(F.count("*").alias("n"))  # as many rows as the model has languages
+    low = (F.xxhash64("id") / 2.0**64 + 0.5) * F.col("n") <= 2 * per_language + 50
+    chosen = labels.join(F.broadcast(sizes), "lang").where(low).withColumn("rank", rank)
     chosen = chosen.where(F.col("rank") <= per_language).select("id").distinct()
     texts = known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     sample = texts.join(F.broadcast(chosen), "id")  # bounded by per_language rows for each language
