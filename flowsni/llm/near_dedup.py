@@ -25,6 +25,8 @@ from flowsni.llm.texts import plain_words, saved, shingles
 SKETCHES, PARTS = 40, 6
 _ODD = np.random.default_rng(11).integers(1, 2**63, (SKETCHES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Members of a bucket that one task pairs with as many others.
+BLOCK = 256
 
 
 def labelled(found: np.ndarray) -> np.ndarray:
@@ -82,11 +84,29 @@ def aligned_share(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return together / max(1, len(a) + len(b) - together)
 
 
+def _pairs_between_classes(members: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """Every pair of texts, ``a`` below ``b``, that meet in a bucket but have different roots.
+
+    Pairs whose sizes alone rule the similarity out are left out. Large buckets are dealt out in blocks, each
+    of which meets each block once.
+    """
+    placed = members.join(roots, "copy", "left").withColumn("root", F.coalesce("root", "copy"))
+    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    placed = placed.join(mixed.select("bucket"), "bucket")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own, every = F.pmod(F.xxhash64("copy"), blocks).cast("int"), F.explode(F.sequence(F.lit(0), blocks - 1))
+    left = placed.select("bucket", own.alias("i"), every.alias("j"), F.col("copy").alias("a"), F.col("root").alias("x"), F.col("size").alias("m"))
+    right = placed.select("bucket", every.alias("i"), own.alias("j"), F.col("copy").alias("b"), F.col("root").alias("y"), F.col("size").alias("n"))
+    fits = F.least("m", "n") >= F.greatest("m", "n") * similarity - 1e-9
+    return left.join(right, ["bucket", "i", "j"]).where(F.expr("a < b AND x != y") & fits).select("a", "b").distinct()
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8
 ) -> DataFrame:
     """The class of near-duplicates of every row: ``id_col``, ``class_id`` (the smallest id in it),
-    ``class_size`` and ``links``, the similar texts found for the row's text.
+    ``class_size`` and ``links``, the similar texts found for the row's text. Texts that are already in one class
+    by way of others are not compared, so ``links`` can be less than the number of similar texts.
 
     Two texts are similar if they share ``similarity`` of their shingles in the same order; a class holds all
     texts joined by a chain of similar ones, and their exact copies. Texts without words are copies of each
@@ -98,43 +118,49 @@ def near_duplicates(
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             found = [order_sketches(labelled(x)) if len(x) else [] for x in rows["shingles"]]
-            yield pd.DataFrame({"id": rows["id"], "copy": rows["copy"], "sketches": found})
+            sizes = rows["shingles"].map(len)
+            yield pd.DataFrame({"id": rows["id"], "copy": rows["copy"], "size": sizes, "sketches": found})
 
     hashed = shingles(texts, "text", split=plain_words).withColumn("copy", F.xxhash64("shingles", F.size("shingles")))
     kind = texts.schema["id"].dataType.simpleString()
-    sketched = saved(hashed.mapInPandas(sketch, f"id {kind}, copy long, sketches array<long>"), "near_duplicates")
+    sketched = saved(hashed.mapInPandas(sketch, f"id {kind}, copy long, size int, sketches array<long>"), "near_duplicates")
     originals = saved(sketched.groupBy("copy").agg(F.min("id").alias("original")), "near_duplicates")
 
     first = sketched.join(originals, "copy").where(F.col("id").eqNullSafe(F.col("original"))).dropDuplicates(["copy"])
-    buckets = first.select("copy", F.posexplode("sketches").alias("k", "sketch"))
-    buckets = buckets.select("copy", "k", F.xxhash64("k", "sketch").alias("bucket"))
+    buckets = first.select("copy", "size", F.posexplode("sketches").alias("k", "sketch"))
+    buckets = buckets.select("copy", "size", F.xxhash64("k", "sketch").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = saved(buckets.join(shared, "bucket"), "near_duplicates")
-    # Texts in the middle of a group share the most sketches. Every member of a bucket is compared with the
-    # most typical one and with its neighbour in the order of how typical they are: twice as many pairs as
-    # members, however large the bucket. Texts that are similar meet in about ten buckets.
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        """The pairs whose texts are similar."""
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("copy")).distinct().join(originals, "copy")
+        arrays = shingles(texts.join(wanted.toDF("copy", "id"), "id"), "text", split=plain_words)
+        arrays = arrays.where(F.xxhash64("shingles", F.size("shingles")) == F.col("copy")).select("copy", "shingles")
+        arrays = saved(arrays.dropDuplicates(["copy"]), "near_duplicates")
+        both = pairs.join(arrays.toDF("a", "left"), "a").join(arrays.toDF("b", "right"), "b")
+
+        def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for rows in batches:
+                shares = [aligned_share(x, y, similarity) for x, y in zip(rows["left"], rows["right"], strict=True)]
+                yield rows.loc[np.array(shares, float) >= similarity - 1e-9, ["a", "b"]]
+
+        return saved(both.mapInPandas(verify, "a long, b long"), "near_duplicates")
+
+    # Texts in the middle of a group share the most sketches. Every member of a bucket is first compared with
+    # the most typical one and with its neighbour in the order of how typical they are: twice as many pairs as
+    # members, however large the bucket. This joins most texts of a class; members of a bucket that are still
+    # in different classes are then all compared.
     typical = members.groupBy("copy").agg(F.sum("n").alias("typical"))
     ranked = members.join(typical, "copy")
     bucket = Window.partitionBy("bucket").orderBy(F.desc("typical"), "copy")
     compared = ranked.select("copy", F.array(F.first("copy").over(bucket), F.lag("copy").over(bucket)).alias("others"))
     pairs = compared.select("copy", F.explode("others").alias("other")).where("copy != other")
-    pairs = saved(
-        pairs.select(F.least("copy", "other").alias("a"), F.greatest("copy", "other").alias("b")).distinct(),
-        "near_duplicates",
-    )
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("copy")).distinct().join(originals, "copy")
-    arrays = shingles(texts.join(wanted.toDF("copy", "id"), "id"), "text", split=plain_words)
-    arrays = arrays.where(F.xxhash64("shingles", F.size("shingles")) == F.col("copy")).select("copy", "shingles")
-    arrays = saved(arrays.dropDuplicates(["copy"]), "near_duplicates")
-    both = pairs.join(arrays.toDF("a", "left"), "a").join(arrays.toDF("b", "right"), "b")
-
-    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            shares = [aligned_share(x, y, similarity) for x, y in zip(rows["left"], rows["right"], strict=True)]
-            yield rows.loc[np.array(shares, float) >= similarity - 1e-9, ["a", "b"]]
-
-    links = saved(both.mapInPandas(verify, "a long, b long"), "near_duplicates")
+    pairs = pairs.select(F.least("copy", "other").alias("a"), F.greatest("copy", "other").alias("b")).distinct()
+    pairs = saved(pairs, "near_duplicates")
+    links = verified(pairs)
+    between = _pairs_between_classes(members, components(links).toDF("copy", "root"), similarity)
+    links = links.union(verified(saved(between.join(pairs, ["a", "b"], "left_anti"), "near_duplicates")))
     roots = components(links).toDF("copy", "root")
     degree = links.select(F.explode(F.array("a", "b")).alias("copy")).groupBy("copy").agg(F.count("*").alias("links"))
     classed = originals.join(roots, "copy", "left").join(degree, "copy", "left")

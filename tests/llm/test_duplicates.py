@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -181,8 +182,6 @@ def test_near_duplicates_equal_all_pairs(spark):
         words = (text or "").split()
         return [hash(tuple(words[i : i + 5])) & (2**63 - 1) for i in range(max(1, len(words) - 4))] if words else []
 
-    import numpy as np
-
     known = [(i, np.array(grams(t), np.int64)) for i, t in rows]
     root = {i: i for i, _ in rows}
 
@@ -201,6 +200,29 @@ def test_near_duplicates_equal_all_pairs(spark):
         assert r["class_size"] == sum(s["class_id"] == r["class_id"] for s in found.values())
 
 
+def test_similar_texts_in_a_large_group_of_less_similar_ones_share_a_class(spark):
+    """Copies of one text with five changed words each: few pairs are similar, and all texts share sketches."""
+    rng = random.Random(8)
+    original = prose(rng, 300).split()
+    rows = []
+    for i in range(400):
+        words = list(original)
+        for at in rng.sample(range(300), 5):
+            words[at] = f"changed{rng.randrange(10**6)}"
+        rows.append((i, " ".join(words)))
+    grams = [np.array([hash(tuple(t.split()[k : k + 5])) for k in range(296)], np.int64) for _, t in rows]
+    sets = [set(g.tolist()) for g in grams]
+    root = list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if len(a & b) >= 0.8 * len(a | b) and aligned_share(grams[i], grams[j], 0.8) >= 0.8:
+                x, y = root[i], root[j]
+                root = [min(x, y) if r in (x, y) else r for r in root]
+    assert 100 < len(set(root)) < 395
+    found = near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(root))
+
+
 def test_one_document_of_each_class_of_near_duplicates_stays(spark):
     text = prose(random.Random(6), 100)
     rows = [(5, text), (3, text + " end"), (9, text), (4, prose(random.Random(7), 100)), (8, None)]
