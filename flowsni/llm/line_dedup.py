@@ -106,40 +106,58 @@ def _pieces_agree(a: str, b: str, edits: int, pieces: int = 8) -> Column:
     return intact >= pieces - edits
 
 
+def _has_content(line: Column) -> Column:
+    """Whether a line has any character but blanks."""
+    return line.rlike(r"[^\x20\x09-\x0D]")
+
+
+def _met(lines: DataFrame, edits: int, shortest: int, longest: int | None) -> DataFrame:
+    """Pairs of hashes, ``a`` below ``b``, of lines that may be within ``edits`` edits. The shorter line of a
+    pair has ``shortest`` to ``longest`` characters."""
+    size, text = F.col("size"), F.col("text")
+    long = lines.where(size >= shortest)
+    if longest is not None:
+        long = long.where(size <= longest + edits)
+    long = long.withColumn("hash", F.xxhash64("text")).withColumn("letters", _letter_counts(text))
+    indexed = long if longest is None else long.where(size <= longest)
+    # Grouping by both columns joins a line's copies before the shuffle.
+    index = indexed.select("hash", "letters", F.explode(_index_keys(text, size, edits)).alias("key")).distinct()
+    probe = long.select("hash", "letters", F.explode(_probe_keys(text, size, edits))).toDF("other", "theirs", "sought")
+    # Near copies of one text share most segments, so unlike lines are told apart where they meet.
+    alike = _letters_agree(F.col("letters"), F.col("theirs"), edits)
+    met = index.join(probe.distinct(), (F.col("key") == F.col("sought")) & F.expr("hash != other") & alike)
+    return met.select(F.least("hash", "other").alias("a"), F.greatest("hash", "other").alias("b")).distinct()
+
+
 def repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 2, least: int = 10,
-    least_similar: int = 20,
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 2, per_edit: int = 10
 ) -> DataFrame:
     """The lines of ``docs`` that repeat an earlier line: one row each, with ``id_col``, ``line`` (from 0),
     ``first_id`` and ``first_line`` (the earliest line it repeats) and ``links``, the number of different
-    lines within ``edits`` edits of it.
+    lines similar to it.
 
-    Lines end at line feeds; order is by id, then line. Lines of at least ``least`` characters repeat equal
-    ones, those of at least ``least_similar`` also similar ones; shorter lines and null texts repeat nothing.
+    Lines end at line feeds; order is by id, then line. Every line that is not blank repeats equal ones. Two
+    lines are similar within one edit for every ``per_edit`` characters of the shorter one, and ``edits`` at
+    most: with fewer characters, one edit makes another word. Blank lines and null texts repeat nothing.
     All lines are judged as they stand in the input, also those that repeat others. Lines are told apart by
     64-bit hashes.
     """
     all_lines = docs.select(
         F.col(id_col).alias("id"), F.posexplode(F.split(F.coalesce(text_col, F.lit("")), "\n")).alias("line", "text")
-    ).withColumn("size", F.length("text")).where(F.col("size") >= least)
+    ).where(_has_content(F.col("text"))).withColumn("size", F.length("text"))
     lines = all_lines.select("id", "line", F.xxhash64("text").alias("hash"))
     at = F.struct("id", "line")
 
-    long = all_lines.where(F.col("size") >= least_similar)
-    long = long.withColumn("hash", F.xxhash64("text")).withColumn("letters", _letter_counts(F.col("text")))
-    size, text = F.col("size"), F.col("text")
-    # Grouping by both columns joins a line's copies before the shuffle.
-    index = long.select("hash", "letters", F.explode(_index_keys(text, size, edits)).alias("key")).distinct()
-    probe = long.select("hash", "letters", F.explode(_probe_keys(text, size, edits))).toDF("other", "theirs", "sought")
-    # Near copies of one text share most segments, so unlike lines are told apart where they meet.
-    alike = _letters_agree(F.col("letters"), F.col("theirs"), edits)
-    met = index.join(probe.distinct(), (F.col("key") == F.col("sought")) & F.expr("hash != other") & alike)
-    pairs = saved(met.select(F.least("hash", "other").alias("a"), F.greatest("hash", "other").alias("b")).distinct(), "lines")
+    levels = range(1, edits + 1)
+    met = [_met(all_lines, k, k * per_edit, None if k == edits else (k + 1) * per_edit - 1) for k in levels]
+    pairs = saved(reduce(DataFrame.union, met), "lines")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
+    long = all_lines.where(F.col("size") >= per_edit).withColumn("hash", F.xxhash64("text"))
     texts = saved(long.join(wanted, "hash", "left_semi").groupBy("hash").agg(F.min("text").alias("text")), "lines")
     both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
+    allowed = F.least(F.lit(edits), F.floor(F.least(F.length("left"), F.length("right")) / per_edit))
     likely = _pieces_agree("left", "right", edits)
-    near = both.where(likely & (edit_distance("left", "right", edits) <= edits)).select("a", "b")
+    near = both.where(likely & (edit_distance("left", "right", edits) <= allowed)).select("a", "b")
     links = saved(near.union(near.select("b", "a")).toDF("hash", "other"), "lines")
 
     first = saved(lines.groupBy("hash").agg(F.min(at).alias("first"), F.count("*").alias("n")), "lines")
@@ -156,17 +174,16 @@ def repeated_lines(
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **rules: int) -> DataFrame:
-    """``docs`` without the lines found by :func:`repeated_lines`. A document of which only blank or very
-    short lines would be left is dropped, since its content stands elsewhere; one that repeats nothing is
-    returned as it is."""
-    least = rules.get("least", 10)
+    """``docs`` without the lines found by :func:`repeated_lines`. A document of which only blank
+    lines would be left is dropped, since its content stands elsewhere; one that repeats nothing is returned
+    as it is."""
     found = repeated_lines(docs, id_col, text_col, **rules).groupBy(id_col).agg(F.collect_set("line")).toDF("id", "gone")
     rows = docs.select(F.struct("*").alias("row"))  # keeps the columns of ``docs`` apart from those added here
     text = F.col("row").getField(text_col)
     left = F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("gone", i))
     joined = rows.join(found, F.col("row").getField(id_col) == F.col("id"), "left")
     kept = joined.withColumn("left", F.when(F.col("gone").isNotNull(), left)).where(
-        F.col("gone").isNull() | F.exists("left", lambda x: F.length(x) >= least)
+        F.col("gone").isNull() | F.exists("left", _has_content)
     )
     text = F.when(F.col("gone").isNull(), text).otherwise(F.array_join("left", "\n"))
     return kept.select(F.col("row").withField(text_col, text).alias("row")).select("row.*")

@@ -125,17 +125,18 @@ def test_edit_distance_in_a_band_equals_the_full_table(spark):
 
 
 def test_repeated_lines_equal_brute_force(spark):
-    """Lines equal or within two edits of an earlier one; short lines, null texts and repeated rows."""
+    """Lines equal or within one edit in ten characters, two at most, of an earlier one; short lines, null texts and repeated rows."""
     rng = random.Random(4)
-    originals = [prose(rng, rng.randrange(1, 12)) for _ in range(40)]
+    originals = [prose(rng, rng.randrange(1, 12)) for _ in range(40)] + ["x" * 19 + "y", "x" * 19, "x" * 18 + "yz", "x" * 21]
     rows: list[tuple[int, str | None]] = []
     for i in range(60):
         lines = [edited(rng, rng.choice(originals), rng.choice([0, 0, 1, 2, 3])) for _ in range(rng.randrange(6))]
         rows.append((i, "\n".join(lines)))
-    rows += [(100, None), (101, ""), (102, "\n\n"), (103, "short\nshort"), (104, rows[0][1]), (105, f"{'g' * 25}\n{'g' * 24}e")]
-    lines = [(i, k, x) for i, t in rows for k, x in enumerate((t or "").split("\n")) if len(x) >= 10]
+    rows += [(100, None), (101, ""), (102, "\n\n"), (103, "short\nshort\n \n "), (106, "shore\n}\n}"), (104, rows[0][1]), (105, f"{'g' * 25}\n{'g' * 24}e")]
+    lines = [(i, k, x) for i, t in rows for k, x in enumerate((t or "").split("\n")) if x.strip()]
     texts = sorted({x for *_, x in lines})
-    near = {x: {y for y in texts if x != y and min(len(x), len(y)) >= 20 and distance(x, y) <= 2} for x in texts}
+    near = {x: {y for y in texts if x != y and distance(x, y) <= min(2, len(x) // 10, len(y) // 10)} for x in texts}
+    assert any(near[x] for x in texts if len(x) < 20)
     expected = []
     for i, k, x in lines:
         first = min((j, m) for j, m, y in lines if y == x or y in near[x])
@@ -150,11 +151,12 @@ def test_repeated_lines_equal_brute_force(spark):
 def test_documents_without_repeated_lines(spark):
     a, b = "The first line of the page, which is long", "Another line that is long enough to count"
     rows = [(1, f"{a}\n{b}"), (2, f"{a}\nSomething that only this page says"), (3, f"{b}.\n"), (4, None), (5, "hi"), (6, "")]
+    rows += [(7, "hi\nho"), (8, "hi\n\n")]
     docs = spark.createDataFrame(rows, DOCS).withColumn("_lines", F.lit("clash"))
     left = without_repeated_lines(docs)
     assert left.columns == docs.columns
     assert {r["doc_id"]: r["text"] for r in left.collect()} == {
-        1: rows[0][1], 2: "Something that only this page says", 4: None, 5: "hi", 6: "",
+        1: rows[0][1], 2: "Something that only this page says", 4: None, 5: "hi", 6: "", 7: "ho",
     }
     assert without_repeated_lines(docs.limit(0)).collect() == []
 
