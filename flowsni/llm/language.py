@@ -3,7 +3,7 @@
 A text is the vector of its hashed letter trigrams, weighted by TF-IDF and scaled to length one. Each
 language is learned as a few clusters, since prose, lists and headings of one language differ. A text
 gets the language of the centroid with the highest cosine, and is rejected when it is much farther from
-that centroid than the texts it was learned from.
+that centroid than labelled texts of its length are from theirs.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ UNDETERMINED = "und"
 BUCKETS = 8192
 #: Trigrams from which a text can be rejected for its distance; shorter ones are far from any centroid.
 ENOUGH = 40
+#: Numbers of trigrams for which a model has limits; between them, limits follow the logarithm.
+SIZES = 2 ** np.arange(5, 13)
 _LETTERS: list[np.ndarray] = []
 
 
@@ -46,7 +48,11 @@ def _vector(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 
 def _clusters(vectors: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray, np.ndarray]:
-    """Unit centroids by cosine, the first ones far from each other, and each one's least similar member."""
+    """Unit centroids by cosine, the first ones far from each other, and the sum of each one's members.
+
+    Clusters of less than a twentieth of the vectors are left out: a few texts that are partly in another
+    language would otherwise stand for all texts in it.
+    """
     centroids = vectors[:1]
     for _ in range(1, min(k, len(vectors))):
         centroids = np.vstack([centroids, vectors[(vectors @ centroids.T).max(1).argmin()]])
@@ -55,15 +61,48 @@ def _clusters(vectors: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray
         sums = np.array([vectors[nearest == i].sum(0) for i in range(len(centroids))])
         sizes = np.linalg.norm(sums, axis=1, keepdims=True)
         centroids = np.where(sizes > 0, sums / np.maximum(sizes, 1e-12), centroids)
-    similar = vectors @ centroids.T
-    nearest = similar.argmax(1)
-    least = [similar[nearest == i, i].min() if (nearest == i).any() else 1.0 for i in range(len(centroids))]
-    return centroids, np.array(least)
+    members = np.bincount((vectors @ centroids.T).argmax(1), minlength=len(centroids))
+    centroids = centroids[members >= len(vectors) / 20]
+    nearest = (vectors @ centroids.T).argmax(1)
+    return centroids, np.array([vectors[nearest == i].sum(0) for i in range(len(centroids))])
+
+
+def _limits(texts: list[str], vectors: np.ndarray, centroids: np.ndarray, sums: np.ndarray, idf: np.ndarray,
+            rare: float, slack: float) -> np.ndarray:
+    """The cosine below which a text of each of SIZES is too far from the centroids.
+
+    The median cosine of the texts, cut to a size, says what is usual for it. The limit is the share of the
+    usual cosine that all but ``rare`` of the whole texts reach, times ``slack``. Each text is compared with
+    the centroids as they are without it.
+    """
+    nearest = (vectors @ centroids.T).argmax(1)
+
+    def cosine(v: np.ndarray, i: int) -> float:
+        others = sums[nearest[i]] - vectors[i]
+        similar = centroids @ v
+        size = float(np.linalg.norm(others))
+        similar[nearest[i]] = others @ v / size if size > 1e-3 else 0.0  # a text alone in its cluster
+        return float(similar.max())
+
+    usual = np.array([
+        np.median([cosine(_vector(trigram_counts(t[:size]), idf), i) for i, t in enumerate(texts)]) for size in SIZES
+    ])
+    sizes = [trigram_counts(t).sum() for t in texts]
+    shares = [
+        cosine(v, i) / max(_at_size(usual, sizes[i]), 1e-12) for i, v in enumerate(vectors) if sizes[i] >= ENOUGH
+    ]
+    return usual * (slack * np.quantile(shares, rare) if shares else 0.0)
+
+
+def _at_size(values: np.ndarray, size: float) -> float:
+    """The value for a number of trigrams, from those for SIZES."""
+    return float(np.interp(np.log2(size), np.log2(SIZES), values))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids, one per row, with their languages and the cosine below which a text is rejected."""
+    """Centroids, one per row, with their languages and, for each of SIZES, the cosine below which
+    a text is rejected."""
 
     languages: list[str]
     centroids: np.ndarray
@@ -77,18 +116,19 @@ class LanguageModel:
         similar = self.centroids @ _vector(counts, self.idf)
         best = int(similar.argmax())
         score = min(1.0, max(0.0, float(similar[best])))
-        return self.languages[best], score, score < self.limits[best] and counts.sum() >= ENOUGH
+        size = float(counts.sum())
+        return self.languages[best], score, size >= ENOUGH and score < _at_size(self.limits[best], size)
 
 
 def fit_language_model(
     labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-    per_language: int = 500, clusters: int = 4, slack: float = 0.25,
+    per_language: int = 500, clusters: int = 4, rare: float = 0.05, slack: float = 0.5,
 ) -> LanguageModel:
     """Learn from at most ``per_language`` labelled texts of each language, chosen by a hash of their id.
 
-    Rows without a label are left out. A text is rejected when its cosine is below ``slack`` times that of
-    the least similar text in the cluster, so short and unusual texts of a known language pass. An empty
-    table gives a model that rejects everything.
+    Rows without a label are left out. A text is rejected when its cosine is below ``slack`` times what
+    all but ``rare`` of the language's texts of its length reach, so unusual texts of a known language pass.
+    An empty table gives a model that rejects everything.
     """
     spark = labelled.sparkSession
     known = labelled.where(F.col(lang_col).isNotNull())
@@ -117,16 +157,19 @@ def fit_language_model(
     weights = spark.sparkContext.broadcast(idf.astype(np.float32))
 
     def clustered(group: pd.DataFrame) -> pd.DataFrame:
-        vectors = np.array([_vector(c, weights.value) for c in counted(group.sort_values("id")["text"])])
-        if not len(vectors):
-            return pd.DataFrame({"lang": [], "least": [], "centroid": []})
-        centroids, least = _clusters(vectors, clusters)
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "least": least, "centroid": list(centroids)})
-
-    rows = by_language.applyInPandas(clustered, "lang string, least double, centroid array<float>").collect()
+        texts = [t for t in group.sort_values("id")["text"] if trigram_counts(t).any()]
+        if not texts:
+            return pd.DataFrame({"lang": [], "limits": [], "centroid": []})
+        vectors = np.array([_vector(trigram_counts(t), weights.value) for t in texts])
+        centroids, sums = _clusters(vectors, clusters)
+        limits = _limits(texts, vectors, centroids, sums, weights.value, rare, slack)
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "limits": [limits] * len(centroids), "centroid": list(centroids)})
+
+    kind = "lang string, limits array<double>, centroid array<float>"
+    rows = by_language.applyInPandas(clustered, kind).collect()
     return LanguageModel(
         [r["lang"] for r in rows], np.array([r["centroid"] for r in rows], np.float32).reshape(-1, BUCKETS),
-        np.array([slack * r["least"] for r in rows]), weights.value,
+        np.array([r["limits"] for r in rows]).reshape(-1, len(SIZES)), weights.value,
     )
 
 
