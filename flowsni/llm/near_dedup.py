@@ -3,13 +3,15 @@
 Shingles of five words are told apart by how often they occurred before in their text. Each sketch of a
 text holds the few smallest of them under one random order, hashed in the order in which they stand in the
 text, so that two texts agree on a sketch only if they share those shingles in the same order. Texts that
-agree on a sketch are verified by aligning all their shingles.
+agree on a sketch are verified by aligning all their shingles. Short texts also meet by what is left of them
+without a few shingles.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -20,11 +22,14 @@ from flowsni.llm.components import components
 from flowsni.llm.texts import plain_words, saved, shingles
 
 #: Sketches per text, and shingles in each. Two texts with 80 % of their shingles in common agree on one
-#: sketch with a chance of about 0.8 ** 6 = 0.26, and on none of 40 with one of about 5 in a million. Texts
+#: sketch with a chance of about 0.8 ** 6 = 0.26, and on none of 40 with one of about 5 in a million (one in
+#: ten thousand for texts of fewer than 30 shingles, since none is drawn twice). Texts
 #: that merely share a passage of a third of their length agree on one in a thousand.
 SKETCHES, PARTS = 40, 6
 _ODD = np.random.default_rng(11).integers(1, 2**63, (SKETCHES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Shingles up to which texts are also found by their parts, which misses none.
+SHORT = 14
 #: Members of a bucket that one task pairs with as many others.
 BLOCK = 256
 
@@ -44,19 +49,33 @@ def labelled(found: np.ndarray) -> np.ndarray:
     return found + earlier * _MIX
 
 
+def _folded(rows: np.ndarray) -> np.ndarray:
+    """A hash of the values of each row, in their order."""
+    out = np.zeros(len(rows), np.uint64)
+    for column in rows.T:
+        out = (out ^ column) * _MIX
+        out ^= out >> np.uint64(29)
+    return out
+
+
 def order_sketches(found: np.ndarray) -> np.ndarray:
-    """The order MinHash sketches of a text's labelled shingles."""
+    """The order MinHash sketches of more than PARTS labelled shingles."""
     mixed = found * _ODD
     mixed = (mixed ^ (mixed >> np.uint64(31))) * _MIX
-    if len(found) > PARTS:
-        places = np.sort(np.argpartition(mixed, PARTS, axis=1)[:, :PARTS], axis=1)
-    else:
-        places = np.tile(np.arange(len(found)), (SKETCHES, 1))
-    out = np.zeros(SKETCHES, np.uint64)
-    for i in range(places.shape[1]):
-        out = (out ^ found[places[:, i]]) * _MIX
-        out ^= out >> np.uint64(29)
-    return out.view(np.int64)
+    places = np.sort(np.argpartition(mixed, PARTS, axis=1)[:, :PARTS], axis=1)
+    return (_folded(found[places]) + np.arange(1, SKETCHES + 1, dtype=np.uint64)) * _MIX
+
+
+def bucket_keys(found: np.ndarray) -> np.ndarray:
+    """The keys under which a text of these labelled shingles meets similar ones: its sketches and, if it is
+    short, hashes of all its shingles but a fifth at most. Two texts with 80 % of their shingles in common
+    each have no more than a fifth that the other lacks."""
+    keys = [order_sketches(found)] if len(found) > PARTS else []
+    if len(found) <= SHORT:
+        for lacking in range(len(found) // 5 + 1):
+            places = np.array(list(combinations(range(len(found)), len(found) - lacking)))
+            keys.append(_folded(found[places]))
+    return np.concatenate(keys).view(np.int64)
 
 
 def aligned_share(a: np.ndarray, b: np.ndarray, least: float) -> float:
@@ -117,18 +136,17 @@ def near_duplicates(
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            found = [order_sketches(labelled(x)) if len(x) else [] for x in rows["shingles"]]
+            found = [bucket_keys(labelled(x)) if len(x) else [] for x in rows["shingles"]]
             sizes = rows["shingles"].map(len)
-            yield pd.DataFrame({"id": rows["id"], "copy": rows["copy"], "size": sizes, "sketches": found})
+            yield pd.DataFrame({"id": rows["id"], "copy": rows["copy"], "size": sizes, "buckets": found})
 
     hashed = shingles(texts, "text", split=plain_words).withColumn("copy", F.xxhash64("shingles", F.size("shingles")))
     kind = texts.schema["id"].dataType.simpleString()
-    sketched = saved(hashed.mapInPandas(sketch, f"id {kind}, copy long, size int, sketches array<long>"), "near_duplicates")
+    sketched = saved(hashed.mapInPandas(sketch, f"id {kind}, copy long, size int, buckets array<long>"), "near_duplicates")
     originals = saved(sketched.groupBy("copy").agg(F.min("id").alias("original")), "near_duplicates")
 
     first = sketched.join(originals, "copy").where(F.col("id").eqNullSafe(F.col("original"))).dropDuplicates(["copy"])
-    buckets = first.select("copy", "size", F.posexplode("sketches").alias("k", "sketch"))
-    buckets = buckets.select("copy", "size", F.xxhash64("k", "sketch").alias("bucket"))
+    buckets = first.select("copy", "size", F.explode("buckets").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = saved(buckets.join(shared, "bucket"), "near_duplicates")
 

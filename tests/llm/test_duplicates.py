@@ -225,6 +225,19 @@ def test_similar_texts_in_a_large_group_of_less_similar_ones_share_a_class(spark
     assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(root))
 
 
+def test_short_texts_that_differ_by_a_word_at_an_end_share_a_class(spark):
+    """From 8 and 9 words on, four fifths of the shingles are in both texts."""
+    rng = random.Random(9)
+    rows, expected = [], {}
+    for n in range(5, 20):
+        for k, more in enumerate(("{} end", "start {}")):
+            text, i = " ".join(f"{w}{rng.randrange(10**6)}" for w in prose(rng, n).split()), 4 * n + 2 * k
+            rows += [(i, text), (i + 1, more.format(text))]
+            expected |= {i: i, i + 1: i if n >= 8 else i + 1}
+    found = near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == expected
+
+
 def test_one_document_of_each_class_of_near_duplicates_stays(spark):
     text = prose(random.Random(6), 100)
     rows = [(5, text), (3, text + " end"), (9, text), (4, prose(random.Random(7), 100)), (8, None)]
