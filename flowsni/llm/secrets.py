@@ -14,8 +14,12 @@ FORMS = (("assign", ASSIGNMENT, 6), ("access", "AKIA[A-Z0-9]+", 20), ("hex", "[0
 #: Strings that may hold a random secret.
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 #: Character class, pattern of strings wholly in it, bits per character from which a window of
-#: WINDOW characters counts as random. Words stay below, since they repeat letters.
-CLASSES = (("digits", "^[0-9+/_=-]+$", 9.0), ("hexadecimal", "^[0-9a-fA-F]+$", 3.0), ("mixed", "[0-9]", 3.7))
+#: WINDOW characters counts as random. Strings without digits that have five letters of one
+#: case in a row are mostly words, alone or joined, and have a higher limit than other letters.
+CLASSES = (
+    ("digits", "^[0-9+/_=-]+$", 2.9), ("hexadecimal", "^[0-9a-fA-F]+$", 3.0),
+    ("words", "^[^0-9]*([a-z]{5}|[A-Z]{5})[^0-9]*$", 4.0), ("letters", "^[^0-9]+$", 3.7), ("mixed", "[0-9]", 3.7),
+)
 WINDOW = 20
 #: Random-looking strings that are no secrets: UUIDs, dated or versioned paths, placeholders.
 ALLOWED = (
@@ -79,8 +83,7 @@ def _random(value: Column) -> Column:
     limit = F.lit(None).cast("double")
     for _, pattern, bits in reversed(CLASSES):
         limit = F.when(value.rlike(pattern), bits).otherwise(limit)
-    # Strings of letters alone fit no class; their entropy is not computed.
-    return limit.isNotNull() & ~value.rlike(ALLOWED) & (F.when(limit < 9, peak_entropy(value)) >= limit)
+    return ~value.rlike(ALLOWED) & (peak_entropy(value) >= limit)
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -112,7 +115,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     found = found.select("row", "text", F.flatten(F.array(*spans)).alias("_base"), "_entropy")
     base = F.col("_base")
     other = F.filter(
-        _located(text, F.filter("_entropy", lambda v: v.rlike("[0-9]")), len(FORMS)),
+        _located(text, F.col("_entropy"), len(FORMS)),
         lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])) & _random(s["value"]),
     )
     kinds = F.array(*(F.lit(k) for k, *_ in FORMS), F.lit("entropy"))
