@@ -7,9 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsni.llm.collocations import collocations
 from flowsni.llm.decontamination import contained_items
 from flowsni.llm.exact_dedup import exact_duplicates
 from flowsni.llm.language import fit_language_model, language_of
+from flowsni.llm.lexical_search import ranked_documents
 from flowsni.llm.line_dedup import repeated_lines
 from flowsni.llm.near_dedup import near_duplicates
 from flowsni.llm.packing import pack_documents
@@ -109,3 +111,13 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def find_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line that repeats an earlier line of the corpus, exactly or but for two characters."""
     return repeated_lines(read_table(spark, folder, "documents"))
+
+
+def search_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to look for leaks that share its words only."""
+    return ranked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most, such as names and boilerplate."""
+    return collocations(read_table(spark, folder, "documents"))
