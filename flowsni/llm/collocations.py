@@ -5,67 +5,29 @@ phrases and their negative border: every phrase that was not proposed although t
 If a phrase of the border turns out to be frequent, longer ones that hold it may be too, and a further pass
 counts those, until nothing is missing. The sample therefore decides how much work is done, never the result.
 
-Tasks know the proposed phrases by a bitmap of fixed size. Phrases that share a bit with a proposed one are
-counted for nothing; none is missed.
+Tasks know phrases by a bitmap of fixed size. Phrases that share a bit with a proposed one are counted for
+nothing; none is missed. Up to there, phrases travel as hashes; a last pass counts the frequent ones by name.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsni.llm.texts import saved
+from flowsni.llm.word_hashes import hashed_words, mixed
 
 #: What separates pieces of a text; phrases lie within one. 255 occurs in no UTF-8 text.
 PIECE_ENDS = bytes.maketrans(b".,;:!?\x0a\x0b\x0c\x0d", b"\xff" * 10)
 #: Bits of the bitmap of known phrases, as a power of two: 16 MB.
 BITS = 27
-#: Words handled at once, phrases a task holds before it passes them on, words it remembers.
-STEP, HELD, VOCABULARY = 1 << 19, 1 << 21, 1 << 20
-_ODD, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * _MIX
-    return x ^ (x >> np.uint64(29))
-
-
-class Vocabulary(dict):
-    """A number for every word, in order of their first use; 0 stands between pieces."""
-
-    def __init__(self) -> None:
-        super().__init__({b"\xff": 0})
-        self.words = [b""]
-        self._codes = np.zeros(1, np.uint64)
-
-    def __missing__(self, word: bytes) -> int:
-        number = self[word] = len(self.words)
-        self.words.append(word)
-        return number
-
-    def codes(self) -> np.ndarray:
-        """A hash of every word, equal in all tasks."""
-        new = b"".join(blake2b(w, digest_size=8).digest() for w in self.words[len(self._codes) :])
-        self._codes = np.concatenate([self._codes, np.frombuffer(new, "<u8")])
-        return self._codes
-
-    def numbers(self, text: bytes | None) -> np.ndarray:
-        """The words of a UTF-8 text, ASCII letters in lower case, ended by 0."""
-        rest, at, parts = (text or b"").lower().translate(PIECE_ENDS).replace(b"\xff", b" \xff "), 0, []
-        while at < len(rest):
-            end = rest.find(b" ", at + STEP)
-            end = len(rest) if end < 0 else end
-            found = rest[at:end].split()
-            parts.append(np.fromiter(map(self.__getitem__, found), np.int32, len(found)))
-            at = end
-        return np.concatenate([*parts, np.zeros(1, np.int32)])
+#: Bytes of text taken together, words handled at once, phrases a task holds before it passes them on.
+CHUNK, STEP, HELD = 1 << 22, 1 << 20, 1 << 22
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _known(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -73,120 +35,148 @@ def _known(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
-def phrase_starts(
-    words: np.ndarray, codes: np.ndarray, seeds: np.ndarray, longest: int, known: np.ndarray | None, before: np.ndarray | None,
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Length, starts and keys of the phrases to count among ``words``: single words, and phrases whose first and
-    last words but one are ``known`` phrases; if ``before`` is given, only those it did not let through. Without
-    ``known``, all phrases."""
-    codes, whole = codes[words], words > 0
-    keys = _mixed(codes + seeds)
-    if before is None:
-        yield 1, np.flatnonzero(whole), keys[whole]
-    for n in range(2, longest + 1):
-        if len(keys) < 2:
-            return
-        wanted = whole[:-1] & whole[1:]
+class Words:
+    """The words of several texts, end to end, with the group and the piece of each."""
+
+    def __init__(self, texts: list[bytes | None], groups: list[int]):
+        whole = [(t or b"").lower().translate(PIECE_ENDS) for t in texts]
+        self._text = b"\xff".join(whole)
+        self.hashes, self._starts, self._ends = hashed_words(self._text, b" \t\xff")
+        self.pieces = np.cumsum(np.frombuffer(self._text, np.uint8) == 255, dtype=np.int64)[self._starts]
+        begins = np.cumsum([0, *(len(t) + 1 for t in whole[:-1])])
+        self.groups = np.array(groups, np.int64)[np.searchsorted(begins, self._starts, "right") - 1]
+
+    def phrase(self, start: int, length: int) -> str:
+        return b" ".join(self._text[self._starts[start] : self._ends[start + length - 1]].split()).decode()
+
+    def phrases(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Place, and for each length from 1 the keys of the phrases that start from there on and whether they
+        lie in one piece. Later lengths have one phrase less."""
+        seeds = mixed((self.groups + 1).astype(np.uint64) * _ODD)
+        for at in range(0, len(self.hashes), STEP):
+            here = slice(at, at + STEP + longest - 1)
+            hashes, pieces = self.hashes[here], self.pieces[here]
+            keys = mixed(hashes + seeds[here])
+            rows = [(keys, np.ones(len(keys), bool))]
+            for n in range(2, min(longest, len(hashes)) + 1):
+                keys = mixed(keys[:-1] * _ODD + hashes[n - 1 :])
+                rows.append((keys, pieces[n - 1 :] == pieces[: len(keys)]))
+            yield at, rows
+
+
+def border(rows: list[tuple[np.ndarray, np.ndarray]], known: np.ndarray | None, before: np.ndarray | None) -> np.ndarray:
+    """The keys of the phrases to count: single words, and phrases that are ``known`` but for their first word and
+    but for their last. If ``before`` is given, only those it did not let through. Without ``known``, all phrases."""
+    found = [rows[0][0][:STEP]] if before is None else []
+    for (shorter, _), (keys, whole) in zip(rows, rows[1:], strict=False):
+        wanted = whole
         if known is not None:
-            ok = _known(known, keys)
-            wanted &= ok[:-1] & ok[1:]
+            ok = _known(known, shorter)
+            wanted = wanted & ok[:-1] & ok[1:]
         if before is not None:
-            ok = _known(before, keys)
-            wanted &= ~(ok[:-1] & ok[1:])
-        whole = whole[:-1] & whole[1:]
-        keys = _mixed(keys[:-1] * _ODD + codes[n - 1 :])
-        starts = np.flatnonzero(wanted)
-        yield n, starts, keys[starts]
+            ok = _known(before, shorter)
+            wanted = wanted & ~(ok[:-1] & ok[1:])
+        found.append(keys[:STEP][wanted[:STEP]])
+    return np.concatenate([np.zeros(0, np.uint64), *found])
 
 
-def _summed(held: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-    """Phrases with equal keys as one, with the sum of their counts."""
-    keys, counts, phrases = (np.concatenate(x) for x in zip(*held, strict=True))
+def _summed(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys once each, with the sum of their counts."""
+    keys, counts = (np.concatenate(x) for x in zip(*held, strict=True))
     order = np.argsort(keys)
-    ranked = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])) if len(ranked) else np.zeros(0, int)
-    counts = np.add.reduceat(counts[order], first) if len(first) else counts
-    return ranked[first], counts, phrases[order[first]]
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([keys[:1] == keys[:1], keys[1:] != keys[:-1]]))
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
+
+
+def _in_words(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[Words]:
+    """The words of all texts in chunks; groups are their places in ``names``."""
+    places = {name: i for i, name in enumerate(names)}
+    texts, groups, size = [], [], 0
+    for batch in batches:
+        for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist(), strict=True):
+            texts.append(text)
+            groups.append(places[lang])
+            size += len(text or b"")
+            if size >= CHUNK:
+                yield Words(texts, groups)
+                texts, groups, size = [], [], 0
+    if texts:
+        yield Words(texts, groups)
+
+
+def _border_counts(docs: DataFrame, names: list[str], longest: int, known: np.ndarray | None, before: np.ndarray | None = None) -> DataFrame:
+    """How often the phrases that are to be counted occur: ``key`` and ``n``."""
+    shared = docs.sparkSession.sparkContext.broadcast((known, before))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def passed_on() -> pa.RecordBatch:
+            keys, counts = held.pop()
+            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
+
+        for words in _in_words(batches, names):
+            for _, rows in words.phrases(longest):
+                held.append(np.unique(border(rows, *shared.value), return_counts=True))
+                if sum(len(k) for k, _ in held) > HELD:
+                    held[:] = [_summed(held)]
+                    if len(held[0][0]) > HELD // 2:
+                        yield passed_on()
+        if held:
+            held[:] = [_summed(held)]
+            yield passed_on()
 
+    return docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
-def _phrase_counts(docs: DataFrame, longest: int, known: np.ndarray | None, before: np.ndarray | None = None) -> DataFrame:
-    """How often each phrase that is to be counted occurs in each group: ``lang``, ``phrase``, its ``key`` and ``n``.
-    In the first pass, the row without a phrase has the group's number of words."""
-    shared = docs.sparkSession.sparkContext.broadcast((known, before))
+
+def _named_counts(docs: DataFrame, names: list[str], longest: int, frequent: np.ndarray) -> DataFrame:
+    """How often each phrase in the bitmap ``frequent`` occurs in its group: ``lang``, ``phrase`` and ``n``. The row
+    without a phrase has the group's number of words."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, before = shared.value
-        vocabulary, groups, totals = Vocabulary(), Vocabulary(), {}
-        held: list[tuple[np.ndarray, ...]] = []
+        totals = np.zeros(len(names), np.int64)
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        texts: dict[int, tuple[str, str | None]] = {}  # language and phrase of each key
+        known = np.zeros(0, np.uint64)
 
         def passed_on() -> pa.RecordBatch:
-            """The phrases held so far; ``phrases`` has the group and up to ``longest`` words of each."""
-            keys, counts, phrases = _summed(held)
-            held.clear()
-            words, order = pa.array(vocabulary.words, pa.binary()).cast(pa.string()), np.argsort((phrases[:, 1:] > 0).sum(1), kind="stable")
-            keys, counts, phrases = keys[order], counts[order], phrases[order]
-            lengths, texts = (phrases[:, 1:] > 0).sum(1), []
-            for n in range(1, longest + 1):
-                own = phrases[lengths == n]
-                texts += pc.binary_join_element_wise(*(words.take(pa.array(own[:, i + 1])) for i in range(n)), " ").to_pylist() if len(own) else []
-            names = pa.array(groups.words, pa.binary()).cast(pa.string())
+            keys, counts = _summed(held)
+            found = [texts[k] for k in keys.tolist()] + [(name, None) for name in names]
+            counts = np.concatenate([counts, totals])
+            totals[:] = 0
             return pa.RecordBatch.from_arrays(
-                [names.take(pa.array(phrases[:, 0])), pa.array(texts, pa.string()), pa.array(keys.view(np.int64)), pa.array(counts)],
-                names=["lang", "phrase", "key", "n"],
+                [pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.string()), pa.array(counts)],
+                names=["lang", "phrase", "n"],
             )
 
-        def take(words: np.ndarray, of: np.ndarray) -> None:
-            codes, seeds = vocabulary.codes(), groups.codes()
-            for at in range(0, len(words), STEP):
-                part, group = words[at : at + STEP + longest - 1], of[at : at + STEP + longest - 1]
-                for n, starts, keys in phrase_starts(part, codes, seeds[group], longest, known, before):
-                    own = starts < STEP
-                    starts, keys = starts[own], keys[own]
-                    phrases = np.zeros((len(starts), longest + 1), np.int32)
-                    phrases[:, 0] = group[starts]
-                    for i in range(n):
-                        phrases[:, i + 1] = part[starts + i]
-                    held.append(_summed([(keys, np.ones(len(keys), np.int64), phrases)]))
-
-        def waiting() -> int:
-            return sum(len(x[0]) for x in held)
-
-        for batch in batches:
-            words, of, size = [], [], 0
-            texts, langs = batch.column("text").to_pylist(), batch.column("lang").to_pylist()
-            for i, (text, lang) in enumerate(zip(texts, langs, strict=True)):
-                found, group = vocabulary.numbers(text), groups[lang.encode()]
-                totals[group] = totals.get(group, 0) + int(np.count_nonzero(found))
-                words.append(found)
-                of.append(np.full(len(found), group, np.int32))
-                size += len(found)
-                if size >= STEP or i == len(texts) - 1:
-                    take(np.concatenate(words), np.concatenate(of))
-                    words, of, size = [], [], 0
-                    if waiting() > HELD:
-                        held[:] = [_summed(held)]
-                    if waiting() > HELD // 2 or len(vocabulary) > VOCABULARY:
-                        yield passed_on()
-                        if len(vocabulary) > VOCABULARY:
-                            vocabulary = Vocabulary()
+        for words in _in_words(batches, names):
+            totals += np.bincount(words.groups, minlength=len(names))
+            for at, rows in words.phrases(longest):
+                for n, (keys, whole) in enumerate(rows, 1):
+                    starts = np.flatnonzero(whole[:STEP] & _known(shared.value, keys[:STEP]))
+                    keys, first, counts = np.unique(keys[starts], return_index=True, return_counts=True)
+                    held.append((keys, counts))
+                    new = np.flatnonzero(~np.isin(keys, known, assume_unique=True))
+                    for key, start in zip(keys[new].tolist(), (starts[first[new]] + at).tolist(), strict=True):
+                        texts[key] = names[words.groups[start]], words.phrase(start, n)
+                    known = np.union1d(known, keys[new])
+            if sum(len(k) for k, _ in held) > HELD:
+                held[:] = [_summed(held)]
+            if len(texts) > HELD // 4:
+                yield passed_on()
+                held, texts, known = [], {}, known[:0]
         if held:
             yield passed_on()
-        if before is None and totals:
-            names = [groups.words[g].decode() for g in totals]
-            nothing = [None] * len(names)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names), pa.array(nothing, pa.string()), pa.array(nothing, pa.int64()), pa.array(list(totals.values()))],
-                names=["lang", "phrase", "key", "n"],
-            )
 
-    counts = docs.mapInArrow(count, "lang string, phrase string, key long, n long")
-    return counts.groupBy("lang", "phrase", "key").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def _bitmap(phrases: DataFrame) -> np.ndarray:
     """The bitmap of the phrases' keys, put together from parts of 4096 bytes."""
     place = F.shiftrightunsigned("key", 64 - BITS) + 1
-    parts = phrases.where("key IS NOT NULL").groupBy(F.bitmap_bucket_number(place).alias("part"))
+    parts = phrases.groupBy(F.bitmap_bucket_number(place).alias("part"))
     bitmap = np.zeros(1 << (BITS - 3), np.uint8)
     for r in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toLocalIterator():
         at = (r["part"] - 1) * 4096
@@ -196,17 +186,16 @@ def _bitmap(phrases: DataFrame) -> np.ndarray:
 
 def frequent_phrases(docs: DataFrame, fewest: int, longest: int, sampled: float) -> DataFrame:
     """All phrases of up to ``longest`` words that occur at least ``fewest`` times in their group, counted exactly,
-    as ``lang``, ``phrase``, ``key`` and ``n``, and for each group a row without a phrase that has its number of words."""
-    frequent = F.col("phrase").isNull() | (F.col("n") >= fewest)
-    proposed = _phrase_counts(docs.sample(sampled, seed=1), longest, None).where(F.col("n") >= max(2, fewest * sampled / 2))
-    known = _bitmap(proposed)
-    passes = [saved(_phrase_counts(docs, longest, known).where(frequent), "phrases")]
-    while True:
-        grown = known | _bitmap(passes[-1])
-        if (grown == known).all():
-            return reduce(DataFrame.union, passes)
-        passes.append(saved(_phrase_counts(docs, longest, grown, known).where(frequent), "phrases"))
+    as ``lang``, ``phrase`` and ``n``, and for each group a row without a phrase that has its number of words."""
+    names = sorted(r["lang"] for r in docs.select("lang").distinct().collect())  # one per language
+    proposed = _border_counts(docs.sample(sampled, seed=1), names, longest, None)
+    known = _bitmap(proposed.where(F.col("n") >= max(2, fewest * sampled / 2)))
+    frequent = _bitmap(_border_counts(docs, names, longest, known).where(F.col("n") >= fewest))
+    while (frequent & ~known).any():
+        grown = known | frequent
+        frequent |= _bitmap(_border_counts(docs, names, longest, grown, known).where(F.col("n") >= fewest))
         known = grown
+    return _named_counts(docs, names, longest, frequent).where(F.col("phrase").isNull() | (F.col("n") >= fewest))
 
 
 def collocations(

@@ -46,7 +46,7 @@ def brute(rows: list, fewest: int, longest: int = 4, top: int = 2000) -> list[tu
 def rows_with_phrases() -> list:
     """Words drawn at random with fixed phrases among them, odd blanks and signs, nulls and repeated rows."""
     rng = random.Random(1)
-    words = ["Über", "über", "ÜBER", "New", "york", "of", "the", "a\x00b", "x", *(f"w{i}" for i in range(12))]
+    words = ["Über", "über", "ÜBER", "New", "york", "of", "the", "a\x00b", "x", "en", "de", *(f"w{i}" for i in range(12))]
     phrases = ["New York city hall", "once upon a time", "x x x x x", "new\tYork"]
     rows: list = []
     for _ in range(400):
