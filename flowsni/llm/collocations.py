@@ -2,8 +2,9 @@
 
 A sample of the documents proposes frequent phrases. One pass over all documents then counts exactly the proposed
 phrases and their negative border: every phrase that was not proposed although the phrases it consists of were.
-If a phrase of the border turns out to be frequent, longer ones that hold it may be too, and a further pass
-counts those, until nothing is missing. The sample therefore decides how much work is done, never the result.
+If a phrase of the border turns out to be frequent, longer ones that hold it may be too. An expansion pass counts
+those, and at once all that could follow from them, after which nothing is missing. The sample therefore decides
+how much work is done, never the result.
 
 Tasks know phrases by a bitmap of fixed size. Phrases that share a bit with a proposed one are counted for
 nothing; none is missed. Up to there, phrases travel as hashes; a last pass counts the frequent ones by name.
@@ -66,16 +67,20 @@ class Words:
 
 def border(rows: list[tuple[np.ndarray, np.ndarray]], known: np.ndarray | None, before: np.ndarray | None) -> np.ndarray:
     """The keys of the phrases to count: single words, and phrases that are ``known`` but for their first word and
-    but for their last. If ``before`` is given, only those it did not let through. Without ``known``, all phrases."""
+    but for their last. Without ``known``, all phrases. If ``before`` is given, only what it did not let through,
+    and whatever may follow from that: phrases whose parts are known or counted in the same pass."""
     found = [rows[0][0][:STEP]] if before is None else []
+    counted = np.zeros(len(rows[0][0]), bool)
     for (shorter, _), (keys, whole) in zip(rows, rows[1:], strict=False):
         wanted = whole
         if known is not None:
-            ok = _known(known, shorter)
+            ok = _known(known, shorter) | counted
             wanted = wanted & ok[:-1] & ok[1:]
         if before is not None:
             ok = _known(before, shorter)
-            wanted = wanted & ~(ok[:-1] & ok[1:])
+            wanted = counted = wanted & ~(ok[:-1] & ok[1:])
+        else:
+            counted = np.zeros(len(keys), bool)
         found.append(keys[:STEP][wanted[:STEP]])
     return np.concatenate([np.zeros(0, np.uint64), *found])
 
@@ -158,10 +163,11 @@ def _named_counts(docs: DataFrame, names: list[str], longest: int, frequent: np.
                     starts = np.flatnonzero(whole[:STEP] & _known(shared.value, keys[:STEP]))
                     keys, first, counts = np.unique(keys[starts], return_index=True, return_counts=True)
                     held.append((keys, counts))
-                    new = np.flatnonzero(~np.isin(keys, known, assume_unique=True))
+                    near = np.searchsorted(known, keys)
+                    new = np.flatnonzero(np.append(known, np.uint64(0))[near] != keys)
                     for key, start in zip(keys[new].tolist(), (starts[first[new]] + at).tolist(), strict=True):
                         texts[key] = names[words.groups[start]], words.phrase(start, n)
-                    known = np.union1d(known, keys[new])
+                    known = np.sort(np.concatenate([known, keys[new]]))
             if sum(len(k) for k, _ in held) > HELD:
                 held[:] = [_summed(held)]
             if len(texts) > HELD // 4:
@@ -191,10 +197,9 @@ def frequent_phrases(docs: DataFrame, fewest: int, longest: int, sampled: float)
     proposed = _border_counts(docs.sample(sampled, seed=1), names, longest, None)
     known = _bitmap(proposed.where(F.col("n") >= max(2, fewest * sampled / 2)))
     frequent = _bitmap(_border_counts(docs, names, longest, known).where(F.col("n") >= fewest))
-    while (frequent & ~known).any():
-        grown = known | frequent
-        frequent |= _bitmap(_border_counts(docs, names, longest, grown, known).where(F.col("n") >= fewest))
-        known = grown
+    if (frequent & ~known).any():
+        more = _border_counts(docs, names, longest, known | frequent, known)
+        frequent |= _bitmap(more.where(F.col("n") >= fewest))
     return _named_counts(docs, names, longest, frequent).where(F.col("phrase").isNull() | (F.col("n") >= fewest))
 
 
