@@ -20,22 +20,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsni.llm.texts import saved
-from flowsni.llm.word_hashes import hashed_words, mixed
+from flowsni.llm.word_hashes import bitmap_of, hashed_words, in_bitmap, mixed
 
 #: What separates pieces of a text; phrases lie within one. 255 occurs in no UTF-8 text.
 PIECE_ENDS = bytes.maketrans(b".,;:!?\x0a\x0b\x0c\x0d", b"\xff" * 10)
-#: Bits of the bitmap of known phrases, as a power of two: 16 MB.
-BITS = 27
 #: Bytes of text taken together, words handled at once, phrases a task holds before it passes them on.
 CHUNK, STEP, HELD = 1 << 22, 1 << 20, 1 << 22
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _known(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = keys >> np.uint64(64 - BITS)
-    return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
-
-
 class Words:
     """The words of several texts, end to end, with the group and the piece of each."""
 
@@ -74,10 +67,10 @@ def border(rows: list[tuple[np.ndarray, np.ndarray]], known: np.ndarray | None,
     for (shorter, _), (keys, whole) in zip(rows, rows[1:], strict=False):
         wanted = whole
         if known is not None:
-            ok = _known(known, shorter) | counted
+            ok = in_bitmap(known, shorter) | counted
             wanted = wanted & ok[:-1] & ok[1:]
         if before is not None:
-            ok = _known(before, shorter)
+            ok = in_bitmap(before, shorter)
             wanted = counted = wanted & ~(ok[:-1] & ok[1:])
         else:
             counted = np.zeros(len(keys), bool)
@@ -160,7 +153,7 @@ def _named_counts(docs: DataFrame, names: list[str], longest: int, frequent: np.
             totals += np.bincount(words.groups, minlength=len(names))
             for at, rows in words.phrases(longest):
                 for n, (keys, whole) in enumerate(rows, 1):
-                    starts = np.flatnonzero(whole[:STEP] & _known(shared.value, keys[:STEP]))
+                    starts = np.flatnonzero(whole[:STEP] & in_bitmap(shared.value, keys[:STEP]))
                     keys, first, counts = np.unique(keys[starts], return_index=True, return_counts=True)
                     held.append((keys, counts))
                     near = np.searchsorted(known, keys)
@@ -179,27 +172,16 @@ def _named_counts(docs: DataFrame, names: list[str], longest: int, frequent: np.
     return docs.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """The bitmap of the phrases' keys, put together from parts of 4096 bytes."""
-    place = F.shiftrightunsigned("key", 64 - BITS) + 1
-    parts = phrases.groupBy(F.bitmap_bucket_number(place).alias("part"))
-    bitmap = np.zeros(1 << (BITS - 3), np.uint8)
-    for r in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toLocalIterator():
-        at = (r["part"] - 1) * 4096
-        bitmap[at : at + 4096] = np.frombuffer(r["bits"], np.uint8)
-    return bitmap
-
-
 def frequent_phrases(docs: DataFrame, fewest: int, longest: int, sampled: float) -> DataFrame:
     """All phrases of up to ``longest`` words that occur at least ``fewest`` times in their group, counted exactly,
     as ``lang``, ``phrase`` and ``n``, and for each group a row without a phrase that has its number of words."""
     names = sorted(r["lang"] for r in docs.select("lang").distinct().collect())  # one per language
     proposed = _border_counts(docs.sample(sampled, seed=1), names, longest, None)
-    known = _bitmap(proposed.where(F.col("n") >= max(2, fewest * sampled / 2)))
-    frequent = _bitmap(_border_counts(docs, names, longest, known).where(F.col("n") >= fewest))
+    known = bitmap_of(proposed.where(F.col("n") >= max(2, fewest * sampled / 2)), "key")
+    frequent = bitmap_of(_border_counts(docs, names, longest, known).where(F.col("n") >= fewest), "key")
     if (frequent & ~known).any():
         more = _border_counts(docs, names, longest, known | frequent, known)
-        frequent |= _bitmap(more.where(F.col("n") >= fewest))
+        frequent |= bitmap_of(more.where(F.col("n") >= fewest), "key")
     return _named_counts(docs, names, longest, frequent).where(F.col("phrase").isNull() | (F.col("n") >= fewest))
 
 

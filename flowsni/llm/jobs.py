@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flowsni.llm.collocations import collocations
 from flowsni.llm.decontamination import contained_items
 from flowsni.llm.exact_dedup import exact_duplicates
+from flowsni.llm.jaccard_join import jaccard_components
 from flowsni.llm.language import fit_language_model, language_of
 from flowsni.llm.lexical_search import ranked_documents
 from flowsni.llm.line_dedup import repeated_lines
@@ -121,3 +122,8 @@ def search_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 phrases of each language whose words belong together most, such as names and boilerplate."""
     return collocations(read_table(spark, folder, "documents"))
+
+
+def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents joined by links between those that share 85 % of their sequences of four words."""
+    return jaccard_components(read_table(spark, folder, "documents"))

@@ -1,8 +1,10 @@
-"""Hashes of all words of many texts at once, without an object for each word."""
+"""Hashes of all words of many texts at once, without an object for each word, and bitmaps of such hashes."""
 
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 #: A random number for each byte, and the base of the powers by which places in a word are told apart.
@@ -46,3 +48,24 @@ def hashed_words(text: bytes, separators: bytes) -> tuple[np.ndarray, np.ndarray
         hashes[at:until] = mixed((sums[ends[at:until] - first] - sums[begin]) * inverse[begin])
         at = until
     return hashes, starts, ends
+
+
+#: Bits of a bitmap of hashes, as a power of two: 16 MB, whatever the number of hashes.
+BITS = 27
+
+
+def bitmap_of(rows: DataFrame, key: str | Column) -> np.ndarray:
+    """A bitmap with a bit for each 64-bit ``key``, put together from parts of 4096 bytes."""
+    place = F.shiftrightunsigned(key, 64 - BITS) + 1
+    parts = rows.groupBy(F.bitmap_bucket_number(place).alias("part"))
+    bitmap = np.zeros(1 << (BITS - 3), np.uint8)
+    for r in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toLocalIterator():
+        at = (r["part"] - 1) * 4096
+        bitmap[at : at + 4096] = np.frombuffer(r["bits"], np.uint8)
+    return bitmap
+
+
+def in_bitmap(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the bit of each key is set: always if the key was given, rarely if not."""
+    at = keys >> np.uint64(64 - BITS)
+    return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
