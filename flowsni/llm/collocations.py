@@ -25,7 +25,7 @@ from flowsni.llm.word_hashes import bitmap_of, hashed_words, in_bitmap, mixed
 #: What separates pieces of a text; phrases lie within one. 255 occurs in no UTF-8 text.
 PIECE_ENDS = bytes.maketrans(b".,;:!?\x0a\x0b\x0c\x0d", b"\xff" * 10)
 #: Bytes of text taken together, words handled at once, phrases a task holds before it passes them on.
-CHUNK, STEP, HELD = 1 << 22, 1 << 20, 1 << 22
+CHUNK, STEP, HELD = 1 << 21, 1 << 19, 1 << 21
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
