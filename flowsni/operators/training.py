@@ -26,7 +26,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from flowsni.operators.scoring import DenseNetwork
 
@@ -34,6 +33,8 @@ from flowsni.operators.scoring import DenseNetwork
 CHUNK = 1 << 16
 # Rows that a task holds at a time; more rows are trained on block by block.
 MAX_SHARD_ROWS = 2_000_000
+# Parameters updated at once, few enough for the cache.
+UPDATE_PART = 1 << 15
 # Adam constants (the common defaults).
 ADAM_BETA1, ADAM_BETA2, ADAM_EPS = 0.9, 0.999, 1e-7
 
@@ -209,6 +210,36 @@ class ShardResult:
     n_seen: int
 
 
+def update(
+    theta: np.ndarray, m: np.ndarray | None, v: np.ndarray | None, g: np.ndarray, tmp: np.ndarray, cfg: TrainConfig, t: int
+) -> None:
+    """Apply the gradient of step ``t``, part by part, so that a part stays in the processor's cache
+    through all operations on it."""
+    for at in range(0, len(theta), len(tmp)):
+        part = slice(at, at + len(tmp))
+        theta_p, g_p = theta[part], g[part]
+        tmp_p = tmp[: len(g_p)]
+        if cfg.optimizer == "sgd":
+            np.multiply(g_p, np.float32(cfg.learning_rate / (1.0 + t * cfg.decay)), out=tmp_p)
+            theta_p -= tmp_p
+            continue
+        # m += (1 - b1)(g - m); v += (1 - b2)(g^2 - v); theta -= lr_t m / (sqrt(v) + eps)
+        m_p, v_p = m[part], v[part]
+        np.subtract(g_p, m_p, out=tmp_p)
+        tmp_p *= np.float32(1 - ADAM_BETA1)
+        m_p += tmp_p
+        np.multiply(g_p, g_p, out=tmp_p)
+        tmp_p -= v_p
+        tmp_p *= np.float32(1 - ADAM_BETA2)
+        v_p += tmp_p
+        lr = cfg.learning_rate * math.sqrt(1 - ADAM_BETA2 ** (t + 1)) / (1 - ADAM_BETA1 ** (t + 1))
+        np.sqrt(v_p, out=tmp_p)
+        tmp_p += np.float32(ADAM_EPS)
+        np.divide(m_p, tmp_p, out=tmp_p)
+        tmp_p *= np.float32(lr)
+        theta_p -= tmp_p
+
+
 def train_shard(
     x: np.ndarray,
     y: np.ndarray,
@@ -234,10 +265,9 @@ def train_shard(
         return ShardResult(theta, m, v, 0.0, 0, 0, 0)
     order, ordered = None, -1
     loss_sum, right, seen = 0.0, 0, 0
-    # Buffers reused by every step: the gradient and one scratch vector (no per-step allocation
-    # of model-sized arrays).
+    # Buffers reused by every step: the gradient, and a scratch vector for one part of the model.
     g = np.empty_like(theta)
-    tmp = np.empty_like(theta)
+    tmp = np.empty(min(len(theta), UPDATE_PART), theta.dtype)
     for t in range(step0, step0 + n_steps):
         if t // pass_steps != ordered:
             ordered = t // pass_steps
@@ -247,24 +277,7 @@ def train_shard(
         loss_sum += loss
         right += r
         seen += len(idx)
-        if cfg.optimizer == "sgd":
-            np.multiply(g, np.float32(cfg.learning_rate / (1.0 + t * cfg.decay)), out=tmp)
-            theta -= tmp
-        else:
-            # m += (1 - b1)(g - m); v += (1 - b2)(g^2 - v); theta -= lr_t m / (sqrt(v) + eps)
-            np.subtract(g, m, out=tmp)
-            tmp *= np.float32(1 - ADAM_BETA1)
-            m += tmp
-            np.multiply(g, g, out=tmp)
-            tmp -= v
-            tmp *= np.float32(1 - ADAM_BETA2)
-            v += tmp
-            lr = cfg.learning_rate * math.sqrt(1 - ADAM_BETA2 ** (t + 1)) / (1 - ADAM_BETA1 ** (t + 1))
-            np.sqrt(v, out=tmp)
-            tmp += np.float32(ADAM_EPS)
-            np.divide(m, tmp, out=tmp)
-            tmp *= np.float32(lr)
-            theta -= tmp
+        update(theta, m, v, g, tmp, cfg, t)
     return ShardResult(theta, m, v, loss_sum, n_steps, right, seen)
 
 
@@ -394,35 +407,25 @@ def shard_examples(
     return blocks, max(sizes)
 
 
-_SHARD_SCHEMA = T.StructType(
-    [
-        T.StructField("chunk", T.IntegerType()),
-        T.StructField("weight", T.DoubleType()),
-        T.StructField("loss_sum", T.DoubleType()),
-        T.StructField("n_batches", T.LongType()),
-        T.StructField("n_right", T.LongType()),
-        T.StructField("n_seen", T.LongType()),
-        T.StructField("values", T.BinaryType()),
-    ]
+#: What a shard reports of each network: its parameters in chunks, weighted by the shard's rows, and in the
+#: first chunk's row what it has seen.
+_SHARD_SCHEMA = (
+    "network int, chunk int, weight double, loss_sum double, n_batches long, n_right long, n_seen long, values binary"
 )
+_SHARD_COLUMNS = [c.split()[0] for c in _SHARD_SCHEMA.split(", ")]
 
 
 def _round(
     spark: SparkSession,
     shards: DataFrame,
-    state: TrainState,
+    states: Sequence[TrainState],
     n_features: int,
     pass_steps: int,
     n_steps: int,
-) -> tuple[np.ndarray, float, int, int, int]:
-    """One averaging round; returns the new vector and the round's loss sum, batches, right
-    predictions and rows seen."""
-    sc = spark.sparkContext
-    shipped = sc.broadcast(state.vector())
-    cfg, sizes, step0 = state.config, state.sizes, state.step
-    local_batch = cfg.batch_size // cfg.shards
-    p = len(state.theta)
-    adam = state.m is not None
+) -> list[tuple[np.ndarray, float, int, int, int]]:
+    """One averaging round, in which every network is trained on the same rows; returns for each the new
+    vector and the round's loss sum, batches, right predictions and rows seen."""
+    shipped = spark.sparkContext.broadcast([(s.vector(), s.config, s.sizes, s.step, s.m is not None) for s in states])
     xcols = [f"x{i}" for i in range(n_features)]
 
     def run(batches):
@@ -430,54 +433,42 @@ def _round(
 
         frames = list(batches)
         pdf = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=["_h", *xcols, "_y"])
+        if not len(pdf):
+            return
         pdf = pdf.sort_values("_h", kind="stable")
         x = pdf[xcols].to_numpy(dtype=np.float32)
         y = pdf["_y"].to_numpy(dtype=np.int64)
-        vec = shipped.value
-        theta = vec[:p]
-        m = vec[p: 2 * p] if adam else None
-        v = vec[2 * p: 3 * p] if adam else None
         shard = TaskContext.get().partitionId()
-        r = train_shard(x, y, theta, m, v, cfg, sizes, step0, n_steps, local_batch, pass_steps, shard)
-        if r.n_seen == 0 and len(y) == 0:
-            return
-        out = np.concatenate([r.theta] + ([r.m, r.v] if adam else [])).astype(np.float64) * len(y)
-        n_chunks = math.ceil(len(out) / CHUNK)
-        rows = []
-        for c in range(n_chunks):
-            first = c == 0
-            rows.append(
-                (c, float(len(y)), r.loss_sum if first else 0.0, r.n_batches if first else 0,
-                 r.right if first else 0, r.n_seen if first else 0, out[c * CHUNK: (c + 1) * CHUNK].tobytes())
-            )
-        yield pd.DataFrame(rows, columns=[f.name for f in _SHARD_SCHEMA.fields])
+        for network, (vec, cfg, sizes, step, adam) in enumerate(shipped.value):
+            theta, *moments = np.split(vec, 3) if adam else (vec, None, None)
+            local_batch = cfg.batch_size // cfg.shards
+            r = train_shard(x, y, theta, *moments, cfg, sizes, step, n_steps, local_batch, pass_steps, shard)
+            out = np.concatenate([r.theta, r.m, r.v]) if adam else r.theta
+            seen, nothing = (r.loss_sum, r.n_batches, r.right, r.n_seen), (0.0, 0, 0, 0)
+            rows = [
+                (network, at // CHUNK, float(len(y)), *(nothing if at else seen), out[at : at + CHUNK].tobytes())
+                for at in range(0, len(out), CHUNK)
+            ]
+            yield pd.DataFrame(rows, columns=_SHARD_COLUMNS)
 
     def average(pdf: pd.DataFrame) -> pd.DataFrame:
         total = float(pdf["weight"].sum())
-        acc = None
-        for b in pdf["values"]:
-            a = np.frombuffer(b, dtype=np.float64)
-            acc = a.copy() if acc is None else acc + a
-        mean = (acc / total).astype(np.float32) if total > 0 else acc.astype(np.float32)
-        return pd.DataFrame(
-            [(int(pdf["chunk"].iloc[0]), total, float(pdf["loss_sum"].sum()), int(pdf["n_batches"].sum()),
-              int(pdf["n_right"].sum()), int(pdf["n_seen"].sum()), mean.tobytes())],
-            columns=[f.name for f in _SHARD_SCHEMA.fields],
-        )
+        mean = sum(np.frombuffer(b, np.float32) * w for b, w in zip(pdf["values"], pdf["weight"], strict=True)) / total
+        sums = pdf[["loss_sum", "n_batches", "n_right", "n_seen"]].sum()
+        row = (*pdf[["network", "chunk"]].iloc[0], total, *sums, mean.astype(np.float32).tobytes())
+        return pd.DataFrame([row], columns=_SHARD_COLUMNS)
 
     try:
-        rows = (
-            shards.mapInPandas(run, _SHARD_SCHEMA)
-            .groupBy("chunk")
-            .applyInPandas(average, _SHARD_SCHEMA)
-            .collect()
-        )
+        trained = shards.mapInPandas(run, _SHARD_SCHEMA).groupBy("network", "chunk")
+        rows = sorted(trained.applyInPandas(average, _SHARD_SCHEMA).collect(), key=lambda r: (r["network"], r["chunk"]))
     finally:
         shipped.destroy()
-    rows = sorted(rows, key=lambda r: r["chunk"])
-    vec = np.concatenate([np.frombuffer(r["values"], dtype=np.float32) for r in rows])
-    first = rows[0]
-    return vec, first["loss_sum"], first["n_batches"], first["n_right"], first["n_seen"]
+    out = []
+    for network in range(len(states)):
+        own = [r for r in rows if r["network"] == network]
+        vec = np.concatenate([np.frombuffer(r["values"], np.float32) for r in own])
+        out.append((vec, own[0]["loss_sum"], own[0]["n_batches"], own[0]["n_right"], own[0]["n_seen"]))
+    return out
 
 
 def fit(
@@ -508,39 +499,71 @@ def fit(
             state = load_state(spark, last)
             if state.sizes != sizes or state.config != cfg:
                 raise ValueError(f"checkpoint {last} was written by a different model or configuration")
-    if state is None:
-        state = new_state(sizes, cfg)
+
+    def keep(states: Sequence[TrainState], records: Sequence[Epoch]) -> None:
+        if on_epoch is not None:
+            on_epoch(records[0])
+        if checkpoint_folder:
+            save_state(spark, states[0], f"{checkpoint_folder.rstrip('/')}/round-{records[0].step:06d}")
+
+    states, histories = _fit_together(
+        examples, [state or new_state(sizes, cfg)], features, label, keys, stop_after_rounds, keep
+    )
+    return states[0], histories[0]
+
+
+def fit_networks(
+    examples: DataFrame, n_classes: int, configs: Sequence[TrainConfig], features: Sequence[str],
+    label: str = "class_id", keys: Sequence[str] = ("flow_id",),
+) -> list[TrainState]:
+    """Train several networks in the same passes over the rows; each becomes what :func:`fit` makes of it alone.
+    Configurations may differ in all but the batches, the shards and when to stop."""
+    plans = {(c.batch_size, c.shards, c.sync_steps, c.epochs, c.iterations) for c in configs}
+    if len(plans) != 1:
+        raise ValueError("networks trained together need the same batches, shards and stop rule")
+    states = [new_state(layer_sizes(len(features), c.hidden, n_classes), c) for c in configs]
+    return _fit_together(examples, states, features, label, keys)[0]
+
+
+def _fit_together(
+    examples: DataFrame, states: list[TrainState], features: Sequence[str], label: str, keys: Sequence[str],
+    stop_after_rounds: int | None = None, on_record: Callable[[Sequence[TrainState], Sequence[Epoch]], None] | None = None,
+) -> tuple[list[TrainState], list[list[Epoch]]]:
+    """Train networks that share batches, shards and stop rule, from the step they are at."""
+    spark, cfg, first = examples.sparkSession, states[0].config, states[0]
     blocks, largest = shard_examples(examples, features, label, keys, cfg.shards)
     if not largest:
         raise ValueError("no training rows")
     pass_steps = math.ceil(largest * cfg.shards / cfg.batch_size)
     epoch_steps = pass_steps * len(blocks)
     total = cfg.iterations if cfg.epochs is None else cfg.epochs * epoch_steps
-    history: list[Epoch] = []
-    sums = np.zeros(4)  # loss, batches, right predictions and rows seen since the last record
-    while state.step < total and len(history) != stop_after_rounds:
-        n_steps = min(cfg.sync_steps, total - state.step)
+    histories: list[list[Epoch]] = [[] for _ in states]
+    sums = np.zeros((len(states), 4))  # loss, batches, right predictions and rows seen since the last record
+    while first.step < total and len(histories[0]) != stop_after_rounds:
+        n_steps = min(cfg.sync_steps, total - first.step)
         if cfg.epochs is not None or len(blocks) > 1:
-            n_steps = min(n_steps, pass_steps - state.step % pass_steps)
-        block = blocks[state.step // pass_steps % len(blocks)]
-        vec, *counts = _round(spark, block, state, len(features), pass_steps, n_steps)
-        state.with_vector(vec)
-        sums += counts
-        state.step += n_steps
-        state.round_no += 1
-        state.epoch = state.step // epoch_steps
-        if cfg.epochs is not None and state.step % epoch_steps:
+            n_steps = min(n_steps, pass_steps - first.step % pass_steps)
+        block = blocks[first.step // pass_steps % len(blocks)]
+        for i, (vec, *counts) in enumerate(_round(spark, block, states, len(features), pass_steps, n_steps)):
+            states[i].with_vector(vec)
+            states[i].step += n_steps
+            states[i].round_no += 1
+            states[i].epoch = states[i].step // epoch_steps
+            sums[i] += counts
+        if cfg.epochs is not None and first.step % epoch_steps:
             continue
-        record = Epoch(
-            step=state.round_no if cfg.epochs is None else state.epoch,
-            loss=float(sums[0] / max(sums[1], 1)),
-            accuracy=float(sums[2] / max(sums[3], 1)),
-            iterations=state.step,
-        )
+        records = [
+            Epoch(
+                step=first.round_no if cfg.epochs is None else first.epoch,
+                loss=float(loss / max(batches, 1)),
+                accuracy=float(right / max(seen, 1)),
+                iterations=first.step,
+            )
+            for loss, batches, right, seen in sums
+        ]
         sums[:] = 0
-        history.append(record)
-        if on_epoch is not None:
-            on_epoch(record)
-        if checkpoint_folder:
-            save_state(spark, state, f"{checkpoint_folder.rstrip('/')}/round-{record.step:06d}")
-    return state, history
+        for history, record in zip(histories, records, strict=True):
+            history.append(record)
+        if on_record is not None:
+            on_record(states, records)
+    return states, histories

@@ -108,6 +108,16 @@ def test_distributed_fit_learns_and_resumes_exactly(spark, tmp_path):
     assert acc > 0.9
 
 
+def test_networks_trained_together_equal_those_trained_alone(spark):
+    train, feats = _examples(spark), [f"f{i}" for i in range(6)]
+    configs = [tr.preset("sgd", hidden=h, learning_rate=0.3, batch_size=64, epochs=2, sync_steps=5) for h in ((32,), (16, 8))]
+    together = tr.fit_networks(train, 3, configs, feats)
+    for cfg, state in zip(configs, together, strict=True):
+        assert np.array_equal(state.theta, tr.fit(train, 3, cfg, feats)[0].theta)
+    with pytest.raises(ValueError):
+        tr.fit_networks(train, 3, [configs[0], tr.preset("adam")], feats)
+
+
 def test_state_and_model_round_trip(spark, tmp_path):
     cfg = tr.preset("adam", hidden=(8, 4), epochs=1)
     state = tr.new_state(tr.layer_sizes(6, cfg.hidden, 5), cfg)
