@@ -14,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsni.functions import all_valid, draw, has_name
+from flowsni.functions import all_valid, counter_from_text, draw, has_name
 from flowsni.operators.encoding import encode_labels as encode_with, scale_features
 from flowsni.operators.flows import valid_flows
 from flowsni.operators.sampling import assign_split, balance_bernoulli
@@ -27,7 +27,8 @@ from flowsni.plans.flow_reports import fit_flow_profile
 from flowsni.plans.log_jobs import flow_log_lines
 from flowsni.plans.model_reports import score_frame
 from flowsni.schema import DEFAULT_SEED, FEATURES, LABEL
-from flowsni.sources.datasets import read_dataset, read_dataset_profile
+from flowsni.sources.datasets import read_dataset, read_dataset_profile, write_dataset
+from flowsni.sources.flow_csv import read_flow_csv
 from flowsni.sources.flow_logs import classified_lines, good_flows, read_log_files
 from flowsni.sources.profiles import Profile, read_profile, write_profile
 from flowsni.sources.reports import report_frame, write_report
@@ -143,21 +144,39 @@ def train_from_dataset(
     if dataset is None:
         dataset = f"{run}/dataset"
         prepare_dataset(spark, folder, top_n=10, output=dataset)
+    return _train_on_dataset(spark, dataset, epochs, run).select("n_train", "n_evaluated", "n_classes", "accuracy")
+
+
+def _train_on_dataset(spark: SparkSession, dataset: str, epochs: int, run: str, cfg: TrainConfig | None = None) -> DataFrame:
+    """Train on a stored dataset's train rows, write the history and the model, and report on the test rows."""
     profile = read_dataset_profile(spark, dataset)
     train = read_dataset(spark, dataset, "train")
-    state, history = train_network(train, profile.n_classes, preset("adam", epochs=epochs), ["flow_id"])
+    state, history = train_network(train, profile.n_classes, cfg or preset("adam", epochs=epochs), ["flow_id"])
     history_frame(spark, history).coalesce(1).write.parquet(f"{run}/history")
-    test = read_dataset(spark, dataset, "test")
-    result = accuracy_of(score(test, state.network(), SCALED))
-    n_train = train.count()
-    return result.select(
-        F.lit(n_train).cast("long").alias("n_train"),
-        "n_evaluated",
+    save_model(spark, state, profile, f"{run}/saved")
+    scored = score(read_dataset(spark, dataset, "test"), state.network(), SCALED, "class_id")
+    return scored.agg(
+        F.lit(train.count()).cast("long").alias("n_train"),
+        F.count(F.lit(1)).alias("n_evaluated"),
         F.lit(profile.n_classes).cast("int").alias("n_classes"),
-        "accuracy",
+        F.avg(-F.log(F.greatest("p_true", F.lit(1e-15)))).alias("loss"),
+        F.avg((F.col("prediction") == F.col("class_id")).cast("double")).alias("accuracy"),
     )
 
 
+def train_from_csv(
+    spark: SparkSession, path: str, top_n: int = 50, epochs: int = 10, run: str | None = None, cfg: TrainConfig | None = None
+) -> DataFrame:
+    """Build a dataset of the ``top_n`` most frequent names from flow CSV files, store it, and train the single-machine
+    preset on it; returns the loss and accuracy on its test rows."""
+    run = run or new_run_folder(spark, "train_from_csv")
+    text = read_flow_csv(spark, path)
+    flows = text.select("flow_id", F.col("c_tls_SNI").alias(LABEL), *(counter_from_text(f).alias(f) for f in FEATURES))
+    rows, profile = balanced_rows(valid_flows(flows, [LABEL]).checkpoint(), top_n, ["flow_id"])
+    write_dataset(spark, rows, profile, f"{run}/dataset")
+    return _train_on_dataset(spark, f"{run}/dataset", epochs, run, cfg)
+
+
 def _fraction_balanced_rows(flows: DataFrame, profile: Profile, keys: Sequence[str], label_col: str = LABEL,
                             train_fraction: float = 0.8) -> DataFrame:
     """Encode with a stored profile, keep rows by their class's balancing fraction, scale and

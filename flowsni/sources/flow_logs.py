@@ -9,7 +9,6 @@ because files of one capture may use different column orders.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -206,23 +205,6 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_flow_csv(spark, path: str, infer_types: bool = False) -> DataFrame:
-    """Read flow CSV files that each start with one header line (no repeated headers).
-
-    Column names drop the meter's ':<digits>' suffix. ``enforceSchema=False`` makes Spark check
-    every file's header against the first one, so files with another column order fail instead
-    of being misread. Types are inferred only when asked; otherwise every column is text and
-    the counters are parsed with ``select_features``.
-    """
-    df = (
-        spark.read.option("header", True)
-        .option("enforceSchema", False)
-        .option("inferSchema", infer_types)
-        .csv(path)
-    )
-    return df.toDF(*[re.sub(r":\d+$", "", c) for c in df.columns])
-
-
 def select_features(df: DataFrame, features=FEATURES) -> DataFrame:
     """The six counters in slot order as doubles; unreadable, NaN, infinite or negative
     values become null."""

@@ -15,12 +15,12 @@ from flowsni.operators.encoding import assemble_examples, encode_labels, one_hot
 from flowsni.operators.profiling import label_profile
 from flowsni.operators.sampling import assign_split, balance_exact
 from flowsni.schema import FEATURES
+from flowsni.sources.flow_csv import read_flow_csv
 from flowsni.sources.flow_logs import (
     check_required,
     check_single_layout,
     classified_lines,
     first_headers,
-    read_flow_csv,
     select_features,
 )
 
@@ -186,7 +186,7 @@ def test_flow_csv_names_and_counters(spark, tmp_path):
     path = tmp_path / "flows.csv"
     path.write_text(HEADER_A + "\n" + "3,10,9,500,900,4,5,1,2,svc.example\n" + "3,-,9,nan,900,4,-1,1,2,\n")
     df = read_flow_csv(spark, str(path))
-    assert df.columns[:3] == ["c_ack_cnt", "c_pkts_all", "s_pkts_all"] and df.columns[-1] == "c_tls_SNI"
+    assert df.columns[:3] == ["c_ack_cnt", "c_pkts_all", "s_pkts_all"] and df.columns[-2:] == ["c_tls_SNI", "flow_id"]
     feats = [tuple(r) for r in select_features(df).collect()]
     assert feats == [(10.0, 9.0, 500.0, 900.0, 4.0, 5.0), (None, 9.0, None, 900.0, 4.0, None)]
     ex = assemble_examples(spark.createDataFrame([(1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 2)],
