@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from flowsni.sources.flow_logs import (
     good_flows,
     header_columns,
     quarantined,
+    usual_columns,
 )
 from flowsni.sources.profiles import write_profile
 from flowsni.sources.tables import new_run_folder, read_table
@@ -117,7 +119,8 @@ def apply_stored_profile_to_logs(spark: SparkSession, folder: str, profile_id: i
 
 def profile_flow_logs(spark: SparkSession, folder: str, top_n: int = 20, output: str | None = None) -> DataFrame:
     """Profile raw log text directly (top N names, counts, fractions, maxima) and store it."""
-    profile = label_profile(valid_log_flows(flow_log_lines(spark, folder)), top_n, label_col="sni")
+    lines = flow_log_lines(spark, folder)
+    profile = replace(label_profile(valid_log_flows(lines), top_n, label_col="sni"), columns=usual_columns(lines))
     path = write_profile(spark, profile, output or new_run_folder(spark, "profile_flow_logs"))
     return spark.read.parquet(f"{path}/classes")
 
@@ -128,11 +131,12 @@ def prepare_dataset_from_logs(
     """Build the balanced, scaled, split training set straight from raw log text; malformed
     lines are quarantined, the dataset and its profile are written."""
     path = output or new_run_folder(spark, "prepare_dataset_from_logs")
-    classified = classified_lines(flow_log_lines(spark, folder))
+    lines = flow_log_lines(spark, folder)
+    classified = classified_lines(lines)
     quarantined(classified).write.mode(mode).parquet(f"{path}/quarantine")
     flows = good_flows(classified).where(all_valid()).select(*LINE_KEY, "sni", *FEATURES).checkpoint()
     rows, profile = balanced_rows(flows, top_n, LINE_KEY, label_col="sni")
-    write_dataset(spark, rows, profile, path, mode)
+    write_dataset(spark, rows, replace(profile, columns=usual_columns(lines)), path, mode)
     return read_dataset(spark, path).select(*LINE_KEY, *SCALED, "class_id", "split")
 
 

@@ -177,7 +177,7 @@ def train_from_csv(
     return _train_on_dataset(spark, f"{run}/dataset", epochs, run, cfg)
 
 
-def _fraction_balanced_rows(flows: DataFrame, profile: Profile, keys: Sequence[str], label_col: str = LABEL,
+def fraction_balanced_rows(flows: DataFrame, profile: Profile, keys: Sequence[str], label_col: str = LABEL,
                             train_fraction: float = 0.8) -> DataFrame:
     """Encode with a stored profile, keep rows by their class's balancing fraction, scale and
     split: every step a narrow projection or filter (the vocabulary is broadcast)."""
@@ -215,7 +215,7 @@ def _train_and_report(
 ) -> DataFrame:
     """Balance valid flows by the profile stored in the run folder, split, train, save, evaluate and report."""
     profile = read_profile(spark, f"{run}/fitted_profile")
-    rows = _fraction_balanced_rows(flows, profile, keys, label_col, train_fraction)
+    rows = fraction_balanced_rows(flows, profile, keys, label_col, train_fraction)
     rows = rows.select(*keys, *SCALED, "class_id", "split").checkpoint(eager=True)
     state, history = train_network(
         rows.where(F.col("split") == "train"), profile.n_classes, cfg or preset("sgd"), keys,
@@ -253,7 +253,7 @@ def train_and_name_flows(
     part = F.when(~has_name(LABEL), "unnamed").when(draw("split", ["flow_id"]) < 0.8, "train").otherwise("test")
     flows = valid_flows(tcp_flows(spark, folder), ["capture_id", LABEL]).withColumn("part", part).checkpoint()
     profile = label_profile(flows.where("part != 'unnamed'"), top_n)
-    train = _fraction_balanced_rows(flows.where("part = 'train'"), profile, ["flow_id"])
+    train = fraction_balanced_rows(flows.where("part = 'train'"), profile, ["flow_id"])
     state, _ = train_network(train, profile.n_classes, cfg or preset("sgd"), ["flow_id"], f"{run}/checkpoints")
     net, profile = load_model(spark, save_model(spark, state, profile, f"{run}/saved"))
     return score_frame(flows.where("part != 'train'"), net, profile).select(

@@ -70,6 +70,14 @@ def header_columns(headers: DataFrame) -> DataFrame:
     )
 
 
+def usual_columns(lines: DataFrame) -> tuple[tuple[int, str, str], ...]:
+    """Position, raw name and name of every column of the header that most files have; of equally frequent ones the first.
+    A profile keeps them to name the fields of files without a header."""
+    layouts = first_headers(lines).groupBy("header").count().orderBy(F.desc("count"), "header").limit(1)
+    columns = header_columns(layouts.withColumn("file_name", F.lit(None).cast("string")))
+    return tuple((r.position, r.raw_name, r.name) for r in columns.orderBy("position").collect())
+
+
 def check_required(headers: DataFrame, required=REQUIRED) -> None:
     """Fail naming the first file and column when a required column is missing from a header."""
     fields = F.split("header", ",", -1)
