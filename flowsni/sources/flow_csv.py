@@ -87,14 +87,17 @@ def read_flow_csv(spark: SparkSession, path: str) -> DataFrame:
         raise ValueError(f"no header line in the files of {path}")
 
     def fields(text: str):
+        """An array that holds the array of fields: as the variable of a lambda, it is made once per record."""
         parsed = F.from_csv(text, ", ".join(f"_{i} string" for i in range(longest)), CSV_OPTIONS)
-        return F.array(*(parsed.getField(f"_{i}") for i in range(longest)))
+        return F.transform(F.array(parsed), lambda p: F.array(*(p.getField(f"_{i}") for i in range(longest))))
 
-    headers = headers.select("file_name", F.transform(fields("header"), lambda c: F.regexp_replace(c, r":\d+$", "")).alias("names"))
+    headers = headers.select("file_name", F.transform(fields("header")[0], lambda c: F.regexp_replace(c, r":\d+$", "")).alias("names"))
     names = headers.select(F.posexplode("names").alias("at", "name")).where("name IS NOT NULL").groupBy("name").agg(F.min("at").alias("at"))
     columns = [r["name"] for r in names.orderBy("at", "name").collect()]
-    rows = records.where("part > 0 OR row > 0").join(headers, "file_name").select("*", fields("record").alias("fields"))
-    found = [F.get("fields", F.array_position("names", F.lit(c)).cast("int") - 1).alias(c) for c in columns]
-    if "flow_id" not in columns:
-        found.append(F.concat_ws(":", "file_name", "part", "row").alias("flow_id"))
-    return rows.select(*found)
+    places = F.array(*(F.array_position("names", F.lit(c)).cast("int") - 1 for c in columns)).alias("places")
+    rows = records.where("part > 0 OR row > 0").join(headers.select("file_name", places), "file_name")
+    own_id = [] if "flow_id" in columns else [F.concat_ws(":", "file_name", "part", "row").alias("flow_id")]
+    found = F.transform(
+        fields("record"), lambda f: F.struct(*(F.get(f, F.col("places")[i]).alias(c) for i, c in enumerate(columns)), *own_id)
+    )
+    return rows.select(F.inline(found))
