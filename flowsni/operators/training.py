@@ -5,9 +5,11 @@ checkpoint to the shared folder, so the shard layout is stable and lineage is cu
 then runs in rounds (local SGD with periodic averaging, McMahan et al. 2017):
 
 1. the driver broadcasts the current parameters (and optimizer moments);
-2. every shard runs seeded mini-batch steps on its own rows in a ``mapInPandas`` task;
-3. each shard emits its parameters in fixed-size chunks weighted by its row count, and a
-   ``groupBy(chunk)`` stage averages them on the executors.
+2. every shard runs seeded mini-batch steps on its own rows;
+3. the shards' parameters are averaged, weighted by their rows.
+
+If the cluster can run all shards at once, a whole pass over the rows is one stage, whose tasks exchange
+parameters through the shared folder. Otherwise every averaging is a job of its own, with the same result.
 
 The driver holds one model-sized vector, never the rows. The number of shards and the steps between
 two averagings belong to the configuration, never to the cluster, so the result is the same on any
@@ -19,7 +21,9 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Sequence
+import re
+import time
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
@@ -28,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsni.operators.scoring import DenseNetwork
+from flowsni.sources.tables import new_run_folder
 
 # Floats per averaging chunk: one reduce task sums one chunk of every shard.
 CHUNK = 1 << 16
@@ -410,64 +415,170 @@ def shard_examples(
 #: What a shard reports of each network: its parameters in chunks, weighted by the shard's rows, and in the
 #: first chunk's row what it has seen.
 _SHARD_SCHEMA = (
-    "network int, chunk int, weight double, loss_sum double, n_batches long, n_right long, n_seen long, values binary"
+    "network int, chunk int, shard int, weight double, loss_sum double, n_batches long, n_right long, n_seen long, "
+    "values binary"
 )
 _SHARD_COLUMNS = [c.split()[0] for c in _SHARD_SCHEMA.split(", ")]
 
 
-def _round(
-    spark: SparkSession,
-    shards: DataFrame,
-    states: Sequence[TrainState],
-    n_features: int,
-    pass_steps: int,
-    n_steps: int,
-) -> list[tuple[np.ndarray, float, int, int, int]]:
-    """One averaging round, in which every network is trained on the same rows; returns for each the new
-    vector and the round's loss sum, batches, right predictions and rows seen."""
-    shipped = spark.sparkContext.broadcast([(s.vector(), s.config, s.sizes, s.step, s.m is not None) for s in states])
-    xcols = [f"x{i}" for i in range(n_features)]
+def _shard_rows(batches: Iterator[pd.DataFrame], n_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features and classes of a shard's rows, in an order of their own."""
+    frames = list(batches)
+    if not frames:
+        return np.zeros((0, n_features), np.float32), np.zeros(0, np.int64)
+    pdf = pd.concat(frames, ignore_index=True).sort_values("_h", kind="stable")
+    return pdf[[f"x{i}" for i in range(n_features)]].to_numpy(dtype=np.float32), pdf["_y"].to_numpy(dtype=np.int64)
+
+
+def _trained(x, y, vec, cfg, sizes, step, n_steps, pass_steps, shard) -> tuple[np.ndarray, tuple[float, int, int, int]]:
+    """A network's vector after some steps on one shard, and what it has seen there."""
+    adam = cfg.optimizer == "adam"
+    theta, *moments = np.split(vec, 3) if adam else (vec, None, None)
+    local_batch = cfg.batch_size // cfg.shards
+    r = train_shard(x, y, theta, *moments, cfg, sizes, step, n_steps, local_batch, pass_steps, shard)
+    return (np.concatenate([r.theta, r.m, r.v]) if adam else r.theta), (r.loss_sum, r.n_batches, r.right, r.n_seen)
+
+
+def _mean(vectors: Sequence[np.ndarray], weights: Sequence[float]) -> np.ndarray:
+    """The weighted mean of the shards' vectors, summed in the order of the shards."""
+    return (sum(v * np.float32(w) for v, w in zip(vectors, weights, strict=True)) / np.float32(sum(weights))).astype(np.float32)
+
+
+def _shard_report(network: int, shard: int, weight: float, vec: np.ndarray, seen: tuple) -> pd.DataFrame:
+    rows = [
+        (network, at // CHUNK, shard, weight, *(seen if not at else (0.0, 0, 0, 0)), vec[at : at + CHUNK].tobytes())
+        for at in range(0, len(vec), CHUNK)
+    ]
+    return pd.DataFrame(rows, columns=_SHARD_COLUMNS)
+
+
+def _by_jobs(shards: DataFrame, shipped, n_features: int, pass_steps: int, n_steps: int) -> DataFrame:
+    """One averaging as a job of its own: shards train in any order, and their vectors are averaged by chunk."""
 
     def run(batches):
         from pyspark import TaskContext
 
-        frames = list(batches)
-        pdf = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=["_h", *xcols, "_y"])
-        if not len(pdf):
-            return
-        pdf = pdf.sort_values("_h", kind="stable")
-        x = pdf[xcols].to_numpy(dtype=np.float32)
-        y = pdf["_y"].to_numpy(dtype=np.int64)
+        x, y = _shard_rows(batches, n_features)
         shard = TaskContext.get().partitionId()
-        for network, (vec, cfg, sizes, step, adam) in enumerate(shipped.value):
-            theta, *moments = np.split(vec, 3) if adam else (vec, None, None)
-            local_batch = cfg.batch_size // cfg.shards
-            r = train_shard(x, y, theta, *moments, cfg, sizes, step, n_steps, local_batch, pass_steps, shard)
-            out = np.concatenate([r.theta, r.m, r.v]) if adam else r.theta
-            seen, nothing = (r.loss_sum, r.n_batches, r.right, r.n_seen), (0.0, 0, 0, 0)
-            rows = [
-                (network, at // CHUNK, float(len(y)), *(nothing if at else seen), out[at : at + CHUNK].tobytes())
-                for at in range(0, len(out), CHUNK)
-            ]
-            yield pd.DataFrame(rows, columns=_SHARD_COLUMNS)
+        for network, (vec, cfg, sizes, step) in enumerate(shipped.value if len(y) else []):
+            vec, seen = _trained(x, y, vec, cfg, sizes, step, n_steps, pass_steps, shard)
+            yield _shard_report(network, shard, float(len(y)), vec, seen)
 
     def average(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = float(pdf["weight"].sum())
-        mean = sum(np.frombuffer(b, np.float32) * w for b, w in zip(pdf["values"], pdf["weight"], strict=True)) / total
+        pdf = pdf.sort_values("shard")
+        mean = _mean([np.frombuffer(b, np.float32) for b in pdf["values"]], pdf["weight"])
         sums = pdf[["loss_sum", "n_batches", "n_right", "n_seen"]].sum()
-        row = (*pdf[["network", "chunk"]].iloc[0], total, *sums, mean.astype(np.float32).tobytes())
+        row = (*pdf[["network", "chunk"]].iloc[0], 0, float(pdf["weight"].sum()), *sums, mean.tobytes())
         return pd.DataFrame([row], columns=_SHARD_COLUMNS)
 
+    return shards.mapInPandas(run, _SHARD_SCHEMA).groupBy("network", "chunk").applyInPandas(average, _SHARD_SCHEMA)
+
+
+def _in_one_stage(
+    shards: DataFrame, shipped, n_features: int, pass_steps: int, steps: Sequence[int], folder: str
+) -> DataFrame:
+    """Several averagings in one stage whose tasks run together and exchange vectors through the shared ``folder``.
+
+    After each share of the steps, every shard writes its vector; each task then averages one slice of all of them
+    and writes it; and all tasks read the slices. Files get their names when they are complete, and tasks wait for the
+    names, since waiting at the stage's own barrier takes a second each time. Each task removes what it wrote once
+    nobody needs it, but for the last averaging.
+    """
+
+    def run(batches):
+        from pyarrow.fs import FileSystem, FileType
+        from pyspark import BarrierTaskContext
+
+        context = BarrierTaskContext.get()
+        shard, tasks = context.partitionId(), len(context.getTaskInfos())
+        x, y = _shard_rows(batches, n_features)
+        store, base = FileSystem.from_uri(re.sub("^file:/+", "file:///", folder))
+        base = f"{base}/{context.stageId()}-{context.attemptNumber()}"
+        store.create_dir(base)
+        networks = [list(n) for n in shipped.value]
+        sums = np.zeros((len(networks), 4))
+        written: list[list[str]] = [[], []]  # by the averaging before this one, and by this one
+
+        def write(name: str, values: np.ndarray) -> None:
+            with store.open_output_stream(f"{base}/draft-{name}") as f:
+                f.write(values.tobytes())
+            store.move(f"{base}/draft-{name}", f"{base}/{name}")
+            written[-1].append(f"{base}/{name}")
+
+        def read(names: Sequence[str], start: int = 0, stop: int | None = None) -> list[np.ndarray]:
+            """Values ``start`` to ``stop`` of each file, as soon as all are there. If another task fails, Spark ends this one."""
+            while any(f.type == FileType.NotFound for f in store.get_file_info([f"{base}/{name}" for name in names])):
+                time.sleep(0.005)
+            out = []
+            for name in names:
+                with store.open_input_file(f"{base}/{name}") as f:
+                    out.append(np.frombuffer(f.read() if stop is None else f.read_at(4 * (stop - start), 4 * start), np.float32))
+            return out
+
+        def remove(names: list[str]) -> None:
+            for name in names:
+                store.delete_file(name)
+
+        write(f"rows-{shard}", np.array([len(y)], np.float32))
+        rows = [int(n[0]) for n in read([f"rows-{s}" for s in range(tasks)])]
+        for n, n_steps in enumerate(steps):
+            for i, (vec, cfg, sizes, step) in enumerate(networks if len(y) else []):
+                vec, seen = _trained(x, y, vec, cfg, sizes, step, n_steps, pass_steps, shard)
+                write(f"{n}-{i}-shard-{shard}", vec)
+                sums[i] += seen
+            full = [s for s in range(tasks) if rows[s]]
+            for i, (vec, *_) in enumerate(networks):
+                start, stop = (len(vec) * k // tasks for k in (shard, shard + 1))
+                shares = read([f"{n}-{i}-shard-{s}" for s in full], start, stop)
+                write(f"{n}-{i}-mean-{shard}", _mean(shares, [rows[s] for s in full]))
+            for i, network in enumerate(networks):
+                network[0] = np.concatenate(read([f"{n}-{i}-mean-{s}" for s in range(tasks)]))
+                network[3] += n_steps
+            remove(written.pop(0))  # who has written these means has read the former ones
+            written.append([])
+        for i, (vec, *_) in enumerate(networks):
+            seen = (float(sums[i][0]), *(int(v) for v in sums[i][1:]))
+            yield _shard_report(i, shard, float(len(y)), vec if shard == 0 else vec[:1], seen)
+
+    return shards.mapInPandas(run, _SHARD_SCHEMA, barrier=True)
+
+
+def _tasks_at_once(spark: SparkSession) -> int:
+    """Tasks that are sure to run together: none where executors come and go."""
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true":
+        return 0
+    context = spark.sparkContext._jsc.sc()
+    return context.maxNumConcurrentTasks(context.resourceProfileManager().defaultResourceProfile())
+
+
+def _round(
+    spark: SparkSession,
+    shards: DataFrame,
+    states: Sequence[TrainState],
+    n_features: int,
+    pass_steps: int,
+    steps: Sequence[int],
+) -> list[tuple[np.ndarray, float, int, int, int]]:
+    """Train every network on the same rows, averaged after each of ``steps``; returns for each the new vector and the
+    loss sum, batches, right predictions and rows seen. The result is the same in one stage and by jobs; the latter is
+    for clusters that cannot run all shards at once, and takes one of ``steps``."""
+    shipped = spark.sparkContext.broadcast([(s.vector(), s.config, s.sizes, s.step) for s in states])
     try:
-        trained = shards.mapInPandas(run, _SHARD_SCHEMA).groupBy("network", "chunk")
-        rows = sorted(trained.applyInPandas(average, _SHARD_SCHEMA).collect(), key=lambda r: (r["network"], r["chunk"]))
+        if len(steps) > 1:
+            folder = new_run_folder(spark, "exchange")
+            rows = _in_one_stage(shards, shipped, n_features, pass_steps, steps, folder).collect()
+            files, exchange = _fs(spark, folder)
+            files.delete(exchange, True)  # made above for this stage alone
+        else:
+            rows = _by_jobs(shards, shipped, n_features, pass_steps, steps[0]).collect()
     finally:
         shipped.destroy()
     out = []
     for network in range(len(states)):
         own = [r for r in rows if r["network"] == network]
-        vec = np.concatenate([np.frombuffer(r["values"], np.float32) for r in own])
-        out.append((vec, own[0]["loss_sum"], own[0]["n_batches"], own[0]["n_right"], own[0]["n_seen"]))
+        chunks = sorted((r for r in own if r["shard"] == 0), key=lambda r: r["chunk"])
+        vec = np.concatenate([np.frombuffer(r["values"], np.float32) for r in chunks])
+        out.append((vec, *(sum(r[c] for r in own) for c in ("loss_sum", "n_batches", "n_right", "n_seen"))))
     return out
 
 
@@ -537,17 +648,21 @@ def _fit_together(
     pass_steps = math.ceil(largest * cfg.shards / cfg.batch_size)
     epoch_steps = pass_steps * len(blocks)
     total = cfg.iterations if cfg.epochs is None else cfg.epochs * epoch_steps
+    together = _tasks_at_once(spark) >= cfg.shards
     histories: list[list[Epoch]] = [[] for _ in states]
     sums = np.zeros((len(states), 4))  # loss, batches, right predictions and rows seen since the last record
     while first.step < total and len(histories[0]) != stop_after_rounds:
-        n_steps = min(cfg.sync_steps, total - first.step)
+        left = total - first.step
         if cfg.epochs is not None or len(blocks) > 1:
-            n_steps = min(n_steps, pass_steps - first.step % pass_steps)
+            left = min(left, pass_steps - first.step % pass_steps)
+        steps = [min(cfg.sync_steps, left - at) for at in range(0, left, cfg.sync_steps)]
+        if cfg.epochs is None or not together:
+            steps = steps[:1]
         block = blocks[first.step // pass_steps % len(blocks)]
-        for i, (vec, *counts) in enumerate(_round(spark, block, states, len(features), pass_steps, n_steps)):
+        for i, (vec, *counts) in enumerate(_round(spark, block, states, len(features), pass_steps, steps)):
             states[i].with_vector(vec)
-            states[i].step += n_steps
-            states[i].round_no += 1
+            states[i].step += sum(steps)
+            states[i].round_no += len(steps)
             states[i].epoch = states[i].step // epoch_steps
             sums[i] += counts
         if cfg.epochs is not None and first.step % epoch_steps:

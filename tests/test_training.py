@@ -108,6 +108,19 @@ def test_distributed_fit_learns_and_resumes_exactly(spark, tmp_path):
     assert acc > 0.9
 
 
+def test_one_stage_and_a_job_for_each_averaging_give_the_same_model(spark, monkeypatch):
+    train, feats = _examples(spark), [f"f{i}" for i in range(6)]
+    cfg = tr.preset("adam", hidden=(32,), batch_size=32, epochs=2, sync_steps=7)
+    found = []
+    for at_once in (4, 0):
+        monkeypatch.setattr(tr, "_tasks_at_once", lambda _, n=at_once: n)
+        found.append(tr.fit(train, 3, cfg, feats))
+    (one, history), (jobs, expected) = found
+    assert np.array_equal(one.theta, jobs.theta) and np.array_equal(one.v, jobs.v)
+    assert [(h.step, h.accuracy, h.iterations) for h in history] == [(h.step, h.accuracy, h.iterations) for h in expected]
+    assert history[-1].loss == pytest.approx(expected[-1].loss)
+
+
 def test_networks_trained_together_equal_those_trained_alone(spark):
     train, feats = _examples(spark), [f"f{i}" for i in range(6)]
     configs = [tr.preset("sgd", hidden=h, learning_rate=0.3, batch_size=64, epochs=2, sync_steps=5) for h in ((32,), (16, 8))]
