@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,32 +52,35 @@ def peak_entropy(text: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits per character, of any ``window`` characters in a row.
 
     Moving the window by one character changes two counts, and with them the sum of
-    ``count * log2(count)`` from which the entropy follows. Shorter texts give 0.
+    ``count * log2(count)`` from which the entropy follows. Only the window's characters are kept and counted, so
+    the time grows with the length of the text. Shorter texts give 0.
     """
 
-    def weight(count: Column) -> Column:
-        return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
-
-    def changed(counts: Column, weights: Column, at: Column, by: int) -> tuple[Column, Column]:
-        code = F.ascii(F.substr(text, at, F.lit(1)))
-        count = F.get(counts, code)
-        new = F.transform(counts, lambda c, i: F.when(i == code, c + by).otherwise(c))
-        return new, weights + weight(count + by) - weight(count)
-
-    def step(state: Column, at: Column) -> Column:
-        counts, weights = changed(state["counts"], state["weights"], at, 1)
-        fewer, lighter = changed(counts, weights, at - window, -1)
-        counts = F.when(at > window, fewer).otherwise(counts)
-        weights = F.when(at > window, lighter).otherwise(weights)
-        entropy = F.when(at >= window, F.log2(F.lit(float(window))) - weights / window).otherwise(0.0)
+    weights = [n * math.log2(n) if n else 0.0 for n in range(window + 2)]
+    more = F.array(*(F.lit(b - a) for a, b in pairwise(weights)))  # what one more of n equal characters adds
+
+    def count(state: Column, character: Column) -> Column:
+        return F.size(F.filter(state["recent"], lambda c: c == character))
+
+    def is_full(state: Column) -> Column:
+        return F.size(state["recent"]) == window
+
+    def least(state: Column) -> Column:
+        return F.when(is_full(state), F.least(state["least"], state["weight"])).otherwise(state["least"])
+
+    def step(state: Column, character: Column) -> Column:
+        full, oldest = is_full(state), F.get(state["recent"], F.lit(0))
+        lost = F.when(full, F.get(more, count(state, oldest) - 1)).otherwise(0.0)
+        same = count(state, character) - F.when(full & (oldest == character), 1).otherwise(0)
+        kept = F.when(full, F.slice(state["recent"], 2, window - 1)).otherwise(state["recent"])
         return F.struct(
-            counts.alias("counts"), weights.alias("weights"), F.greatest(state["peak"], entropy).alias("peak")
+            F.concat(kept, F.array(character)).alias("recent"),
+            (state["weight"] - lost + F.get(more, same)).alias("weight"), least(state).alias("least"),
         )
 
-    start = F.struct(
-        F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("weights"), F.lit(0.0).alias("peak")
-    )
-    return F.aggregate(F.sequence(F.lit(1), F.length(text)), start, step, lambda state: state["peak"])
+    none = F.lit(window * math.log2(window))  # the weight of a window of equal characters, whose entropy is 0
+    start = F.struct(F.array().cast("array<string>").alias("recent"), F.lit(0.0).alias("weight"), none.alias("least"))
+    return F.aggregate(F.split(text, ""), start, step, lambda state: F.lit(math.log2(window)) - least(state) / window)
 
 
 def _random(value: Column) -> Column:
