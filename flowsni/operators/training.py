@@ -28,11 +28,12 @@ from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pandas as pd
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsni.operators.scoring import DenseNetwork
-from flowsni.sources.tables import new_run_folder
+from flowsni.sources.tables import new_run_folder, shared_folder
 
 # Floats per averaging chunk: one reduce task sums one chunk of every shard.
 CHUNK = 1 << 16
@@ -486,13 +487,12 @@ def _in_one_stage(
     """
 
     def run(batches):
-        from pyarrow.fs import FileSystem, FileType
         from pyspark import BarrierTaskContext
 
         context = BarrierTaskContext.get()
         shard, tasks = context.partitionId(), len(context.getTaskInfos())
         x, y = _shard_rows(batches, n_features)
-        store, base = FileSystem.from_uri(re.sub("^file:/+", "file:///", folder))
+        store, base = _opened(folder)
         base = f"{base}/{context.stageId()}-{context.attemptNumber()}"
         store.create_dir(base)
         networks = [list(n) for n in shipped.value]
@@ -543,10 +543,20 @@ def _in_one_stage(
     return shards.mapInPandas(run, _SHARD_SCHEMA, barrier=True)
 
 
+def _opened(folder: str) -> tuple[FileSystem, str]:
+    """A folder that Spark names, for Python."""
+    return FileSystem.from_uri(re.sub("^file:/+", "file:///", folder))
+
+
 def _tasks_at_once(spark: SparkSession) -> int:
-    """Tasks that are sure to run together: none where executors come and go."""
+    """Tasks that are sure to run together and can exchange files: none where executors come and go, or where the
+    shared folder is in a store that only Spark reads."""
     if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true":
         return 0
+    try:
+        _opened(shared_folder(spark))
+    except (OSError, ValueError):  # no such file system here
+        return 0
     context = spark.sparkContext._jsc.sc()
     return context.maxNumConcurrentTasks(context.resourceProfileManager().defaultResourceProfile())
 
