@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -213,29 +217,44 @@ def per_site_vocabulary_drift(
 
 def profile_scales_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored (profile, slot): stored maximum, current maximum over valid flows, and how
-    many valid flows exceed the stored scale. One pass over the flows with one conditional
-    count per stored slot."""
-    scales = read_table(spark, folder, "profile_scales").dropDuplicates(["profile_id", "slot"])
-    stored = scales.select("profile_id", "slot", "max_value").orderBy("profile_id", "slot").limit(10_001).collect()
-    if len(stored) > 10_000:
-        raise ValueError("too many stored scales for one pass")
-    flows = valid_flows(tcp_flows(spark, folder), [])
-    aggs = [F.max(f).alias(f"cur_{i}") for i, f in enumerate(FEATURES)]
-    for j, r in enumerate(stored):
-        s = 1.0 if r.max_value == 0 else float(r.max_value)
-        aggs.append(F.count_if(F.col(FEATURES[r.slot]) > F.lit(s)).alias(f"above_{j}"))
-    totals = flows.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(r.profile_id).cast("long").alias("profile_id"),
-            F.lit(r.slot).cast("int").alias("slot"),
-            F.lit(float(r.max_value)).alias("stored_max"),
-            F.col(f"cur_{r.slot}").alias("current_max"),
-            F.col(f"above_{j}").cast("long").alias("n_above"),
-        )
-        for j, r in enumerate(stored)
-    ]
-    return totals.select(F.inline(F.array(*entries)))
+    many valid flows exceed the stored scale.
+
+    Tasks count the flows between neighbouring stored scales of a slot, and the counts are summed from the
+    top, so neither the plan nor the pass over the flows grows with the number of profiles.
+    """
+    stored = read_table(spark, folder, "profile_scales").dropDuplicates(["profile_id", "slot"])
+    scale = F.when(F.col("max_value") == 0, 1.0).otherwise(F.col("max_value"))
+    stored = stored.select("profile_id", F.col("slot").cast("int").alias("slot"), "max_value", scale.alias("scale"))
+    levels: list[list[float]] = [[] for _ in FEATURES]  # profiles have a row for each slot
+    for r in stored.select("slot", "scale").distinct().orderBy("slot", "scale").collect():
+        levels[r["slot"]].append(r["scale"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, highest = [np.zeros(len(x) + 1, np.int64) for x in levels], [None] * len(levels)
+        for batch in batches:
+            for slot, values in enumerate(c.to_numpy() for c in batch.columns):
+                if len(values):
+                    counts[slot] += np.bincount(np.searchsorted(levels[slot], values), minlength=len(counts[slot]))
+                    highest[slot] = max(float(values.max()), highest[slot] or 0.0)
+        for slot, n in enumerate(counts):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([slot] * len(n), pa.int32()), pa.array([*levels[slot], None], pa.float64()), pa.array(n),
+                 pa.array([highest[slot]] * len(n), pa.float64())],
+                names=["slot", "up_to", "n", "highest"],
+            )
+
+    counted = valid_flows(tcp_flows(spark, folder), []).select(*(F.col(f).cast("double") for f in FEATURES))
+    counted = counted.mapInArrow(count, "slot int, up_to double, n long, highest double")
+    counted = counted.groupBy("slot", "up_to").agg(F.sum("n").alias("n"), F.max("highest").alias("highest"))
+    higher = Window.partitionBy("slot").orderBy(F.desc_nulls_first("up_to")).rowsBetween(Window.unboundedPreceding, -1)
+    above = counted.select("slot", F.col("up_to").alias("scale"), F.sum("n").over(higher).alias("above"), "highest")
+    return stored.join(above, ["slot", "scale"], "left").select(
+        F.col("profile_id").cast("long").alias("profile_id"),
+        "slot",
+        F.col("max_value").cast("double").alias("stored_max"),
+        F.col("highest").alias("current_max"),
+        F.coalesce("above", F.lit(0)).cast("long").alias("n_above"),
+    )
 
 
 def dedupe_tcp_flows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
