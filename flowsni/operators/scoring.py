@@ -2,19 +2,19 @@
 
 Small networks (such as the stored ones) are compiled into built-in column expressions, so
 scoring stays inside whole-stage codegen with no Python worker. Large networks, too big to
-unroll into expressions, are scored in Arrow batches with NumPy (``mapInPandas``); their
+unroll into expressions, are scored in Arrow batches with NumPy; their
 weights are bounded by the model size and shipped once per task via a broadcast variable.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Networks up to this many weights are unrolled into column expressions.
 MAX_INLINE_WEIGHTS = 2_000
@@ -145,28 +145,35 @@ def score(
 
 
 def _arrow_scores(df: DataFrame, net: DenseNetwork, features: Sequence[str], true_class: str | None) -> DataFrame:
+    """Scores by NumPy. Only the features and the true class go to Python; all other columns stay in the JVM."""
     spark = SparkSession.getActiveSession() or df.sparkSession
     shipped = spark.sparkContext.broadcast(net)
-    feats = list(features)
-    extra = [T.StructField("prediction", T.IntegerType()), T.StructField("probability", T.DoubleType())]
-    if true_class is not None:
-        extra.append(T.StructField("p_true", T.DoubleType()))
-    schema = T.StructType(df.schema.fields + extra)
-
-    def run(batches):
-        model = shipped.value
-        for pdf in batches:
-            x = pdf[feats].to_numpy(dtype=np.float64)
-            p = model.probabilities(x) if len(pdf) else np.zeros((0, model.n_outputs))
-            pred = p.argmax(axis=1)
-            pdf["prediction"] = pred.astype(np.int32)
-            pdf["probability"] = p[np.arange(len(pdf)), pred] if len(pdf) else np.zeros(0)
-            if true_class is not None:
-                t = pdf[true_class].to_numpy(dtype=np.int64)
-                pdf["p_true"] = p[np.arange(len(pdf)), t] if len(pdf) else np.zeros(0)
-            yield pdf
-
-    return df.mapInPandas(run, schema)
+    found = ["prediction", "probability"] + (["p_true"] if true_class is not None else [])
+
+    @F.pandas_udf("prediction int, probability double, p_true double")
+    def scores(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        for *inputs, true in batches:
+            p = shipped.value.probabilities(np.column_stack(inputs).astype(np.float64))
+            rows, best = np.arange(len(p)), p.argmax(axis=1)
+            yield pd.DataFrame({"prediction": best, "probability": p[rows, best], "p_true": p[rows, true.to_numpy(np.int64)]})
+
+    # Marked as non-deterministic, it is not repeated for each filter on its results.
+    inputs = [*features, F.lit(0) if true_class is None else true_class]
+    scored = df.withColumn("_sc_found", scores.asNondeterministic()(*inputs))
+    return scored.select("*", *(F.col(f"_sc_found.{c}").alias(c) for c in found)).drop("_sc_found")
+
+
+def class_probabilities(df: DataFrame, net: DenseNetwork, features: Sequence[str], col: str = "probabilities") -> DataFrame:
+    """Add the probabilities of all classes as an array in the order of their ids."""
+    spark = SparkSession.getActiveSession() or df.sparkSession
+    shipped = spark.sparkContext.broadcast(net)
+
+    @F.pandas_udf("array<double>")
+    def probabilities(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        for inputs in batches:
+            yield pd.Series(list(shipped.value.probabilities(np.column_stack(inputs).astype(np.float64))), dtype=object)
+
+    return df.withColumn(col, probabilities.asNondeterministic()(*features))
 
 
 def label_lookup(labels: dict[int, str | None], class_col: str):

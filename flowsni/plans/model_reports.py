@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowsni.functions import all_valid, draw, has_name, is_labelled
 from flowsni.operators.encoding import encode_labels as encode_with, scale_features
 from flowsni.operators.flows import valid_flows
-from flowsni.operators.scoring import DenseNetwork, calibration_bins, label_lookup, stored_network
+from flowsni.operators.scoring import DenseNetwork, calibration_bins, class_probabilities, label_lookup, stored_network
 from flowsni.operators.scoring import score as score_with
 from flowsni.plans.common import load_stored_profile, tcp_flows
 from flowsni.plans.flow_reports import _VALID_FLOWS
@@ -148,6 +148,35 @@ def confirm_names_by_server(spark: SparkSession, folder: str, model_id: int = 50
     )
 
 
+def name_server_addresses(spark: SparkSession, folder: str, model_id: int = 503) -> DataFrame:
+    """The likely name behind each server address, from all its unnamed flows together.
+
+    The logarithms of the class probabilities are summed over the flows of an address, so many weak hints count
+    as much as a strong one. ``n_agree`` flows would have been given that name by themselves.
+    """
+    net, profile = load_stored_model(spark, folder, model_id, "wide_model_weights")
+    unnamed = valid_flows(tcp_flows(spark, folder), ["s_ip", LABEL]).where(~has_name(LABEL))
+    scored = class_probabilities(scale_features(unnamed, profile).select("s_ip", *SCALED), net, SCALED)
+    own = F.array_position("probabilities", F.array_max("probabilities")) - 1
+    classes = range(net.n_outputs)
+    hints = [F.sum(F.log(F.greatest(F.get("probabilities", F.lit(i)), F.lit(1e-15)))) for i in classes]
+    votes = [F.count_if(F.col("own") == i) for i in classes]
+    per_address = scored.withColumn("own", own).groupBy("s_ip").agg(
+        F.count("*").alias("n_flows"), F.array(*hints).alias("hints"), F.array(*votes).alias("votes")
+    )
+    most = F.array_max("hints")
+    named = per_address.withColumn("prediction", (F.array_position("hints", most) - 1).cast("int"))
+    total = F.aggregate("hints", F.lit(0.0), lambda s, x: s + F.exp(x - most))
+    return named.select(
+        "s_ip",
+        "n_flows",
+        "prediction",
+        label_lookup(profile.label_of(), "prediction").alias("predicted_label"),
+        (1 / total).alias("probability"),
+        F.get("votes", F.col("prediction")).alias("n_agree"),
+    )
+
+
 def traffic_by_server_name(spark: SparkSession, folder: str, model_id: int = 503) -> DataFrame:
     """Flows and bytes per UTC day and server name; flows without a name count under the inferred one."""
     net, profile = load_stored_model(spark, folder, model_id, "wide_model_weights")

@@ -204,12 +204,12 @@ def train_from_flows_run(
     run = run or new_run_folder(spark, "train_from_flows")
     write_profile(spark, fit_flow_profile(spark, folder, top_n), f"{run}/fitted_profile")
     flows = valid_flows(tcp_flows(spark, folder), [LABEL])
-    return run, _train_and_report(
+    return run, train_and_report(
         spark, flows, ["flow_id"], LABEL, run, f"{folder}/tcp_flows.parquet", cfg, train_fraction, run_at
     )
 
 
-def _train_and_report(
+def train_and_report(
     spark: SparkSession, flows: DataFrame, keys: Sequence[str], label_col: str, run: str, data_path: str,
     cfg: TrainConfig | None = None, train_fraction: float = 0.8, run_at=None,
 ) -> DataFrame:
@@ -240,7 +240,7 @@ def train_from_log_files(
     good = classified_lines(read_log_files(spark, path)).where(F.col("reason").isNull() & all_valid())
     flows = good.select("line", "sni", *FEATURES).checkpoint()
     write_profile(spark, label_profile(flows, top_n, label_col="sni"), f"{run}/fitted_profile")
-    report = _train_and_report(spark, flows, ["line"], "sni", run, path, cfg)
+    report = train_and_report(spark, flows, ["line"], "sni", run, path, cfg)
     return report.select("action", "train_fraction", "accuracy", "n_evaluated", "n_classes", "k", "run_at")
 
 

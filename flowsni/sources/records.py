@@ -1,4 +1,4 @@
-"""The record of the model that is in use.
+"""Records of what holds now: the model in use, or the version of a dataset.
 
 Every change is a file of its own, named by its version and complete before it gets that name. The newest one holds.
 A run that dies leaves the former record in place. Of two runs that want to replace the same version one is refused,
@@ -21,7 +21,7 @@ def _file_context(spark: SparkSession, path: str):
     return target.getFileSystem(configuration), fs.FileContext.getFileContext(target.toUri(), configuration), fs
 
 
-def model_in_use(spark: SparkSession, folder: str) -> tuple[int, dict | None]:
+def newest_record(spark: SparkSession, folder: str) -> tuple[int, dict | None]:
     """Version and content of the newest record in ``folder``; 0 and None before the first one."""
     files, _, fs = _file_context(spark, folder)
     if not files.exists(fs.Path(folder)):
@@ -34,11 +34,11 @@ def model_in_use(spark: SparkSession, folder: str) -> tuple[int, dict | None]:
     return int(newest.removeprefix("version-")), json.loads(record)
 
 
-def put_into_use(spark: SparkSession, folder: str, record: dict, replaces: int) -> bool:
-    """Record the model in use from now on, unless version ``replaces`` is no longer the newest one."""
+def add_record(spark: SparkSession, folder: str, record: dict, replaces: int) -> bool:
+    """Let ``record`` hold from now on, unless version ``replaces`` is no longer the newest one."""
     files, context, fs = _file_context(spark, folder)
     draft, final = fs.Path(f"{folder}/draft-{uuid.uuid4().hex}"), fs.Path(f"{folder}/version-{replaces + 1:09d}")
-    if model_in_use(spark, folder)[0] != replaces:
+    if newest_record(spark, folder)[0] != replaces:
         return False
     stream = files.create(draft, False)
     try:

@@ -14,30 +14,30 @@ from flowsni.operators.training import preset
 from flowsni.plans import log_jobs, model_reports, model_selection
 from flowsni.schema import FEATURES
 from flowsni.sources.flow_logs import classified_lines
-from flowsni.sources.model_registry import model_in_use, put_into_use
+from flowsni.sources.records import add_record, newest_record
 from flowsni.sources.profiles import read_profile
 from flowsni.sources.tables import read_table
 
 
 def test_one_model_is_in_use_whatever_happens(spark, tmp_path):
     folder = str(tmp_path / "registry")
-    assert model_in_use(spark, folder) == (0, None)
-    assert put_into_use(spark, folder, {"model_id": 1}, replaces=0)
-    assert not put_into_use(spark, folder, {"model_id": 2}, replaces=0), "another run was faster"
+    assert newest_record(spark, folder) == (0, None)
+    assert add_record(spark, folder, {"model_id": 1}, replaces=0)
+    assert not add_record(spark, folder, {"model_id": 2}, replaces=0), "another run was faster"
     (tmp_path / "registry/draft-of-a-run-that-died").write_text('{"model')
-    assert model_in_use(spark, folder) == (1, {"model_id": 1})
-    assert put_into_use(spark, folder, {"path": "a model"}, replaces=1)
-    assert model_in_use(spark, folder) == (2, {"path": "a model"})
+    assert newest_record(spark, folder) == (1, {"model_id": 1})
+    assert add_record(spark, folder, {"path": "a model"}, replaces=1)
+    assert newest_record(spark, folder) == (2, {"path": "a model"})
 
 
 def test_two_runs_at_once_cannot_both_replace_a_version(spark, tmp_path, monkeypatch):
     """Both see version 0 as the newest one; the second finds the name of version 1 taken."""
     folder = str(tmp_path / "registry")
-    assert put_into_use(spark, folder, {"model_id": 1}, replaces=0)
+    assert add_record(spark, folder, {"model_id": 1}, replaces=0)
     with monkeypatch.context() as late:
-        late.setattr("flowsni.sources.model_registry.model_in_use", lambda *_: (0, None))
-        assert not put_into_use(spark, folder, {"model_id": 2}, replaces=0)
-    assert model_in_use(spark, folder) == (1, {"model_id": 1})
+        late.setattr("flowsni.sources.records.newest_record", lambda *_: (0, None))
+        assert not add_record(spark, folder, {"model_id": 2}, replaces=0)
+    assert newest_record(spark, folder) == (1, {"model_id": 1})
     assert not [p for p in (tmp_path / "registry").iterdir() if p.name.startswith("draft")]
 
 
@@ -78,7 +78,7 @@ def test_the_better_model_is_put_into_use(spark, small, tmp_path):
     old, new = found["in_use"], found["retrained"]
     assert old.n_evaluated == new.n_evaluated > 0
     assert (old.promoted, new.promoted) == (old.named_right >= new.named_right, new.named_right > old.named_right)
-    version, record = model_in_use(spark, registry)
+    version, record = newest_record(spark, registry)
     assert version == 1 and record == ({"path": f"{tmp_path}/a/saved"} if new.promoted else {"model_id": 502})
 
     scored = {r.flow_id: r.predicted_label for r in model_reports.score_flows(spark, small, 502).collect()}
