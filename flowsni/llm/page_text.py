@@ -2,7 +2,8 @@
 
 A page is read as a flat list of text blocks. Each block is described by its words and link density and
 those of its neighbours, by whether a surrounding element names itself as something other than the
-article, and by whether it lies in an element for the article. A decision tree, trained on the labelled
+article, and by whether it lies in an element for the article. Elements around the whole article do not
+count as something else, whatever their names say. A decision tree, trained on the labelled
 blocks in ``page_examples.html``, tells which blocks belong to the article.
 """
 
@@ -10,7 +11,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from pathlib import Path
 
 import pandas as pd
@@ -24,12 +27,14 @@ from flowsni.sources.tables import new_run_folder
 #: One line per block: its label (+ article, - not), then HTML with {n} for n words. A lone sign ends a page.
 EXAMPLES = Path(__file__).with_name("page_examples.html")
 
+#: The attributes of a tag. Quotes matter after an equals sign only; a tag that never ends takes all that is left.
+_REST = r"""(?:[^>=]+|=\s*"[^"]*(?:"|\Z)|=\s*'[^']*(?:'|\Z)|=)*(?:>|\Z)"""
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|svg|math|iframe|object|select|textarea|title|button)\b"
-    r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>",
+    r"|<(?P<raw>script|style|noscript|template|svg|math|iframe|object|select|textarea|title|button)(?![\w:-])"
+    rf"{_REST}.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>{_REST})"
+    r"|<[!?][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -52,32 +57,65 @@ OTHER_NAMES = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar widget related recommended share sharing social "
     "footer masthead copyright login search pagination pager toolbar".split()
 )
+COMMENT_NAMES = frozenset("comment comments disqus reply replies respond".split())
 ARTICLE_TAGS = frozenset(["article", "main"])
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 
-#: Text, words, words in links, elements around it that are no article, elements for an article.
-Block = tuple[str, int, int, int, int]
+#: Text, words, words in links, whether it lies in a part other than the article, and in an element for an article.
+Block = tuple[str, int, int, bool, bool]
+
+
+@dataclass
+class Part:
+    """An element that names itself as something other than the article, such as a sidebar."""
+
+    around: Part | None
+    may_wrap: bool  # it and all parts around it
+    words: int = 0  # outside links and parts within
+    begins_article: bool = False
+
+
+def wrappers(parts: list[Part], plain_words: int) -> list[Part]:
+    """The parts that surround the article after all, such as a layout named for its sidebar or a form around the page:
+    of those in which an article begins, the one with most words, if it has more than the page outside all parts."""
+    found = max((p for p in parts if p.begins_article and p.may_wrap), key=lambda p: p.words, default=None)
+    if found is None or found.words <= plain_words:
+        return []
+    chain = []
+    while found is not None:
+        chain.append(found)
+        found = found.around
+    return chain
 
 
 def text_blocks(page: str) -> list[Block]:
     """The page's text blocks in order, with character references decoded and white space joined."""
-    blocks: list[Block] = []
-    parts: list[tuple[str, bool]] = []
-    around: list[tuple[str, int, int]] = []  # open containers: tag, no article, article
-    in_link = False
+    blocks: list[tuple[str, int, int, Part | None, bool]] = []
+    texts: list[tuple[str, bool]] = []
+    around: list[tuple[str, Part | None, bool]] = [("", None, False)]  # open containers: tag, innermost part, article
+    opened: Counter[str] = Counter()
+    parts: list[Part] = []
+    in_link = seen_article = False
+    plain_words = 0
 
     def close() -> None:
-        text = " ".join(html.unescape("".join(t for t, _ in parts)).split())
+        nonlocal plain_words
+        text = " ".join(html.unescape("".join(t for t, _ in texts)).split())
         if text:
-            linked = sum(len(html.unescape(t).split()) for t, link in parts if link)
-            blocks.append((text, text.count(" ") + 1, linked, sum(a[1] for a in around), sum(a[2] for a in around)))
-        parts.clear()
+            words, linked = text.count(" ") + 1, sum(len(html.unescape(t).split()) for t, link in texts if link)
+            _, part, article = around[-1]
+            blocks.append((text, words, linked, part, article))
+            if part is None:
+                plain_words += words - linked
+            else:
+                part.words += words - linked
+        texts.clear()
 
     at = 0
     for m in MARKUP.finditer(page):
         if m.start() > at:
-            parts.append((page[at : m.start()], in_link))
+            texts.append((page[at : m.start()], in_link))
         at = m.end()
         tag = (m["tag"] or "").lower()
         if not tag:
@@ -85,34 +123,48 @@ def text_blocks(page: str) -> list[Block]:
         if tag == "a":
             in_link = not m["end"]
         elif tag == "br":
-            parts.append((" ", False))
+            texts.append((" ", False))
         if tag in INLINE:
             continue
         close()
         in_link = False
+        if tag == "h1" and around[-1][1]:
+            around[-1][1].begins_article = True
         if tag not in CONTAINERS:
             continue
         if m["end"]:
-            if any(a[0] == tag for a in around):
-                while around.pop()[0] != tag:
-                    pass
-        elif not m["rest"].endswith("/"):
+            if opened[tag]:
+                closed = ""
+                while closed != tag:
+                    closed = around.pop()[0]
+                    opened[closed] -= 1
+        elif not m["rest"].endswith("/>"):
             names = {w.lower() for n in NAMES.findall(m["rest"]) for w in WORD.findall("".join(n))}
-            inside = any(a[2] for a in around)
+            _, part, inside = around[-1]
             # A header within an article holds the article's own heading.
             other = tag in OTHER_TAGS and not (tag == "header" and inside) or bool(names & OTHER_NAMES)
-            around.append((tag, int(other and tag != "body"), int(tag in ARTICLE_TAGS)))
+            if other and tag != "body":
+                may_wrap = (tag == "form" or tag not in OTHER_TAGS) and not names & COMMENT_NAMES
+                part = Part(part, may_wrap and (part is None or part.may_wrap))
+                parts.append(part)
+            if tag in ARTICLE_TAGS:
+                if part and not seen_article:
+                    part.begins_article = True
+                inside = seen_article = True
+            around.append((tag, part, inside))
+            opened[tag] += 1
     if at < len(page):
-        parts.append((page[at:], in_link))
+        texts.append((page[at:], in_link))
     close()
-    return blocks
+    wrapping = {id(p) for p in wrappers(parts, plain_words)}
+    return [(t, n, k, part is not None and id(part) not in wrapping, article) for t, n, k, part, article in blocks]
 
 
 def block_features(blocks: list[Block]) -> list[list[float]]:
     """Words and link density of each block and of the ones before and after it, and what is around it."""
     own = [(float(b[1]), min(1.0, b[2] / b[1])) for b in blocks]
     ends = [(0.0, 0.0), *own, (0.0, 0.0)]
-    return [[*ends[i + 1], *ends[i], *ends[i + 2], float(b[3] > 0), float(b[4] > 0)] for i, b in enumerate(blocks)]
+    return [[*ends[i + 1], *ends[i], *ends[i + 2], float(b[3]), float(b[4])] for i, b in enumerate(blocks)]
 
 
 def labelled_blocks(examples: str) -> list[tuple[list[float], float]]:
