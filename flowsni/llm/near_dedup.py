@@ -190,6 +190,8 @@ def near_duplicates(
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with only the row of the smallest id of each class of near-duplicates."""
-    classes = near_duplicates(docs, id_col, text_col)
-    return docs.join(classes.select(F.col("class_id").alias(id_col)).distinct(), id_col, "left_semi")
+    """``docs`` with only the row of the smallest id of each class of near-duplicates. Rows without an id cannot be
+    told apart and all stay."""
+    classes = near_duplicates(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
+    kept = docs.join(classes.select(F.col("class_id").alias(id_col)).distinct(), id_col, "left_semi")
+    return kept.unionByName(docs.where(F.col(id_col).isNull()))

@@ -245,4 +245,6 @@ def test_one_document_of_each_class_of_near_duplicates_stays(spark):
     left = without_near_duplicates(docs)
     assert left.columns == docs.columns
     assert sorted(r["doc_id"] for r in left.collect()) == [3, 4, 8]
+    unknown = docs.union(spark.createDataFrame([(None, text), (None, text)], DOCS).withColumn("class_id", F.lit("x")))
+    assert sorted(str(r["doc_id"]) for r in without_near_duplicates(unknown).collect()) == ["3", "4", "8", "None", "None"]
     assert near_duplicates(docs.limit(0)).collect() == []
