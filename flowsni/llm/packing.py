@@ -116,6 +116,7 @@ def pack_block(lengths: list[int], size: int = 4096, steps: int = 32, depth: int
 #: White space by Unicode. ``str.split()`` also splits at the four separators \x1c to \x1f, which are none.
 SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
+PUNCTUATION = "!\"#$%&()*+,-./:;=?@[\\]^_`{}~"
 
 
 class WordTokenizer:
@@ -126,28 +127,46 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._encode = Tokenizer.from_str(definition).encode_batch_fast
+        tokenizer = Tokenizer.from_str(definition)
+        self._encode = tokenizer.encode_batch_fast
+        self._ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        self._ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self._most, self._words, self._stems = most_words, {}, {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self._encode(texts, add_special_tokens=False)]
 
+    def _ids_of_plain(self, words: list[str], together: int = 50) -> Iterator[bytes]:
+        """The ids of words of letters alone, many at once: in some vocabularies tokens show where a word ends."""
+        groups = [words[at : at + together] for at in range(0, len(words), together)]
+        for group, ids in zip(groups, self._ids([" ".join(g) for g in groups]), strict=True):
+            ends = ((np.flatnonzero(self._ends_word[np.frombuffer(ids, "<u4")]) + 1) * 4).tolist()
+            if len(ends) == len(group) and ends[-1] == len(ids):
+                yield from (ids[i:j] for i, j in zip([0, *ends], ends, strict=False))
+            else:
+                yield from self._ids(group)
+
     def _learn(self, words: list[str]) -> None:
-        """Full stops and commas after a letter are tokens of their own, and case is ignored, so
-        the spellings of a word share one entry."""
-        ends = {"": b""}
-        split = []
+        """Punctuation after a letter has tokens of its own, and case is ignored, so the spellings of a
+        word share one entry."""
+        plain, odd, split = set(), set(), []
         for w in words:
-            stem = w.rstrip(".,").lower()
-            if stem and stem[-1].isalpha() and max(w) < "ɐ" and "<" not in w:  # as in <|endoftext|>
-                split.append((w, stem, w[len(w.rstrip(".,")):]))
+            bare = w.rstrip(PUNCTUATION)
+            stem = bare.lower()
+            if stem.isalpha() and max(stem) < "ɐ":
+                plain.add(stem)
+            elif stem and stem[-1].isalpha() and max(w) < "ɐ" and "<" not in w:  # as in <|endoftext|>
+                odd.add(stem)
             else:
-                split.append((w, w, ""))
-        new = list({stem for _, stem, _ in split} - self._stems.keys())
-        self._stems.update(zip(new, self._ids(new), strict=True))
-        marks = list({end for *_, end in split} - ends.keys())
-        ends.update(zip(marks, self._ids(marks), strict=True))
-        self._words.update((w, self._stems[stem] + ends[end]) for w, stem, end in split)
+                bare = stem = w
+                odd.add(w)
+            split.append((w, stem, w[len(bare) :]))
+        stems = self._stems
+        new = list(plain - stems.keys())
+        stems.update(zip(new, self._ids_of_plain(new), strict=True))
+        new = list((odd | {end for *_, end in split}) - stems.keys())
+        stems.update(zip(new, self._ids(new), strict=True))
+        self._words.update([(w, stems[stem] + stems[end]) for w, stem, end in split])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self._words) > self._most:
