@@ -153,28 +153,31 @@ class WordTokenizer:
         for w in words:
             bare = w.rstrip(PUNCTUATION)
             stem = bare.lower()
-            if stem.isalpha() and max(stem) < "ɐ":
+            if stem.isalpha() and (stem.isascii() or max(stem) < "ɐ"):
                 plain.add(stem)
             elif stem and stem[-1].isalpha() and max(w) < "ɐ" and "<" not in w:  # as in <|endoftext|>
                 odd.add(stem)
             else:
                 bare = stem = w
                 odd.add(w)
-            split.append((w, stem, w[len(bare) :]))
+            split.append((w, stem, "" if bare is w else w[len(bare) :]))
         stems = self._stems
-        new = list(plain - stems.keys())
+        new = [w for w in plain if w not in stems]
         stems.update(zip(new, self._ids_of_plain(new), strict=True))
-        new = list((odd | {end for *_, end in split}) - stems.keys())
+        new = [w for w in odd | {end for *_, end in split} if w not in stems]
         stems.update(zip(new, self._ids(new), strict=True))
-        self._words.update([(w, stems[stem] + stems[end]) for w, stem, end in split])
+        known = self._words
+        for w, stem, end in split:
+            known[w] = stems[stem] + stems[end] if end else stems[stem]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self._words) > self._most:
             self._words, self._stems = {}, {}
         split = [SPACE.split(t) if SEPARATORS.search(t) else t.split() for t in texts]
-        if new := list(set().union(*split) - self._words.keys()):
+        known = self._words
+        if new := [w for w in set().union(*split) if w not in known]:
             self._learn(new)
-        look_up = self._words.__getitem__
+        look_up = known.__getitem__
         return [b"".join(map(look_up, words)) for words in split]
 
 
