@@ -136,7 +136,7 @@ class WordTokenizer:
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self._encode(texts, add_special_tokens=False)]
 
-    def _ids_of_plain(self, words: list[str], together: int = 50) -> Iterator[bytes]:
+    def _ids_of_plain(self, words: list[str], together: int = 16) -> Iterator[bytes]:
         """The ids of words of letters alone, many at once: in some vocabularies tokens show where a word ends."""
         groups = [words[at : at + together] for at in range(0, len(words), together)]
         for group, ids in zip(groups, self._ids([" ".join(g) for g in groups]), strict=True):
