@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ from flowsni.sources.profiles import write_profile
 from flowsni.sources.reports import report_frame, write_report
 from flowsni.sources.tables import new_run_folder, read_table
 
+# Sites whose models are trained at the same time: the many short jobs of a small site leave most of a cluster idle.
+SITES_AT_ONCE = 4
+
 
 def value_at(rows: DataFrame, column: str, place: int) -> int:
     """The value at ``place`` (from 1) of a long column in ascending order.
@@ -85,35 +90,39 @@ def transfer_between_sites(
     flows = flows.select("flow_id", "site", LABEL, *FEATURES).checkpoint()
     labelled = flows.where(is_labelled(LABEL)).select("site").distinct().orderBy("site")
 
-    models, tests = [], []
-    for number, site in enumerate(r["site"] for r in labelled.collect()):  # a deployment has a few sites
+    def site_model(number: int, site: str | None) -> tuple[tuple[str | None, str, int], DataFrame] | None:
+        """A site's saved model and its test flows, or nothing where it has too few flows."""
         own = flows.where(F.col("site").eqNullSafe(F.lit(site).cast("string")))
         profile = label_profile(own, top_n)
         rows = fraction_balanced_rows(own, profile, ["flow_id"])
         rows = rows.select("flow_id", "site", LABEL, *FEATURES, *SCALED, "class_id", "split").checkpoint()
         sizes = {r["split"]: r["count"] for r in rows.groupBy("split").count().collect()}
         if len(sizes) < 2:
-            continue
+            return None
         saved = f"{run}/site-{number}"
         state, _ = train_network(rows.where("split = 'train'"), profile.n_classes, cfg or preset("sgd"), ["flow_id"], f"{saved}/checkpoints")
         save_model(spark, state, profile, saved)
-        models.append((site, saved, sizes["train"]))
-        tests.append(rows.where("split = 'test'").select("flow_id", F.col("site").alias("test_site"), LABEL, *FEATURES))
+        test = rows.where("split = 'test'").select("flow_id", F.col("site").alias("test_site"), LABEL, *FEATURES)
+        return (site, saved, sizes["train"]), test
+
+    sites = [r["site"] for r in labelled.collect()]  # a deployment has a few sites
+    with ThreadPoolExecutor(SITES_AT_ONCE) as pool:
+        found_sites = [m for m in pool.map(site_model, range(len(sites)), sites) if m is not None]
+    models, tests = [m for m, _ in found_sites], [t for _, t in found_sites]
     columns = "train_site string, path string, n_train long"
     spark.createDataFrame(models, columns).coalesce(1).write.parquet(f"{run}/sites")
 
     found = spark.createDataFrame([], "train_site string, test_site string, n_train long, n_evaluated long, named_right double")
     for site, saved, n_train in models:
         net, profile = load_model(spark, saved)
-        for test in tests:
-            scored = score_frame(test, net, profile)
-            right = F.coalesce(label_lookup(profile.label_of(), "prediction") == F.col(LABEL), F.lit(False))
-            shares = scored.groupBy("test_site").agg(F.count("*").alias("n_evaluated"), F.avg(right.cast("double")).alias("named_right"))
-            named = shares.select(
-                F.lit(site).cast("string").alias("train_site"), "test_site", F.lit(n_train).cast("long").alias("n_train"),
-                "n_evaluated", "named_right",
-            )
-            found = found.union(named)
+        scored = score_frame(reduce(DataFrame.union, tests), net, profile)
+        right = F.coalesce(label_lookup(profile.label_of(), "prediction") == F.col(LABEL), F.lit(False))
+        shares = scored.groupBy("test_site").agg(F.count("*").alias("n_evaluated"), F.avg(right.cast("double")).alias("named_right"))
+        named = shares.select(
+            F.lit(site).cast("string").alias("train_site"), "test_site", F.lit(n_train).cast("long").alias("n_train"),
+            "n_evaluated", "named_right",
+        )
+        found = found.union(named)
     return found
 
 
