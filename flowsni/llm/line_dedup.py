@@ -10,7 +10,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsni.llm.texts import saved
@@ -22,26 +22,19 @@ def _segment(length: Column, edits: int, i: int) -> tuple[Column, Column]:
     return sum(sizes[:-1], F.lit(0)), sizes[-1]
 
 
-def _index_keys(line: Column, length: Column, edits: int) -> Column:
-    keys = []
-    for i in range(edits + 1):
-        start, size = _segment(length, edits, i)
-        keys.append(F.xxhash64(length, F.lit(i), F.substr(line, start + 1, size)))
-    return F.array(*keys)
-
-
-def _probe_keys(line: Column, length: Column, edits: int) -> Column:
-    """Keys under which lines of the same or a smaller length would be indexed. If segment ``i`` is the
-    first that is intact, at most ``i`` edits lie before it and ``edits - i`` after it, so it has moved by
-    no more than either allows."""
-    keys = []
+def _keys(line: Column, length: Column, edits: int, longest: int | None) -> Column:
+    """The keys of a line, each with whether the line is ``indexed`` under it, as those of ``longest`` characters at most
+    are; under the others it looks for lines of the same or a smaller length. If segment ``i`` is the first that is
+    intact, at most ``i`` edits lie before it and ``edits - i`` after it, so it has moved by no more than either allows."""
+    keys, short = [], F.lit(True) if longest is None else length <= longest
     for shorter in range(edits + 1):
         for i in range(edits + 1):
             start, size = _segment(length - shorter, edits, i)
             for moved in range(-edits, edits + 1):
                 if abs(moved) <= i and abs(shorter - moved) <= edits - i:
-                    part = F.substr(line, start + 1 + moved, size)
-                    keys.append(F.xxhash64(length - shorter, F.lit(i), part))
+                    key = F.xxhash64(F.lit(edits), length - shorter, F.lit(i), F.substr(line, start + 1 + moved, size))
+                    indexed = F.lit(shorter == moved == 0) & short
+                    keys.append(F.struct(F.lit(edits).alias("edits"), indexed.alias("indexed"), key.alias("key")))
     return F.array(*keys)
 
 
@@ -58,7 +51,7 @@ def _letter_counts(line: Column) -> Column:
     return reduce(lambda a, b: a.bitwiseOR(b), counts)
 
 
-def _letters_agree(a: Column, b: Column, edits: int) -> Column:
+def _letters_agree(a: Column, b: Column, edits: Column) -> Column:
     """Whether two lines' letter counts allow ``edits`` edits, each of which changes two counts by one at most."""
     apart = F.lit(0)
     for i in range(len(LETTERS)):
@@ -111,21 +104,40 @@ def _has_content(line: Column) -> Column:
     return line.rlike(r"[^\x20\x09-\x0D]")
 
 
-def _met(lines: DataFrame, edits: int, shortest: int, longest: int | None) -> DataFrame:
-    """Pairs of hashes, ``a`` below ``b``, of lines that may be within ``edits`` edits. The shorter line of a
-    pair has ``shortest`` to ``longest`` characters."""
-    size, text = F.col("size"), F.col("text")
-    long = lines.where(size >= shortest)
-    if longest is not None:
-        long = long.where(size <= longest + edits)
-    long = long.withColumn("hash", F.xxhash64("text")).withColumn("letters", _letter_counts(text))
-    indexed = long if longest is None else long.where(size <= longest)
-    # Grouping by both columns joins a line's copies before the shuffle.
-    index = indexed.select("hash", "letters", F.explode(_index_keys(text, size, edits)).alias("key")).distinct()
-    probe = long.select("hash", "letters", F.explode(_probe_keys(text, size, edits))).toDF("other", "theirs", "sought")
+def _sharing(lines: DataFrame, edits: int, per_edit: int) -> DataFrame:
+    """The keys under which different lines meet, with the ``hash`` of each: ``edits`` (how many the key allows), ``key``,
+    ``hash`` and ``indexed``. Few lines share a key with another, so only keys and hashes of all lines are moved, once."""
+    text, size, keys = F.col("text"), F.col("size"), []
+    for k in range(1, edits + 1):
+        longest = None if k == edits else (k + 1) * per_edit - 1
+        fits = size >= k * per_edit if longest is None else size.between(k * per_edit, longest + k)
+        none = F.array().cast("array<struct<edits: int, indexed: boolean, key: bigint>>")
+        keys.append(F.when(fits, _keys(text, size, k, longest)).otherwise(none))
+    dealt = lines.select(F.xxhash64("text").alias("hash"), F.inline(F.concat(*keys))).repartition("key")
+    bucket = Window.partitionBy("key")
+    several = F.min("hash").over(bucket) < F.max("hash").over(bucket)
+    met = dealt.withColumn("several", several & F.max("indexed").over(bucket)).where("several")
+    return met.groupBy("edits", "key", "hash").agg(F.max("indexed").alias("indexed"))
+
+
+def _lines_of(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``text`` and ``letters`` of each ``wanted`` hash. The first 25 bits of the hashes, sent to all tasks as half a million
+    numbers at most, tell which lines need not be moved."""
+    place, bit = F.shiftrightunsigned("hash", 45).alias("place"), F.shiftrightunsigned("hash", 39).bitwiseAND(F.lit(63)).cast("int")
+    marks = wanted.select(place, F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("mark"))
+    marks = marks.groupBy("place").agg(F.bit_or("mark").alias("marks"))
+    likely = lines.withColumn("place", place).join(F.broadcast(marks), "place").where(F.getbit("marks", bit) == 1)
+    texts = likely.select("hash", "text").join(wanted, "hash").groupBy("hash").agg(F.min("text").alias("text"))
+    return texts.withColumn("letters", _letter_counts(F.col("text")))
+
+
+def _met(sharing: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of hashes, ``a`` below ``b``, of lines that may be similar."""
+    keyed = sharing.join(texts.select("hash", "letters"), "hash")
+    probe = keyed.select(F.col("key"), F.col("hash").alias("other"), F.col("letters").alias("theirs"))
     # Near copies of one text share most segments, so unlike lines are told apart where they meet.
-    alike = _letters_agree(F.col("letters"), F.col("theirs"), edits)
-    met = index.join(probe.distinct(), (F.col("key") == F.col("sought")) & F.expr("hash != other") & alike)
+    alike = _letters_agree(F.col("letters"), F.col("theirs"), F.col("edits"))
+    met = keyed.where("indexed").join(probe, "key").where(F.expr("hash != other") & alike)
     return met.select(F.least("hash", "other").alias("a"), F.greatest("hash", "other").alias("b")).distinct()
 
 
@@ -148,12 +160,11 @@ def repeated_lines(
     lines = all_lines.select("id", "line", F.xxhash64("text").alias("hash"))
     at = F.struct("id", "line")
 
-    levels = range(1, edits + 1)
-    met = [_met(all_lines, k, k * per_edit, None if k == edits else (k + 1) * per_edit - 1) for k in levels]
-    pairs = saved(reduce(DataFrame.union, met), "lines")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
-    long = all_lines.where(F.col("size") >= per_edit).withColumn("hash", F.xxhash64("text"))
-    texts = saved(long.join(wanted, "hash", "left_semi").groupBy("hash").agg(F.min("text").alias("text")), "lines")
+    long = all_lines.where(F.col("size") >= per_edit)
+    sharing = saved(_sharing(long, edits, per_edit), "lines")
+    texts = saved(_lines_of(long.withColumn("hash", F.xxhash64("text")), sharing.select("hash").distinct()), "lines")
+    pairs = _met(sharing, texts)
+    texts = texts.select("hash", "text")
     both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
     allowed = F.least(F.lit(edits), F.floor(F.least(F.length("left"), F.length("right")) / per_edit))
     likely = _pieces_agree("left", "right", edits)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowsni.llm.exact_dedup import exact_duplicates
-from flowsni.llm.line_dedup import edit_distance, repeated_lines, without_repeated_lines
+from flowsni.llm.line_dedup import _sharing, edit_distance, repeated_lines, without_repeated_lines
 from flowsni.llm.near_dedup import aligned_share, near_duplicates, without_near_duplicates
 from flowsni.llm.substring_dedup import WINDOW, without_repeated_passages
 
@@ -148,6 +148,16 @@ def test_repeated_lines_equal_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_lines_are_moved_once_and_only_those_that_share_a_key_are_kept(spark):
+    alike = ["A line of the page that ends in one", "A line of the page that ends in two"]
+    texts = [*alike, alike[0], "Nothing else on any page reads like this"]
+    lines = spark.createDataFrame([(x, len(x)) for x in texts], "text string, size int")
+    found = _sharing(lines, 2, 10)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    expected = {r["h"] for r in lines.where(F.col("text").isin(alike)).select(F.xxhash64("text").alias("h")).collect()}
+    assert {r["hash"] for r in found.collect()} == expected
+
+
 def test_documents_without_repeated_lines(spark):
     a, b = "The first line of the page, which is long", "Another line that is long enough to count"
     rows = [(1, f"{a}\n{b}"), (2, f"{a}\nSomething that only this page says"), (3, f"{b}.\n"), (4, None), (5, "hi"), (6, "")]
