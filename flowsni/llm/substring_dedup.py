@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsni.llm.texts import plain_words, saved
+from flowsni.llm.texts import plain_words
 
 WINDOW, GRAM = 13, 3
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -74,7 +74,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known[order] &= several
         key = np.where(known, _mixed((np.arange(len(known)) + len(known) * (text + 1)).view(np.uint64)).view(np.int64), minimiser)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(key), pa.array(known), pa.array(minimiser), ids.take(pa.array(text)), pa.array(start.astype(np.int32)),
+            [pa.array(key), pa.array(known), pa.array(minimiser, mask=~known), ids.take(pa.array(text)), pa.array(start.astype(np.int32)),
              pa.array(count.astype(np.int32))],
             names=["key", "known", "minimiser", "id", "start", "count"],
         )
@@ -87,6 +87,8 @@ def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         out = []
         for doc, text, runs in zip(rows["id"], rows["text"], rows["runs"], strict=True):
+            if text is None:  # beside another row with the same id
+                continue
             words = text.encode().split()
             for run in runs:
                 start, count = run["start"], run["count"]
@@ -146,14 +148,17 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     runs = hashes.mapInArrow(_runs, "key long, known boolean, minimiser long, id long, start int, count int")
     bucket = Window.partitionBy("key")
     shared = runs.withColumn("several", F.min("id").over(bucket) != F.max("id").over(bucket)).where("known OR several")
-    run = F.struct("minimiser", "start", "count")
+    # Where it is the key, the minimiser is not sent twice.
+    run = F.struct(F.coalesce("minimiser", "key").alias("minimiser"), "start", "count")
     by_text = shared.groupBy("id").agg(F.collect_list(run).alias("runs"))
-    packed = texts.where(F.col("text").isNotNull()).join(by_text, "id").sortWithinPartitions("id")
+    # The texts are joined twice in the same way, so that Spark deals them out once.
+    same = F.col("id").eqNullSafe(F.col("of"))
+    packed = texts.join(by_text.withColumnRenamed("id", "of"), same).sortWithinPartitions("id")
     packed = packed.select("id", "text", "runs").mapInPandas(
         _packed, "minimiser long, id long, start int, count int, packed binary"
     )
     buckets = packed.repartition("minimiser").sortWithinPartitions("minimiser", "id", "start")
     found = buckets.mapInPandas(_repeated, "id long, start int, count int")
-    found = saved(found.groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("runs")), "passages")
-    kept = texts.join(found, "id", "left").select("id", "text", "runs")
+    found = found.groupBy(F.col("id").alias("of")).agg(F.collect_list(F.struct("start", "count")).alias("runs"))
+    kept = texts.join(found, same, "left").select("id", "text", "runs")
     return kept.mapInPandas(_kept, "id long, n_words long, n_removed long, text string").withColumnRenamed("id", id_col)

@@ -86,6 +86,19 @@ def test_repeated_passages_equal_brute_force(spark):
     assert found == brute_passages(rows)
 
 
+def test_texts_are_dealt_out_once_to_remove_passages(spark):
+    """Two joins need the texts by id. Broadcasts are off, as they are too large for real tables."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        passage = " ".join(f"w{i}" for i in range(20))
+        kept = without_repeated_passages(spark.createDataFrame([(1, passage), (2, f"{passage} end"), (3, None)], DOCS))
+        assert sorted(r["n_removed"] for r in kept.collect()) == [0, 0, 20]
+        assert "ReusedExchange" in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_repeated_passages_of_an_empty_table(spark):
     assert without_repeated_passages(spark.createDataFrame([], DOCS)).collect() == []
 
