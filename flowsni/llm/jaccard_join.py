@@ -7,7 +7,7 @@ share a hash, directly or by way of others, form a group; inside it, all sets ar
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -198,10 +198,14 @@ def similar_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, s
     return left[found[0]], right[found[1]]
 
 
-def _compared(members: DataFrame, similarity: float) -> DataFrame:
+def links_in_groups(
+    members: DataFrame, similarity: float,
+    confirmed: Callable[[list[np.ndarray], np.ndarray, np.ndarray], np.ndarray] | None = None,
+) -> DataFrame:
     """Exact links inside groups: for each set that has any, ``copy``, the smallest set it is joined with in its pair of
     blocks (``joined``), and ``links``, the sets it is similar to there. ``members`` has ``root``, ``copy``, ``n`` and
-    ``features``; large groups are dealt out in blocks, each of which meets each block once."""
+    ``features``; large groups are dealt out in blocks, each of which meets each block once. ``confirmed`` tells which
+    pairs of similar sets, given by their places, count as links; by default all do."""
     blocks = members.groupBy("root").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_FEATURES)).cast("int").alias("blocks")
     )
@@ -216,6 +220,9 @@ def _compared(members: DataFrame, similarity: float) -> DataFrame:
         a, b = similar_pairs(sets, np.flatnonzero(own == i), np.flatnonzero(own == j), similarity)
         if i == j:
             a, b = a[a < b], b[a < b]
+        if confirmed is not None:
+            linked = confirmed(sets, a, b)
+            a, b = a[linked], b[linked]
         links = np.bincount(np.concatenate([a, b]), minlength=len(sets))
         root = copies.copy()
         while len(a):  # the smallest number reaches all that are joined
@@ -273,7 +280,7 @@ def jaccard_components(
     id_type = texts.schema["id"].dataType.simpleString()
     described = saved(texts.mapInArrow(describe, f"id {id_type}, copy long, n long, features binary"), "jaccard")
     members = described.where("features IS NOT NULL").dropDuplicates(["copy"]).join(groups, "copy")
-    compared = saved(_compared(members, similarity), "jaccard")
+    compared = saved(links_in_groups(members, similarity), "jaccard")
     roots = components(compared.select("copy", "joined")).toDF("copy", "root")
     links = compared.groupBy("copy").agg(F.sum("links").alias("links"))
 

@@ -2,9 +2,9 @@
 
 Shingles of five words are told apart by how often they occurred before in their text. Each sketch of a
 text holds the few smallest of them under one random order, hashed in the order in which they stand in the
-text, so that two texts agree on a sketch only if they share those shingles in the same order. Texts that
-agree on a sketch are verified by aligning all their shingles. Short texts also meet by what is left of them
-without a few shingles.
+text, so that two texts agree on a sketch only if they share those shingles in the same order. Short texts also
+meet by what is left of them without a few shingles. Texts that agree on a sketch, directly or by way of others, form
+a group; inside it, all texts are compared by aligning their shingles, in blocks.
 """
 
 from __future__ import annotations
@@ -15,11 +15,14 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsni.llm.components import components
+from flowsni.llm.jaccard_join import links_in_groups
 from flowsni.llm.texts import plain_words, saved, shingles
+from flowsni.llm.word_hashes import bitmap_of, in_bitmap
 
 #: Sketches per text, and shingles in each. Two texts with 80 % of their shingles in common agree on one
 #: sketch with a chance of about 0.8 ** 6 = 0.26, and on none of 40 with one of about 5 in a million (one in
@@ -30,8 +33,6 @@ _ODD = np.random.default_rng(11).integers(1, 2**63, (SKETCHES, 1), dtype=np.uint
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Shingles up to which texts are also found by their parts, which misses none.
 SHORT = 14
-#: Members of a bucket that one task pairs with as many others.
-BLOCK = 256
 
 
 def labelled(found: np.ndarray) -> np.ndarray:
@@ -78,54 +79,45 @@ def bucket_keys(found: np.ndarray) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
-def aligned_share(a: np.ndarray, b: np.ndarray, least: float) -> float:
-    """Shingles that two texts share in the same order, as a share of all their shingles.
+def aligned_shares(a: np.ndarray, others: list[np.ndarray], least: float) -> np.ndarray:
+    """Labelled shingles that a text shares with each of ``others`` in the same order, as a share of all shingles of both.
 
-    If the result is at least ``least``, no more than ``(1 - least) / (1 + least)`` of both texts' shingles
+    If a result is at least ``least``, no more than ``(1 - least) / (1 + least)`` of both texts' shingles
     lie outside the alignment, so only pairs in a band of that width count.
     """
-    a, b = labelled(a), labelled(b)
-    band = (len(a) + len(b)) * (1 - least) / (1 + least)
+    sizes = np.array([len(b) for b in others])
+    band = (len(a) + sizes) * (1 - least) / (1 + least)
+    found, owner = np.concatenate(others), np.repeat(np.arange(len(others)), sizes)
+    place = np.arange(len(found)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     order = np.argsort(a)
-    place = np.minimum(np.searchsorted(a, b, sorter=order), len(a) - 1)
-    at = order[place]
-    ok = (a[at] == b) & (np.abs(at - np.arange(len(b))) <= band + 1)
-    at = at[ok]
-    together = len(at)
-    if together / max(1, len(a) + len(b) - together) < least:
-        return together / max(1, len(a) + len(b) - together)
-    if (np.diff(at) < 0).any():  # the longest increasing run of places
-        ends: list[int] = []
-        for x in at.tolist():
-            k = bisect_left(ends, x)
-            ends[k : k + 1] = [x]
-        together = len(ends)
-    return together / max(1, len(a) + len(b) - together)
+    at = order[np.minimum(np.searchsorted(a, found, sorter=order), len(a) - 1)]
+    ok = (a[at] == found) & (np.abs(at - place) <= band[owner] + 1)
+    at, owner = at[ok], owner[ok]
+
+    def share(together: np.ndarray) -> np.ndarray:
+        return together / np.maximum(1, len(a) + sizes - together)
 
+    together = np.bincount(owner, minlength=len(others))
+    moved = np.unique(owner[1:][(np.diff(at) < 0) & (np.diff(owner) == 0)])
+    for k in moved[share(together)[moved] >= least]:  # the longest increasing run of places
+        ends: list[int] = []
+        for x in at[owner == k].tolist():
+            i = bisect_left(ends, x)
+            ends[i : i + 1] = [x]
+        together[k] = len(ends)
+    return share(together)
 
-def _pairs_between_classes(members: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
-    """Every pair of texts, ``a`` below ``b``, that meet in a bucket but have different roots.
 
-    Pairs whose sizes alone rule the similarity out are left out. Large buckets are dealt out in blocks, each
-    of which meets each block once.
-    """
-    placed = members.join(roots, "copy", "left").withColumn("root", F.coalesce("root", "copy"))
-    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    placed = placed.join(mixed.select("bucket"), "bucket")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own, every = F.pmod(F.xxhash64("copy"), blocks).cast("int"), F.explode(F.sequence(F.lit(0), blocks - 1))
-    left = placed.select("bucket", own.alias("i"), every.alias("j"), F.col("copy").alias("a"), F.col("root").alias("x"), F.col("size").alias("m"))
-    right = placed.select("bucket", every.alias("i"), own.alias("j"), F.col("copy").alias("b"), F.col("root").alias("y"), F.col("size").alias("n"))
-    fits = F.least("m", "n") >= F.greatest("m", "n") * similarity - 1e-9
-    return left.join(right, ["bucket", "i", "j"]).where(F.expr("a < b AND x != y") & fits).select("a", "b").distinct()
+def aligned_share(a: np.ndarray, b: np.ndarray, least: float) -> float:
+    """Shingles that two texts share in the same order, as a share of all their shingles."""
+    return float(aligned_shares(labelled(a), [labelled(b)], least)[0])
 
 
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8
 ) -> DataFrame:
     """The class of near-duplicates of every row: ``id_col``, ``class_id`` (the smallest id in it),
-    ``class_size`` and ``links``, the similar texts found for the row's text. Texts that are already in one class
-    by way of others are not compared, so ``links`` can be less than the number of similar texts.
+    ``class_size`` and ``links``, the different texts that are similar to the row's text.
 
     Two texts are similar if they share ``similarity`` of their shingles in the same order; a class holds all
     texts joined by a chain of similar ones, and their exact copies. Texts without words are copies of each
@@ -135,58 +127,62 @@ def near_duplicates(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Every row, and its buckets for the first copy of each text here."""
+        known: set[int] = set()
         for rows in batches:
-            found = [bucket_keys(labelled(x)) if len(x) else [] for x in rows["shingles"]]
-            sizes = rows["shingles"].map(len)
-            yield pd.DataFrame({"id": rows["id"], "copy": rows["copy"], "size": sizes, "buckets": found})
+            found = []
+            for copy, shingled in zip(rows["copy"], rows["shingles"], strict=True):
+                found.append(bucket_keys(labelled(shingled)) if len(shingled) and copy not in known else None)
+                known.add(copy)
+            yield pd.DataFrame({"id": rows["id"], "copy": rows["copy"], "buckets": found})
 
     hashed = shingles(texts, "text", split=plain_words).withColumn("copy", F.xxhash64("shingles", F.size("shingles")))
     kind = texts.schema["id"].dataType.simpleString()
-    sketched = saved(hashed.mapInPandas(sketch, f"id {kind}, copy long, size int, buckets array<long>"), "near_duplicates")
-    originals = saved(sketched.groupBy("copy").agg(F.min("id").alias("original")), "near_duplicates")
-
-    first = sketched.join(originals, "copy").where(F.col("id").eqNullSafe(F.col("original"))).dropDuplicates(["copy"])
-    buckets = first.select("copy", "size", F.explode("buckets").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = saved(buckets.join(shared, "bucket"), "near_duplicates")
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        """The pairs whose texts are similar."""
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("copy")).distinct().join(originals, "copy")
-        arrays = shingles(texts.join(wanted.toDF("copy", "id"), "id"), "text", split=plain_words)
-        arrays = arrays.where(F.xxhash64("shingles", F.size("shingles")) == F.col("copy")).select("copy", "shingles")
-        arrays = saved(arrays.dropDuplicates(["copy"]), "near_duplicates")
-        both = pairs.join(arrays.toDF("a", "left"), "a").join(arrays.toDF("b", "right"), "b")
-
-        def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for rows in batches:
-                shares = [aligned_share(x, y, similarity) for x, y in zip(rows["left"], rows["right"], strict=True)]
-                yield rows.loc[np.array(shares, float) >= similarity - 1e-9, ["a", "b"]]
-
-        return saved(both.mapInPandas(verify, "a long, b long"), "near_duplicates")
-
-    # Texts in the middle of a group share the most sketches. Every member of a bucket is first compared with
-    # the most typical one and with its neighbour in the order of how typical they are: twice as many pairs as
-    # members, however large the bucket. This joins most texts of a class; members of a bucket that are still
-    # in different classes are then all compared.
-    typical = members.groupBy("copy").agg(F.sum("n").alias("typical"))
-    ranked = members.join(typical, "copy")
-    bucket = Window.partitionBy("bucket").orderBy(F.desc("typical"), "copy")
-    compared = ranked.select("copy", F.array(F.first("copy").over(bucket), F.lag("copy").over(bucket)).alias("others"))
-    pairs = compared.select("copy", F.explode("others").alias("other")).where("copy != other")
-    pairs = pairs.select(F.least("copy", "other").alias("a"), F.greatest("copy", "other").alias("b")).distinct()
-    pairs = saved(pairs, "near_duplicates")
-    links = verified(pairs)
-    between = _pairs_between_classes(members, components(links).toDF("copy", "root"), similarity)
-    links = links.union(verified(saved(between.join(pairs, ["a", "b"], "left_anti"), "near_duplicates")))
-    roots = components(links).toDF("copy", "root")
-    degree = links.select(F.explode(F.array("a", "b")).alias("copy")).groupBy("copy").agg(F.count("*").alias("links"))
-    classed = originals.join(roots, "copy", "left").join(degree, "copy", "left")
-    classed = classed.select("copy", "original", F.coalesce("root", "copy").alias("root"), F.coalesce("links", F.lit(0)).alias("links"))
-    sizes = sketched.groupBy("copy").agg(F.count("*").alias("copies")).join(classed, "copy")
-    sizes = sizes.groupBy("root").agg(F.min("original").alias("class_id"), F.sum("copies").alias("class_size"))
-    found = classed.join(sizes, "root").select("copy", "class_id", "class_size", "links")
-    return sketched.join(found, "copy").select(F.col("id").alias(id_col), "class_id", "class_size", "links")
+    sketched = saved(hashed.mapInPandas(sketch, f"id {kind}, copy long, buckets array<long>"), "near_duplicates")
+
+    # Each text is linked with one other of its bucket, so that a large bucket makes no more rows than small ones.
+    buckets = sketched.select("copy", F.explode("buckets").alias("bucket"))
+    first = F.first("copy").over(Window.partitionBy("bucket").orderBy("copy"))
+    groups = components(buckets.select("copy", first.alias("first")).where("copy != first").distinct()).toDF("copy", "root")
+    groups = saved(groups.union(groups.select("root", "root").distinct()), "near_duplicates")
+    grouped = docs.sparkSession.sparkContext.broadcast(bitmap_of(groups, "copy"))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The shingles of texts in groups, so that no others are moved."""
+        known: set[int] = set()
+        for batch in batches:
+            copies = batch.column("copy").to_numpy()
+            wanted = []
+            for place in np.flatnonzero(in_bitmap(grouped.value, copies.view(np.uint64))).tolist():
+                if copies[place] not in known:
+                    known.add(copies[place])
+                    wanted.append(place)
+            found = [labelled(x) for x in batch.column("shingles").take(pa.array(wanted, pa.int64())).to_numpy(zero_copy_only=False)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(copies[np.array(wanted, int)], pa.int64()), pa.array([len(x) for x in found], pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())],
+                names=["copy", "n", "features"],
+            )
+
+    members = hashed.select("copy", "shingles").mapInArrow(describe, "copy long, n long, features binary")
+    members = saved(members.join(groups, "copy").dropDuplicates(["copy"]), "near_duplicates")
+
+    def aligned(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Which pairs are similar with their order; pairs of one ``a`` follow each other."""
+        edges = np.flatnonzero(np.diff(a, prepend=-1, append=-1)) if len(a) else a
+        shares = [
+            aligned_shares(sets[a[start]], [sets[k] for k in b[start:end]], similarity)
+            for start, end in zip(edges[:-1], edges[1:], strict=True)
+        ]
+        return np.concatenate([np.zeros(0), *shares]) >= similarity - 1e-9
+
+    compared = saved(links_in_groups(members, similarity, aligned), "near_duplicates")
+    roots = components(compared.select("copy", "joined")).toDF("copy", "root")
+    links = compared.groupBy("copy").agg(F.sum("links").alias("links"))
+    classed = sketched.groupBy("copy").agg(F.min("id").alias("original"), F.count("*").alias("copies"))
+    classed = classed.join(roots, "copy", "left").join(links, "copy", "left").withColumn("root", F.coalesce("root", "copy"))
+    sizes = classed.groupBy("root").agg(F.min("original").alias("class_id"), F.sum("copies").alias("class_size"))
+    found = classed.join(sizes, "root").select("copy", "class_id", "class_size", F.coalesce("links", F.lit(0)).alias("links"))
+    return sketched.select("id", "copy").join(found, "copy").select(F.col("id").alias(id_col), "class_id", "class_size", "links")
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from flowsni.llm import near_dedup
 from flowsni.llm.exact_dedup import exact_duplicates
 from flowsni.llm.line_dedup import _sharing, edit_distance, repeated_lines, without_repeated_lines
 from flowsni.llm.near_dedup import aligned_share, near_duplicates, without_near_duplicates
@@ -248,6 +249,27 @@ def test_similar_texts_in_a_large_group_of_less_similar_ones_share_a_class(spark
     assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(root))
 
 
+def test_a_large_group_of_less_similar_texts_makes_no_row_for_each_pair(spark, monkeypatch):
+    """200 texts that share sketches but are not similar, and 30 similar ones, which all count as links of each other."""
+    rng = random.Random(10)
+    original, rows = prose(rng, 300).split(), []
+    for i in range(230):
+        words = list(original)
+        for at in rng.sample(range(300), 8) if i < 200 else [i]:
+            words[at] = f"changed{i}"
+        rows.append((i, " ".join(words)))
+    tables, saved = [], near_dedup.saved
+
+    def counted(table, name):
+        tables.append(saved(table, name))
+        return tables[-1]
+
+    monkeypatch.setattr(near_dedup, "saved", counted)
+    found = {r["doc_id"]: r for r in near_duplicates(spark.createDataFrame(rows, DOCS)).collect()}
+    assert all(found[i]["links"] >= 29 and found[i]["class_id"] == found[200]["class_id"] for i in range(200, 230))
+    assert max(t.count() for t in tables) <= len(rows)
+
+
 def test_short_texts_that_differ_by_a_word_at_an_end_share_a_class(spark):
     """From 8 and 9 words on, four fifths of the shingles are in both texts."""
     rng = random.Random(9)
